@@ -62,9 +62,11 @@ def count_strictly_less(df: DataFrame, value: str, out: str, rows_per_range: int
         cuts = sorted(set(freq.approxQuantile(key, probs, 1.0 / (10 * ranges))))
     else:
         cuts = []
-    splits = [-math.inf, *cuts, math.inf]
-    bucketed = Bucketizer(splits=splits, inputCol=key, outputCol="__range",
-                          handleInvalid="keep").transform(freq)
+    if cuts:
+        bucketed = Bucketizer(splits=[-math.inf, *cuts, math.inf], inputCol=key, outputCol="__range",
+                              handleInvalid="keep").transform(freq)
+    else:
+        bucketed = freq.withColumn("__range", F.lit(0.0))
     totals = bucketed.groupBy("__range").agg(F.sum(_ROWS).alias("__range_rows"))
     # One row per range (at most max_ranges): the running total gives each range its offset.
     offsets = totals.select(

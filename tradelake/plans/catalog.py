@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from . import layers, revenue_reports
+from . import customer_reports, layers, quality_reports, revenue_reports
 
 QUERIES = {
     "silver_trades_batch": layers.silver_trades_batch,
@@ -26,4 +26,27 @@ QUERIES = {
     "customer_asset_mix": revenue_reports.customer_asset_mix,
     "cross_asset_customers": revenue_reports.cross_asset_customers,
     "fanout_inflation_report": revenue_reports.fanout_inflation_report,
+    "top_customers": customer_reports.top_customers,
+    "at_risk_customers": customer_reports.at_risk_customers,
+    "top_customers_by_fees": customer_reports.top_customers_by_fees,
+    "segment_tier_counts": customer_reports.segment_tier_counts,
+    "customer_rfm_scores": customer_reports.customer_rfm_scores,
+    "inactive_customers": customer_reports.inactive_customers,
+    "customer_360": customer_reports.customer_360,
+    "monthly_customer_ranking": customer_reports.monthly_customer_ranking,
+    "tier_changes_monthly": customer_reports.tier_changes_monthly,
+    "cohort_retention": customer_reports.cohort_retention,
+    "customer_trade_gaps": customer_reports.customer_trade_gaps,
+    "expectation_metrics": quality_reports.expectation_metrics,
+    "trade_quarantine": quality_reports.trade_quarantine,
+    "quote_quarantine": quality_reports.quote_quarantine,
+    "customer_quarantine": quality_reports.customer_quarantine,
+    "revenue_rule_rejects": quality_reports.revenue_rule_rejects,
+    "duplicate_trade_ids": quality_reports.duplicate_trade_ids,
+    "duplicate_customer_ids": quality_reports.duplicate_customer_ids,
+    "import_lag_report": quality_reports.import_lag_report,
+    "source_file_quality": quality_reports.source_file_quality,
+    "symbol_mapping_audit": quality_reports.symbol_mapping_audit,
+    "pii_leak_check": quality_reports.pii_leak_check,
+    "state_country_check": quality_reports.state_country_check,
 }

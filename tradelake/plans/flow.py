@@ -12,7 +12,7 @@ from dataclasses import dataclass, field
 from pyspark.sql import Column, DataFrame, SparkSession
 
 from ..functions.money import FEE_RATE
-from ..operators import conform, pricing, segmentation
+from ..operators import conform, pricing, quality, segmentation
 from ..session import ensure_utc
 from ..sources.feeds import read_feed
 
@@ -31,28 +31,47 @@ class Flow:
     def __post_init__(self) -> None:
         ensure_utc(self.spark)
 
+    def _memo(self, key: tuple, build) -> DataFrame:
+        """Build each DataFrame once per flow.  Only the lazy plan object is kept (nothing is
+        cached in memory); reusing it keeps driver-side plan construction short."""
+        if key not in self._cache:
+            self._cache[key] = build()
+        return self._cache[key]
+
     def feed(self, name: str) -> DataFrame:
-        return read_feed(self.spark, self.data_dir, name)
+        return self._memo(("feed", name), lambda: read_feed(self.spark, self.data_dir, name))
+
+    def trades_all(self, unified: bool = False) -> DataFrame:
+        """Both trade feeds in silver shape, before the rules."""
+        return self._memo(("trades_all", unified), lambda: conform.unified_trades(
+            self.feed("transaction_btc"), self.feed("transaction_commodities"), self.stamp, unified))
 
     def trades(self, unified: bool = False) -> DataFrame:
-        return conform.silver_trades(self.feed("transaction_btc"), self.feed("transaction_commodities"),
-                                     self.stamp, unified)
+        return self._memo(("trades", unified), lambda: quality.trade_rules().keep(self.trades_all(unified)))
+
+    def quotes_all(self) -> DataFrame:
+        return self._memo(("quotes_all",), lambda: conform.unified_quotes(
+            self.feed("quotation_btc"), self.feed("quotation_yfinance"), self.stamp))
 
     def quotes(self) -> DataFrame:
-        return conform.silver_quotes(self.feed("quotation_btc"), self.feed("quotation_yfinance"),
-                                     self.as_of, self.stamp)
+        return self._memo(("quotes",), lambda: quality.quote_rules(conform.as_of_column(self.as_of))
+                          .keep(self.quotes_all()))
+
+    def customers_all(self) -> DataFrame:
+        return self._memo(("customers_all",), lambda: conform.customer_dimension(
+            self.feed("customer_feed"), self.stamp))
 
     def customers(self) -> DataFrame:
-        return conform.silver_customers(self.feed("customer_feed"), self.stamp)
+        return self._memo(("customers",), lambda: quality.customer_rules().keep(self.customers_all()))
 
     def combinations(self, customer_extra: tuple[str, ...] = ()) -> DataFrame:
-        return pricing.combinations(self.trades(), self.quotes(), self.customers(), self.fee_rate,
-                                    self.stamp, customer_extra)
+        return self._memo(("combinations", customer_extra), lambda: pricing.combinations(
+            self.trades(), self.quotes(), self.customers(), self.fee_rate, self.stamp, customer_extra))
 
     def revenue(self, customer_extra: tuple[str, ...] = ()) -> DataFrame:
-        return pricing.silver_revenue(self.trades(), self.quotes(), self.customers(), self.fee_rate,
-                                      self.stamp, customer_extra)
+        return self._memo(("revenue", customer_extra), lambda: quality.revenue_rules().keep(
+            self.combinations(customer_extra)))
 
     def gold(self, sort: bool = True) -> DataFrame:
-        return segmentation.customer_ranking(self.revenue(), self.recent_days, self.labelled_ranks,
-                                             self.stamp, sort)
+        return self._memo(("gold", sort), lambda: segmentation.customer_ranking(
+            self.revenue(), self.recent_days, self.labelled_ranks, self.stamp, sort))

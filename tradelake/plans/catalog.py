@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from . import customer_reports, layers, quality_reports, revenue_reports
+from . import customer_reports, layers, market_reports, quality_reports, revenue_reports
 
 QUERIES = {
     "silver_trades_batch": layers.silver_trades_batch,
@@ -49,4 +49,16 @@ QUERIES = {
     "symbol_mapping_audit": quality_reports.symbol_mapping_audit,
     "pii_leak_check": quality_reports.pii_leak_check,
     "state_country_check": quality_reports.state_country_check,
+    "buy_sell_imbalance": market_reports.buy_sell_imbalance,
+    "hourly_trade_volume": market_reports.hourly_trade_volume,
+    "customer_net_position": market_reports.customer_net_position,
+    "unit_consistency_check": market_reports.unit_consistency_check,
+    "quote_daily_ohlc": market_reports.quote_daily_ohlc,
+    "quote_fanout_hours": market_reports.quote_fanout_hours,
+    "quote_hourly_returns": market_reports.quote_hourly_returns,
+    "quote_forward_fill": market_reports.quote_forward_fill,
+    "unmatched_trades": market_reports.unmatched_trades,
+    "quote_coverage_gaps": market_reports.quote_coverage_gaps,
+    "orphan_trade_customers": market_reports.orphan_trade_customers,
+    "asof_price_join": market_reports.asof_price_join,
 }

@@ -2,14 +2,26 @@
 
 from __future__ import annotations
 
-from . import customer_reports, layers, market_reports, quality_reports, revenue_reports
+from . import customer_reports, estimates, lakehouse_jobs, layers, market_reports, quality_reports, revenue_reports
 
 QUERIES = {
-    "silver_trades_batch": layers.silver_trades_batch,
-    "silver_quotes_batch": layers.silver_quotes_batch,
-    "silver_customers_batch": layers.silver_customers_batch,
-    "silver_revenue_batch": layers.silver_revenue_batch,
-    "gold_customer_ranking_batch": layers.gold_customer_ranking_batch,
+    "bronze_customers": lakehouse_jobs.bronze_customers,
+    "bronze_transaction_btc": lakehouse_jobs.bronze_transaction_btc,
+    "bronze_transaction_commodities": lakehouse_jobs.bronze_transaction_commodities,
+    "bronze_quotation_btc": lakehouse_jobs.bronze_quotation_btc,
+    "bronze_quotation_yfinance": lakehouse_jobs.bronze_quotation_yfinance,
+    "silver_trades": lakehouse_jobs.silver_trades,
+    "silver_quotes": lakehouse_jobs.silver_quotes,
+    "silver_customers": lakehouse_jobs.silver_customers,
+    "silver_revenue": lakehouse_jobs.silver_revenue,
+    "gold_customer_ranking": lakehouse_jobs.gold_customer_ranking,
+    "segmentation_end_to_end": lakehouse_jobs.segmentation_end_to_end,
+    "layered_publish": lakehouse_jobs.layered_publish,
+    "stream_expectation_metrics": lakehouse_jobs.stream_expectation_metrics,
+    "stream_gold_refresh": lakehouse_jobs.stream_gold_refresh,
+    "stream_hourly_fees": lakehouse_jobs.stream_hourly_fees,
+    "stream_trade_dedup": lakehouse_jobs.stream_trade_dedup,
+    "stream_price_join_watermarked": lakehouse_jobs.stream_price_join_watermarked,
     "silver_trades_unified_symbols": layers.silver_trades_unified_symbols,
     "revenue_by_symbol_day": revenue_reports.revenue_by_symbol_day,
     "fees_by_channel_market": revenue_reports.fees_by_channel_market,
@@ -61,4 +73,13 @@ QUERIES = {
     "quote_coverage_gaps": market_reports.quote_coverage_gaps,
     "orphan_trade_customers": market_reports.orphan_trade_customers,
     "asof_price_join": market_reports.asof_price_join,
+    "approx_distinct_customers_daily": estimates.approx_distinct_customers_daily,
+    "approx_ticket_quantiles": estimates.approx_ticket_quantiles,
+    "sampled_fee_estimate": estimates.sampled_fee_estimate,
+    "silver_trades_batch": layers.silver_trades_batch,
+    "silver_quotes_batch": layers.silver_quotes_batch,
+    "silver_customers_batch": layers.silver_customers_batch,
+    "silver_revenue_batch": layers.silver_revenue_batch,
+    "gold_customer_ranking_batch": layers.gold_customer_ranking_batch,
+    "approx_distinct_customers_by_asset": estimates.approx_distinct_customers_by_asset,
 }

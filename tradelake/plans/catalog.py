@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from . import customer_reports, estimates, lakehouse_jobs, layers, market_reports, quality_reports, revenue_reports
+from . import customer_reports, estimates, lakehouse_jobs, models, layers, market_reports, quality_reports, revenue_reports
 
 QUERIES = {
     "bronze_customers": lakehouse_jobs.bronze_customers,
@@ -74,6 +74,9 @@ QUERIES = {
     "orphan_trade_customers": market_reports.orphan_trade_customers,
     "asof_price_join": market_reports.asof_price_join,
     "approx_distinct_customers_daily": estimates.approx_distinct_customers_daily,
+    "customer_kmeans_segments": models.customer_kmeans_segments,
+    "churn_risk_model": models.churn_risk_model,
+    "lifetime_value_estimate": models.lifetime_value_estimate,
     "approx_ticket_quantiles": estimates.approx_ticket_quantiles,
     "sampled_fee_estimate": estimates.sampled_fee_estimate,
     "silver_trades_batch": layers.silver_trades_batch,

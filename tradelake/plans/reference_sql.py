@@ -19,9 +19,12 @@ def available() -> list[str]:
     return sorted(names)
 
 
+def with_layers(body: str) -> str:
+    """A statement selecting from the silver and gold layer expressions."""
+    layers = resources.files(_PACKAGE).joinpath("layers.sql").read_text(encoding="utf-8")
+    return layers.rstrip() + "\n" + body
+
+
 def statement(name: str) -> str:
     """Complete DuckDB statement for query ``name``."""
-    root = resources.files(_PACKAGE)
-    layers = root.joinpath("layers.sql").read_text(encoding="utf-8")
-    body = root.joinpath(f"{name}.sql").read_text(encoding="utf-8")
-    return layers.rstrip() + "\n" + body
+    return with_layers(resources.files(_PACKAGE).joinpath(f"{name}.sql").read_text(encoding="utf-8"))

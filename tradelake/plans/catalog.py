@@ -22,6 +22,7 @@ QUERIES = {
     "stream_hourly_fees": lakehouse_jobs.stream_hourly_fees,
     "stream_trade_dedup": lakehouse_jobs.stream_trade_dedup,
     "stream_price_join_watermarked": lakehouse_jobs.stream_price_join_watermarked,
+    "trades_latest_version": lakehouse_jobs.trades_latest_version,
     "silver_trades_unified_symbols": layers.silver_trades_unified_symbols,
     "revenue_by_symbol_day": revenue_reports.revenue_by_symbol_day,
     "fees_by_channel_market": revenue_reports.fees_by_channel_market,

@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from .. import schemas
+from ..operators import latest
 from ..sources.lakehouse import TABLE_COMMENTS
 from ..streaming import stateful, versioned
 from ..streaming.flow import (GOLD_RANKING, SILVER_CUSTOMERS, SILVER_QUOTES, SILVER_REVENUE, SILVER_TRADES,
@@ -154,3 +155,22 @@ def stream_price_join_watermarked(spark: SparkSession, data_dir: str) -> DataFra
     flow.silver_trades()
     flow.silver_quotes()
     return spark.read.parquet(stateful.watermarked_price_join(flow))
+
+
+def trades_latest_version(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Current-state trade table, one row per trade id, later deliveries replacing earlier ones.
+
+    Each feed is merged as one batch into the keyed table, which is rewritten as a new version;
+    merging is order-independent and idempotent (see ``operators.latest``).
+    """
+    flow = StreamingFlow(spark, data_dir)
+    root = flow.layout.table("silver", "trades_latest_version")
+    batch = Flow(spark, data_dir)
+    rows = latest.delivery_rows(batch.feed("transaction_btc"), batch.feed("transaction_commodities"))
+    for feed in schemas.TRADE_FEEDS:
+        state = versioned.read_latest(spark, root)
+        merged = latest.merge(state, rows.filter(F.col("source_feed") == feed))
+        current = versioned.latest_version(root)
+        version = 0 if current is None else int(current.rsplit("=", 1)[1]) + 1
+        versioned.write_version(merged, root, version)
+    return latest.current_rows(versioned.read_latest(spark, root))

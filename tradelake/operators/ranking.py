@@ -62,11 +62,16 @@ def count_strictly_less(df: DataFrame, value: str, out: str, rows_per_range: int
         cuts = sorted(set(freq.approxQuantile(key, probs, 1.0 / (10 * ranges))))
     else:
         cuts = []
-    if cuts:
-        bucketed = Bucketizer(splits=[-math.inf, *cuts, math.inf], inputCol=key, outputCol="__range",
-                              handleInvalid="keep").transform(freq)
-    else:
-        bucketed = freq.withColumn("__range", F.lit(0.0))
+    within = Window.partitionBy("__range").orderBy(F.col(value).asc()).rowsBetween(
+        Window.unboundedPreceding, -1)
+    if not cuts:
+        # One range (at most rows_per_range distinct values): no offsets to add.
+        ranks = freq.select(value, F.coalesce(F.sum(_ROWS).over(
+            Window.orderBy(F.col(value).asc()).rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
+            .cast("long").alias(out))
+        return _null_safe_join(df, ranks, [value])
+    bucketed = Bucketizer(splits=[-math.inf, *cuts, math.inf], inputCol=key, outputCol="__range",
+                          handleInvalid="keep").transform(freq)
     totals = bucketed.groupBy("__range").agg(F.sum(_ROWS).alias("__range_rows"))
     # One row per range (at most max_ranges): the running total gives each range its offset.
     offsets = totals.select(
@@ -74,8 +79,6 @@ def count_strictly_less(df: DataFrame, value: str, out: str, rows_per_range: int
         F.coalesce(F.sum("__range_rows").over(
             Window.orderBy("__range").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
         .alias("__offset"))
-    within = Window.partitionBy("__range").orderBy(F.col(value).asc()).rowsBetween(
-        Window.unboundedPreceding, -1)
     local = bucketed.select(value, "__range",
                             F.coalesce(F.sum(_ROWS).over(within), F.lit(0)).alias("__local"))
     ranks = (local.join(offsets, "__range")

@@ -170,7 +170,5 @@ def trades_latest_version(spark: SparkSession, data_dir: str) -> DataFrame:
     for feed in schemas.TRADE_FEEDS:
         state = versioned.read_latest(spark, root)
         merged = latest.merge(state, rows.filter(F.col("source_feed") == feed))
-        current = versioned.latest_version(root)
-        version = 0 if current is None else int(current.rsplit("=", 1)[1]) + 1
-        versioned.write_version(merged, root, version)
+        versioned.write_version(merged, root, versioned.next_version(spark, root))
     return latest.current_rows(versioned.read_latest(spark, root))

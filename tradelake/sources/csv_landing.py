@@ -10,7 +10,6 @@ quoted empty field is the empty string.
 from __future__ import annotations
 
 import json
-import os
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,6 +17,7 @@ from pyspark.sql import types as T
 
 from .. import schemas
 from ..session import ensure_utc
+from . import storage
 
 # Options shared by the writer of landing files and the reader, so every value round-trips.
 CSV_OPTIONS = {
@@ -64,13 +64,10 @@ def infer_schema(spark: SparkSession, folder: str) -> T.StructType:
 def stored_schema(spark: SparkSession, folder: str, schema_file: str) -> T.StructType:
     """The schema saved beside the checkpoint, inferred and saved on the first refresh, so
     later refreshes read new files with the same types."""
-    if os.path.exists(schema_file):
-        with open(schema_file, encoding="utf-8") as fh:
-            return T.StructType.fromJson(json.load(fh))
+    if storage.exists(spark, schema_file):
+        return T.StructType.fromJson(json.loads(storage.read_text(spark, schema_file)))
     schema = infer_schema(spark, folder)
-    os.makedirs(os.path.dirname(schema_file), exist_ok=True)
-    with open(schema_file, "w", encoding="utf-8") as fh:
-        json.dump(schema.jsonValue(), fh)
+    storage.write_text(spark, schema_file, json.dumps(schema.jsonValue()))
     return schema
 
 

@@ -7,16 +7,15 @@ feed's declared schema; batch reads prune columns and push filters into the Parq
 
 from __future__ import annotations
 
-import os
-
 from pyspark.sql import DataFrame, SparkSession
 
 from .. import schemas
 from ..session import ensure_utc
+from . import storage
 
 
-def _is_folder(root: str, feed: str) -> bool:
-    return os.path.isdir(os.path.join(root, feed))
+def _is_folder(spark: SparkSession, root: str, feed: str) -> bool:
+    return storage.is_dir(spark, storage.join(root, feed))
 
 
 def read_feed(spark: SparkSession, root: str, feed: str) -> DataFrame:
@@ -26,9 +25,9 @@ def read_feed(spark: SparkSession, root: str, feed: str) -> DataFrame:
     reader = spark.read
     if schema is not None:
         reader = reader.schema(schema)
-    if _is_folder(root, feed):
-        return reader.parquet(os.path.join(root, feed))
-    return reader.parquet(os.path.join(root, f"{feed}.parquet"))
+    if _is_folder(spark, root, feed):
+        return reader.parquet(storage.join(root, feed))
+    return reader.parquet(storage.join(root, f"{feed}.parquet"))
 
 
 def read_feed_stream(spark: SparkSession, root: str, feed: str, max_files_per_trigger: int | None = None) -> DataFrame:
@@ -37,7 +36,7 @@ def read_feed_stream(spark: SparkSession, root: str, feed: str, max_files_per_tr
     reader = spark.readStream.schema(schemas.FEEDS[feed])
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    if _is_folder(root, feed):
-        return reader.parquet(os.path.join(root, feed))
+    if _is_folder(spark, root, feed):
+        return reader.parquet(storage.join(root, feed))
     # A single table file: watch its folder for files with exactly that name.
     return reader.option("pathGlobFilter", f"{feed}.parquet").parquet(root)

@@ -13,6 +13,8 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
+from . import storage
+
 # Layer of each published table, with its description.
 TABLE_COMMENTS = {
     ("bronze", "customers"): "Raw customer feed as delivered, stamped with its ingestion time.",
@@ -43,8 +45,9 @@ def shared_root(spark: SparkSession) -> str:
 def root_for_source(spark: SparkSession, source_dir: str, name: str = "tradelake") -> str:
     """A lakehouse root dedicated to one landing location, so reruns over the same input reuse
     their checkpoints and different inputs never mix."""
-    digest = hashlib.sha1(os.path.abspath(source_dir).encode("utf-8")).hexdigest()[:16]
-    return os.path.join(shared_root(spark), name, digest)
+    source = source_dir if storage.has_scheme(source_dir) else os.path.abspath(source_dir)
+    digest = hashlib.sha1(source.encode("utf-8")).hexdigest()[:16]
+    return storage.join(shared_root(spark), name, digest)
 
 
 class Layout:
@@ -52,13 +55,13 @@ class Layout:
         self.root = root
 
     def table(self, layer: str, name: str) -> str:
-        return os.path.join(self.root, layer, name)
+        return storage.join(self.root, layer, name)
 
     def checkpoint(self, layer: str, name: str) -> str:
-        return os.path.join(self.root, "_checkpoints", layer, name)
+        return storage.join(self.root, "_checkpoints", layer, name)
 
     def metrics(self, name: str) -> str:
-        return os.path.join(self.root, "_metrics", name)
+        return storage.join(self.root, "_metrics", name)
 
 
 def publish(spark: SparkSession, layout: Layout, tables: list[tuple[str, str]] | None = None,

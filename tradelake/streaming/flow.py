@@ -17,7 +17,6 @@ upstream folders as streams (the file sink's log guarantees they only see commit
 
 from __future__ import annotations
 
-import os
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
@@ -29,6 +28,7 @@ from ..functions.money import FEE_RATE
 from ..operators import conform, pricing, quality, segmentation
 from ..session import ensure_utc
 from ..sources.feeds import read_feed_stream
+from ..sources import storage
 from ..sources.lakehouse import Layout, publish, root_for_source
 from . import versioned
 
@@ -56,6 +56,8 @@ class StreamingFlow:
     labelled_ranks: int = segmentation.LABELLED_RANKS
     record_metrics: bool = True
     max_files_per_trigger: int | None = None
+    # Partitions each streaming join key is spread over (see pricing.combinations).
+    join_salt: int = 8
     _metric_rows: list = field(default_factory=list, repr=False)
 
     def __post_init__(self) -> None:
@@ -69,12 +71,12 @@ class StreamingFlow:
 
     def _stream_of(self, layer: str, name: str, schema: T.StructType) -> DataFrame:
         path = self.layout.table(layer, name)
-        os.makedirs(path, exist_ok=True)
+        storage.mkdirs(self.spark, path)
         return self.spark.readStream.schema(schema).parquet(path)
 
     def _run(self, df: DataFrame, layer: str, name: str, observed: str | None = None) -> None:
         query = (df.writeStream.format("parquet")
-                 .queryName(f"{layer}_{name}_{os.path.basename(self.layout.root)}")
+                 .queryName(f"{layer}_{name}_{self.layout.root.rstrip('/').rsplit('/', 1)[-1]}")
                  .option("checkpointLocation", self.layout.checkpoint(layer, name))
                  .option("path", self.layout.table(layer, name))
                  .outputMode("append")
@@ -163,11 +165,11 @@ class StreamingFlow:
     def revenue_stream(self) -> DataFrame:
         """Priced trades from the three silver streams (stateful stream-stream joins)."""
         return pricing.silver_revenue(self.silver_stream(SILVER_TRADES), self.silver_stream(SILVER_QUOTES),
-                                      self.silver_stream(SILVER_CUSTOMERS), self.fee_rate)
+                                      self.silver_stream(SILVER_CUSTOMERS), self.fee_rate, salt=self.join_salt)
 
     def silver_revenue(self) -> None:
         combos = pricing.combinations(self.silver_stream(SILVER_TRADES), self.silver_stream(SILVER_QUOTES),
-                                      self.silver_stream(SILVER_CUSTOMERS), self.fee_rate)
+                                      self.silver_stream(SILVER_CUSTOMERS), self.fee_rate, salt=self.join_salt)
         rules = quality.revenue_rules()
         combos, observed = self._observed(combos, rules)
         self._run(rules.keep(combos), "silver", SILVER_REVENUE, observed)
@@ -184,8 +186,7 @@ class StreamingFlow:
         return segmentation.customer_ranking(revenue, self.recent_days, self.labelled_ranks, sort=True)
 
     def next_gold_version(self) -> int:
-        current = versioned.latest_version(self.layout.table("gold", GOLD_RANKING))
-        return 0 if current is None else int(os.path.basename(current)[2:]) + 1
+        return versioned.next_version(self.spark, self.layout.table("gold", GOLD_RANKING))
 
     def gold(self, version: int | None = None, revenue: DataFrame | None = None) -> None:
         """Recompute the ranking from the whole revenue table and publish it as a new version."""
@@ -230,14 +231,15 @@ class StreamingFlow:
         """Register the ten tables in the bronze, silver and gold namespaces, with comments."""
         def location(layer: str, name: str) -> str:
             if layer == "gold":
-                return versioned.latest_version(self.layout.table(layer, name)) or self.layout.table(layer, name)
+                return (versioned.latest_version(self.spark, self.layout.table(layer, name))
+                        or self.layout.table(layer, name))
             return self.layout.table(layer, name)
         return publish(self.spark, self.layout, location_of=location)
 
     def expectation_metrics(self) -> DataFrame:
         """Per refresh and rule, the pass/fail counts recorded by the silver streams."""
         path = self.layout.metrics("expectations")
-        if not os.path.isdir(path):
+        if not storage.is_dir(self.spark, path):
             return self.spark.createDataFrame([], METRICS_SCHEMA)
         recorded = self.spark.read.schema(METRICS_SCHEMA).parquet(path)
         # A retried micro-batch records the same counts again; keep one record per batch.

@@ -10,8 +10,6 @@
 
 from __future__ import annotations
 
-import os
-
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -34,7 +32,7 @@ def hourly_fee_totals(flow: StreamingFlow) -> str:
         F.sum(F.col("gross_value").cast("decimal(38,18)")).alias("gross_dec"),
         F.sum(F.col("fee_revenue").cast("decimal(38,18)")).alias("fee_dec"))
     root = flow.layout.table("streams", "hourly_fees")
-    base = _next_version(root)
+    base = versioned.next_version(flow.spark, root)
 
     def merge(changed: DataFrame, batch_id: int) -> None:
         # Update mode emits the full current totals of every group that changed in this batch.
@@ -52,11 +50,6 @@ def hourly_fee_totals(flow: StreamingFlow) -> str:
     return root
 
 
-def _next_version(root: str) -> int:
-    current = versioned.latest_version(root)
-    return 0 if current is None else int(os.path.basename(current)[2:]) + 1
-
-
 DEDUP_COLUMNS = T.StructType([
     T.StructField("source_feed", T.StringType()), T.StructField("transaction_id", T.StringType()),
     T.StructField("data_hora", T.StringType()), T.StructField("asset_code", T.StringType()),

@@ -7,16 +7,17 @@ version whose write finished (``_SUCCESS`` present).
 
 from __future__ import annotations
 
-import os
 import re
 
 from pyspark.sql import DataFrame, SparkSession
 
+from ..sources import storage
+
 _VERSION = re.compile(r"^v=(\d+)$")
 
 
 def version_path(root: str, version: int) -> str:
-    return os.path.join(root, f"v={version:020d}")
+    return storage.join(root, f"v={version:020d}")
 
 
 def write_version(df: DataFrame, root: str, version: int) -> str:
@@ -25,17 +26,24 @@ def write_version(df: DataFrame, root: str, version: int) -> str:
     return path
 
 
-def latest_version(root: str) -> str | None:
-    if not os.path.isdir(root):
-        return None
+def version_number(path: str) -> int:
+    return int(path.rstrip("/").rsplit("=", 1)[1])
+
+
+def latest_version(spark: SparkSession, root: str) -> str | None:
     done = []
-    for entry in os.listdir(root):
+    for entry in storage.list_names(spark, root):
         m = _VERSION.match(entry)
-        if m and os.path.exists(os.path.join(root, entry, "_SUCCESS")):
+        if m and storage.exists(spark, storage.join(root, entry, "_SUCCESS")):
             done.append((int(m.group(1)), entry))
-    return os.path.join(root, max(done)[1]) if done else None
+    return storage.join(root, max(done)[1]) if done else None
+
+
+def next_version(spark: SparkSession, root: str) -> int:
+    current = latest_version(spark, root)
+    return 0 if current is None else version_number(current) + 1
 
 
 def read_latest(spark: SparkSession, root: str) -> DataFrame | None:
-    path = latest_version(root)
+    path = latest_version(spark, root)
     return spark.read.parquet(path) if path else None

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from ..functions import lookback_cutoff, money_sum, utc_date, utc_month
 from ..operators import segmentation
 from ..operators.ranking import count_strictly_less, frequency_rank
+from ..sources.lakehouse import reliable_checkpoint
 from .flow import Flow
 
 _MICROS_PER_DAY = 86_400_000_000
@@ -76,14 +77,16 @@ def customer_rfm_scores(spark: SparkSession, data_dir: str, scores: int = 5) ->
                        _whole_days(anchor, F.col("ultima_transacao")).alias("recency_days"),
                        F.col("total_transacoes").alias("frequency"),
                        F.col("comissao_total").alias("monetary"))
-    n_customers = base.select(F.count(F.lit(1))).scalar()
+    # One row per customer, read by five later passes: materialise it once.
+    base = reliable_checkpoint(base)
+    n_customers = base.count()
     # Strictly larger recency: rank ascending by 'recency desc' minus one.
     scored = frequency_rank(base, "recency_days", "__r_rank", descending=True)
     scored = frequency_rank(scored, "frequency", "__f_rank", descending=False)
     scored = count_strictly_less(scored, "monetary", "__m_below")
 
     def score(below: Column) -> Column:
-        return (F.lit(1) + F.floor(F.lit(scores) * below / n_customers)).cast("int")
+        return (F.lit(1) + F.floor(F.lit(scores) * below / F.lit(n_customers))).cast("int")
 
     return scored.select(
         "cliente_id", "recency_days", "frequency", "monetary",

@@ -13,6 +13,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
+from .. import __version__
 from . import storage
 
 # Layer of each published table, with its description.
@@ -42,9 +43,11 @@ def shared_root(spark: SparkSession) -> str:
     return root
 
 
-def root_for_source(spark: SparkSession, source_dir: str, name: str = "tradelake") -> str:
+def root_for_source(spark: SparkSession, source_dir: str, name: str = f"tradelake-{__version__}") -> str:
     """A lakehouse root dedicated to one landing location, so reruns over the same input reuse
-    their checkpoints and different inputs never mix."""
+    their checkpoints and different inputs never mix.  The library version is part of the
+    name: a release that changes a streaming plan starts from fresh checkpoints instead of
+    resuming state written by an incompatible plan."""
     source = source_dir if storage.has_scheme(source_dir) else os.path.abspath(source_dir)
     digest = hashlib.sha1(source.encode("utf-8")).hexdigest()[:16]
     return storage.join(shared_root(spark), name, digest)
@@ -87,3 +90,13 @@ def publish(spark: SparkSession, layout: Layout, tables: list[tuple[str, str]] |
             spark.sql(f"CREATE TABLE {qualified} USING parquet LOCATION '{location}' COMMENT '{comment}'")
         rows.append((layer, name, comment, location))
     return spark.createDataFrame(rows, "layer string, table_name string, comment string, location string")
+
+
+def reliable_checkpoint(df: DataFrame) -> DataFrame:
+    """Materialise ``df`` in the shared checkpoint folder and cut its lineage, for a small
+    intermediate that several later passes read.  Uses the session's checkpoint folder; only
+    when none is set does it name one under the shared root."""
+    sc = df.sparkSession.sparkContext
+    if not sc.getCheckpointDir():
+        sc.setCheckpointDir(storage.join(shared_root(df.sparkSession), "_spark_checkpoints"))
+    return df.checkpoint(eager=True)

@@ -55,8 +55,7 @@ def bronze_quotation_yfinance(spark: SparkSession, data_dir: str) -> DataFrame:
 def silver_trades(spark: SparkSession, data_dir: str) -> DataFrame:
     """Refresh the validated trade fact from the bronze trade streams."""
     flow = StreamingFlow(spark, data_dir)
-    flow.bronze("transaction_btc")
-    flow.bronze("transaction_commodities")
+    flow.bronze(*schemas.TRADE_FEEDS)
     flow.silver_trades()
     return flow.read("silver", SILVER_TRADES)
 
@@ -64,8 +63,7 @@ def silver_trades(spark: SparkSession, data_dir: str) -> DataFrame:
 def silver_quotes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Refresh the validated quote fact from the bronze quote streams."""
     flow = StreamingFlow(spark, data_dir)
-    flow.bronze("quotation_btc")
-    flow.bronze("quotation_yfinance")
+    flow.bronze(*schemas.QUOTE_FEEDS)
     flow.silver_quotes()
     return flow.read("silver", SILVER_QUOTES)
 
@@ -150,8 +148,7 @@ def stream_price_join_watermarked(spark: SparkSession, data_dir: str) -> DataFra
     """Trades priced with the quotes of their hour by a stream-stream join whose state is
     bounded by a watermark on the hour bucket."""
     flow = StreamingFlow(spark, data_dir)
-    for feed in schemas.TRADE_FEEDS + schemas.QUOTE_FEEDS:
-        flow.bronze(feed)
+    flow.bronze(*schemas.TRADE_FEEDS, *schemas.QUOTE_FEEDS)
     flow.silver_trades()
     flow.silver_quotes()
     return spark.read.parquet(stateful.watermarked_price_join(flow))

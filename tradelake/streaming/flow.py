@@ -74,17 +74,26 @@ class StreamingFlow:
         storage.mkdirs(self.spark, path)
         return self.spark.readStream.schema(schema).parquet(path)
 
+    def _start(self, df: DataFrame, layer: str, name: str):
+        return (df.writeStream.format("parquet")
+                .queryName(f"{layer}_{name}_{self.layout.root.rstrip('/').rsplit('/', 1)[-1]}")
+                .option("checkpointLocation", self.layout.checkpoint(layer, name))
+                .option("path", self.layout.table(layer, name))
+                .outputMode("append")
+                .trigger(availableNow=True)
+                .start())
+
     def _run(self, df: DataFrame, layer: str, name: str, observed: str | None = None) -> None:
-        query = (df.writeStream.format("parquet")
-                 .queryName(f"{layer}_{name}_{self.layout.root.rstrip('/').rsplit('/', 1)[-1]}")
-                 .option("checkpointLocation", self.layout.checkpoint(layer, name))
-                 .option("path", self.layout.table(layer, name))
-                 .outputMode("append")
-                 .trigger(availableNow=True)
-                 .start())
-        query.awaitTermination()
-        if observed:
-            self._collect_metrics(query, observed)
+        self._run_together([(df, layer, name, observed)])
+
+    def _run_together(self, jobs: list[tuple[DataFrame, str, str, str | None]]) -> None:
+        """Start independent refreshes side by side and wait for all of them; each keeps its
+        own checkpoint, so one failing leaves the others' progress intact."""
+        started = [(self._start(df, layer, name), observed) for df, layer, name, observed in jobs]
+        for query, observed in started:
+            query.awaitTermination()
+            if observed:
+                self._collect_metrics(query, observed)
 
     def _collect_metrics(self, query, observed: str) -> None:
         rows = []
@@ -114,10 +123,13 @@ class StreamingFlow:
 
     # ------------------------------------------------------------ bronze
 
-    def bronze(self, feed: str) -> None:
-        """Land one feed: every delivered row unchanged, plus the refresh's ingestion time."""
+    def _bronze_job(self, feed: str):
         stream = read_feed_stream(self.spark, self.source_dir, feed, self.max_files_per_trigger)
-        self._run(stream.withColumn("ingested_at", F.current_timestamp()), "bronze", schemas.BRONZE_TABLES[feed])
+        return stream.withColumn("ingested_at", F.current_timestamp()), "bronze", schemas.BRONZE_TABLES[feed], None
+
+    def bronze(self, *feeds: str) -> None:
+        """Land feeds: every delivered row unchanged, plus the refresh's ingestion time."""
+        self._run_together([self._bronze_job(feed) for feed in feeds])
 
     def _bronze_stream(self, feed: str) -> DataFrame:
         return self._stream_of("bronze", schemas.BRONZE_TABLES[feed], _with_ingested_at(schemas.FEEDS[feed]))
@@ -129,25 +141,34 @@ class StreamingFlow:
             return df, None
         return rules.observe(df, rules.table), rules.table
 
-    def silver_trades(self) -> None:
+    def _silver_trades_job(self):
         shaped = conform.unified_trades(self._bronze_stream("transaction_btc"),
                                         self._bronze_stream("transaction_commodities"))
         rules = quality.trade_rules()
         shaped, observed = self._observed(shaped, rules)
-        self._run(rules.keep(shaped), "silver", SILVER_TRADES, observed)
+        return rules.keep(shaped), "silver", SILVER_TRADES, observed
 
-    def silver_quotes(self) -> None:
+    def _silver_quotes_job(self):
         shaped = conform.unified_quotes(self._bronze_stream("quotation_btc"),
                                         self._bronze_stream("quotation_yfinance"))
         rules = quality.quote_rules(conform.as_of_column(self.as_of))
         shaped, observed = self._observed(shaped, rules)
-        self._run(rules.keep(shaped), "silver", SILVER_QUOTES, observed)
+        return rules.keep(shaped), "silver", SILVER_QUOTES, observed
 
-    def silver_customers(self) -> None:
+    def _silver_customers_job(self):
         shaped = conform.customer_dimension(self._bronze_stream("customer_feed"))
         rules = quality.customer_rules()
         shaped, observed = self._observed(shaped, rules)
-        self._run(rules.keep(shaped), "silver", SILVER_CUSTOMERS, observed)
+        return rules.keep(shaped), "silver", SILVER_CUSTOMERS, observed
+
+    def silver_trades(self) -> None:
+        self._run_together([self._silver_trades_job()])
+
+    def silver_quotes(self) -> None:
+        self._run_together([self._silver_quotes_job()])
+
+    def silver_customers(self) -> None:
+        self._run_together([self._silver_customers_job()])
 
     def _silver_schema(self, name: str) -> T.StructType:
         empty = {f: self._empty(_with_ingested_at(s)) for f, s in schemas.FEEDS.items()}
@@ -211,13 +232,10 @@ class StreamingFlow:
     # ------------------------------------------------------------ whole flow
 
     def refresh_bronze(self) -> None:
-        for feed in schemas.FEEDS:
-            self.bronze(feed)
+        self.bronze(*schemas.FEEDS)
 
     def refresh_silver(self) -> None:
-        self.silver_trades()
-        self.silver_quotes()
-        self.silver_customers()
+        self._run_together([self._silver_trades_job(), self._silver_quotes_job(), self._silver_customers_job()])
         self.silver_revenue()
 
     def refresh(self, with_gold: bool = True) -> None:

@@ -213,7 +213,20 @@ class StreamingFlow:
         """Recompute the ranking from the whole revenue table and publish it as a new version."""
         revenue = self.read("silver", SILVER_REVENUE) if revenue is None else revenue
         version = self.next_gold_version() if version is None else version
-        versioned.write_version(self.gold_from(revenue), self.layout.table("gold", GOLD_RANKING), version)
+        path = versioned.write_version(self.gold_from(revenue), self.layout.table("gold", GOLD_RANKING), version)
+        self._repoint("gold", GOLD_RANKING, path)
+
+    def _repoint(self, layer: str, name: str, path: str) -> None:
+        """Switch a published table of this lakehouse to ``path`` (a metadata-only change, so
+        catalog readers move from the old complete version to the new one at once)."""
+        qualified = f"{layer}.{name}"
+        if not self.spark.catalog.tableExists(qualified):
+            return
+        info = {r[0]: r[1] for r in self.spark.sql(f"DESCRIBE TABLE EXTENDED {qualified}").collect()}
+        location = (info.get("Location") or "").replace("file:", "")
+        if location.startswith(self.layout.table(layer, name)):
+            self.spark.sql(f"ALTER TABLE {qualified} SET LOCATION '{path}'")
+            self.spark.sql(f"REFRESH TABLE {qualified}")
 
     def gold_stream(self) -> None:
         """Keep gold current from the revenue stream: after every micro-batch of new revenue

@@ -59,18 +59,6 @@ DEDUP_COLUMNS = T.StructType([
 _SEEN = T.StructType([T.StructField("first_import", T.TimestampType())])
 
 
-def _keep_first(key, batches, state):
-    """Per trade id: emit the earliest delivery of the first batch that holds the id, then
-    remember the id so later deliveries are dropped."""
-    frames = [b for b in batches if not b.empty]
-    if state.exists or not frames:
-        return
-    rows = frames[0] if len(frames) == 1 else pd.concat(frames, ignore_index=True)
-    first = rows.sort_values("importado_em", kind="mergesort").head(1)
-    state.update((first["importado_em"].iloc[0],))
-    yield first
-
-
 def first_deliveries(flow: StreamingFlow) -> str:
     """Refresh the first-delivery table of both raw trade feeds; returns its folder."""
     parts = []
@@ -80,8 +68,22 @@ def first_deliveries(flow: StreamingFlow) -> str:
                                    F.col(code).alias("asset_code"), "quantidade", "tipo_operacao",
                                    "cliente_id", "importado_em"))
     rows = parts[0].unionByName(parts[1])
+
+    # Defined here so it is shipped to the Python workers by value: they need not be able to
+    # import this package.
+    def keep_first(key, batches, state):
+        """Per trade id: emit the earliest delivery of the first batch that holds the id, then
+        remember the id so later deliveries are dropped."""
+        frames = [b for b in batches if not b.empty]
+        if state.exists or not frames:
+            return
+        found = frames[0] if len(frames) == 1 else pd.concat(frames, ignore_index=True)
+        first = found.sort_values("importado_em", kind="mergesort").head(1)
+        state.update((first["importado_em"].iloc[0],))
+        yield first
+
     firsts = rows.groupBy("source_feed", "transaction_id").applyInPandasWithState(
-        _keep_first, DEDUP_COLUMNS, _SEEN, "append", GroupStateTimeout.NoTimeout)
+        keep_first, DEDUP_COLUMNS, _SEEN, "append", GroupStateTimeout.NoTimeout)
     flow._run(firsts, "streams", "trade_first_deliveries")
     return flow.layout.table("streams", "trade_first_deliveries")
 

@@ -94,3 +94,24 @@ def test_first_deliveries_keep_earliest(spark, small):
     earliest = (raw.feed("transaction_btc").groupBy("transaction_id").agg(F.min("importado_em").alias("first"))
                 .join(dedup.filter(F.col("source_feed") == "transaction_btc"), "transaction_id"))
     assert earliest.filter(F.col("first") != F.col("importado_em")).count() == 0
+
+
+def test_dedup_state_survives_restart(spark, small):
+    """Deliveries split in two refreshes of separate query runs: ids seen in the first run
+    suppress their later deliveries in the second."""
+    from tradelake.streaming import stateful
+
+    landing = tempfile.mkdtemp(prefix="landing-")
+    source = Flow(spark, small)
+    cut = F.lit("2024-07-01").cast("timestamp")
+    for feed in schemas.TRADE_FEEDS:
+        _land(source.feed(feed).filter(F.col("importado_em") < cut), landing, feed, "part=0")
+    flow = StreamingFlow(spark, landing, root=os.path.join(landing, "_lakehouse"))
+    stateful.first_deliveries(flow)
+    for feed in schemas.TRADE_FEEDS:
+        _land(source.feed(feed).filter(F.col("importado_em") >= cut), landing, feed, "part=1")
+    restarted = StreamingFlow(spark, landing, root=os.path.join(landing, "_lakehouse"))
+    out = spark.read.parquet(stateful.first_deliveries(restarted))
+    assert out.groupBy("source_feed", "transaction_id").count().filter("count > 1").count() == 0
+    expected = lakehouse_jobs.stream_trade_dedup(spark, small)
+    same_rows(out, expected)

@@ -1,7 +1,7 @@
 """Named data-quality rules.
 
 A rule is a name and a boolean column; a row passes only when the predicate is TRUE (a NULL
-verdict fails).  A ``RuleSet`` keeps passing rows, lists the broken rules of rejected rows
+result fails).  A ``RuleSet`` keeps passing rows, lists the broken rules of rejected rows
 (quarantine) and counts passes and failures per rule in one aggregation.
 """
 
@@ -30,7 +30,7 @@ class Rule:
     name: str
     predicate: Column
 
-    def verdict(self) -> Column:
+    def holds(self) -> Column:
         """TRUE when the row passes; NULL counts as a failure."""
         return F.coalesce(self.predicate, F.lit(False))
 
@@ -46,7 +46,7 @@ class RuleSet:
 
     def passes(self) -> Column:
         """TRUE when every rule passes, FALSE otherwise (never NULL)."""
-        return reduce(lambda a, b: a & b, [r.verdict() for r in self.rules])
+        return reduce(lambda a, b: a & b, [r.holds() for r in self.rules])
 
     def keep(self, df: DataFrame) -> DataFrame:
         """Rows passing every rule.
@@ -58,7 +58,7 @@ class RuleSet:
 
     def failed_rules(self) -> Column:
         """Names of the broken rules, in rule order."""
-        flagged = F.array(*[F.when(~r.verdict(), F.lit(r.name)) for r in self.rules])
+        flagged = F.array(*[F.when(~r.holds(), F.lit(r.name)) for r in self.rules])
         return F.filter(flagged, lambda x: x.isNotNull())
 
     def reject(self, df: DataFrame, column: str = "failed_rules") -> DataFrame:
@@ -72,8 +72,8 @@ class RuleSet:
         """
         aggs = []
         for r in self.rules:
-            aggs.append(F.count_if(r.verdict()).alias(f"{r.name}__passed"))
-            aggs.append(F.count_if(~r.verdict()).alias(f"{r.name}__failed"))
+            aggs.append(F.count_if(r.holds()).alias(f"{r.name}__passed"))
+            aggs.append(F.count_if(~r.holds()).alias(f"{r.name}__failed"))
         wide = df.agg(*aggs)
         stacked = [F.struct(F.lit(r.name).alias("rule"),
                             F.col(f"{r.name}__passed").cast("long").alias("passed"),
@@ -86,8 +86,8 @@ class RuleSet:
         """Attach per-rule pass/fail counters to a (streaming) DataFrame without changing it."""
         metrics = []
         for r in self.rules:
-            metrics.append(F.count_if(r.verdict()).alias(f"{r.name}__passed"))
-            metrics.append(F.count_if(~r.verdict()).alias(f"{r.name}__failed"))
+            metrics.append(F.count_if(r.holds()).alias(f"{r.name}__passed"))
+            metrics.append(F.count_if(~r.holds()).alias(f"{r.name}__failed"))
         return df.observe(name, *metrics)
 
 

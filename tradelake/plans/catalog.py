@@ -39,6 +39,7 @@ QUERIES = {
     "customer_asset_mix": revenue_reports.customer_asset_mix,
     "cross_asset_customers": revenue_reports.cross_asset_customers,
     "fanout_inflation_report": revenue_reports.fanout_inflation_report,
+    "late_trade_revenue_impact": revenue_reports.late_trade_revenue_impact,
     "top_customers": customer_reports.top_customers,
     "at_risk_customers": customer_reports.at_risk_customers,
     "top_customers_by_fees": customer_reports.top_customers_by_fees,

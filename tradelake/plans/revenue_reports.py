@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from ..functions import money_sum, utc_date, utc_month
 from ..functions.money import SUM_SCALE
+from ..operators import pricing
 from ..sources.feeds import read_feed
 from .flow import Flow
 
@@ -204,3 +205,22 @@ def fanout_inflation_report(spark: SparkSession, data_dir: str) -> DataFrame:
             .select("cliente_id", "revenue_rows", "distinct_trades",
                     (F.col("revenue_rows") / F.col("distinct_trades")).alias("inflation"),
                     "fee_total", "fee_first_quote"))
+
+
+def late_trade_revenue_impact(spark: SparkSession, data_dir: str, late_after_days: int = 7) -> DataFrame:
+    """Per asset and month, the revenue rows and fees that come from trades imported more than
+    ``late_after_days`` days after they happened: what a refresh adds to months already reported."""
+    flow = Flow(spark, data_dir)
+    late_trades = flow.trades().filter(
+        F.col("importado_em") > F.col("data_hora") + F.make_dt_interval(F.lit(late_after_days)))
+    late_revenue = pricing.silver_revenue(late_trades, flow.quotes(), flow.customers(), flow.fee_rate)
+    month = utc_month("data_hora").alias("month")
+    late = (late_revenue.groupBy("asset_symbol", month)
+            .agg(F.count(F.lit(1)).alias("late_rows"), money_sum(F.col("fee_revenue")).alias("late_fee_total")))
+    everything = (flow.revenue().groupBy("asset_symbol", month)
+                  .agg(F.count(F.lit(1)).alias("revenue_rows"), money_sum(F.col("fee_revenue")).alias("fee_total")))
+    return (everything.join(late, ["asset_symbol", "month"], "left")
+            .select("asset_symbol", "month", "revenue_rows",
+                    F.coalesce("late_rows", F.lit(0)).cast("long").alias("late_rows"), "fee_total",
+                    F.coalesce("late_fee_total", F.lit(0.0)).alias("late_fee_total"))
+            .withColumn("late_fee_share", F.col("late_fee_total") / F.col("fee_total")))

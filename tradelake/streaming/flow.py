@@ -17,6 +17,8 @@ upstream folders as streams (the file sink's log guarantees they only see commit
 
 from __future__ import annotations
 
+import threading
+from collections import defaultdict
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
@@ -40,6 +42,10 @@ GOLD_RANKING = "mostvaluableclient"
 
 METRICS_SCHEMA = "query string, batch_id long, table_name string, rule string, passed long, failed long"
 
+# One lock per lakehouse root: refreshes of the same tables from several threads of one
+# process run one after another instead of starting the same checkpointed query twice.
+_ROOT_LOCKS: dict[str, threading.RLock] = defaultdict(threading.RLock)
+
 
 def _with_ingested_at(schema: T.StructType) -> T.StructType:
     return T.StructType(list(schema.fields) + [T.StructField("ingested_at", T.TimestampType(), True)])
@@ -74,6 +80,10 @@ class StreamingFlow:
         storage.mkdirs(self.spark, path)
         return self.spark.readStream.schema(schema).parquet(path)
 
+    def lock(self) -> threading.RLock:
+        """The in-process lock of this lakehouse's tables and checkpoints."""
+        return _ROOT_LOCKS[self.layout.root]
+
     def _start(self, df: DataFrame, layer: str, name: str):
         return (df.writeStream.format("parquet")
                 .queryName(f"{layer}_{name}_{self.layout.root.rstrip('/').rsplit('/', 1)[-1]}")
@@ -89,11 +99,12 @@ class StreamingFlow:
     def _run_together(self, jobs: list[tuple[DataFrame, str, str, str | None]]) -> None:
         """Start independent refreshes side by side and wait for all of them; each keeps its
         own checkpoint, so one failing leaves the others' progress intact."""
-        started = [(self._start(df, layer, name), observed) for df, layer, name, observed in jobs]
-        for query, observed in started:
-            query.awaitTermination()
-            if observed:
-                self._collect_metrics(query, observed)
+        with _ROOT_LOCKS[self.layout.root]:
+            started = [(self._start(df, layer, name), observed) for df, layer, name, observed in jobs]
+            for query, observed in started:
+                query.awaitTermination()
+                if observed:
+                    self._collect_metrics(query, observed)
 
     def _collect_metrics(self, query, observed: str) -> None:
         rows = []
@@ -211,6 +222,10 @@ class StreamingFlow:
 
     def gold(self, version: int | None = None, revenue: DataFrame | None = None) -> None:
         """Recompute the ranking from the whole revenue table and publish it as a new version."""
+        with _ROOT_LOCKS[self.layout.root]:
+            self._write_gold(version, revenue)
+
+    def _write_gold(self, version: int | None = None, revenue: DataFrame | None = None) -> None:
         revenue = self.read("silver", SILVER_REVENUE) if revenue is None else revenue
         version = self.next_gold_version() if version is None else version
         path = versioned.write_version(self.gold_from(revenue), self.layout.table("gold", GOLD_RANKING), version)
@@ -232,15 +247,17 @@ class StreamingFlow:
         """Keep gold current from the revenue stream: after every micro-batch of new revenue
         rows the ranking is recomputed over the whole revenue table and replaces gold as
         version ``batch_id + offset``, so a retried batch rewrites the same version."""
-        base = self.next_gold_version()
+        with self.lock():
+            base = self.next_gold_version()
 
-        def refresh(batch: DataFrame, batch_id: int) -> None:
-            self.gold(version=base + batch_id)
+            def refresh(batch: DataFrame, batch_id: int) -> None:
+                # Runs on the stream's thread while the caller holds the lock.
+                self._write_gold(version=base + batch_id)
 
-        query = (self._stream_of("silver", SILVER_REVENUE, self.revenue_schema()).writeStream
-                 .option("checkpointLocation", self.layout.checkpoint("gold", GOLD_RANKING))
-                 .foreachBatch(refresh).trigger(availableNow=True).start())
-        query.awaitTermination()
+            query = (self._stream_of("silver", SILVER_REVENUE, self.revenue_schema()).writeStream
+                     .option("checkpointLocation", self.layout.checkpoint("gold", GOLD_RANKING))
+                     .foreachBatch(refresh).trigger(availableNow=True).start())
+            query.awaitTermination()
 
     # ------------------------------------------------------------ whole flow
 

@@ -32,6 +32,12 @@ def hourly_fee_totals(flow: StreamingFlow) -> str:
         F.sum(F.col("gross_value").cast("decimal(38,18)")).alias("gross_dec"),
         F.sum(F.col("fee_revenue").cast("decimal(38,18)")).alias("fee_dec"))
     root = flow.layout.table("streams", "hourly_fees")
+    with flow.lock():
+        _run_hourly(flow, totals, root)
+    return root
+
+
+def _run_hourly(flow: StreamingFlow, totals: DataFrame, root: str) -> None:
     base = versioned.next_version(flow.spark, root)
 
     def merge(changed: DataFrame, batch_id: int) -> None:
@@ -47,7 +53,6 @@ def hourly_fee_totals(flow: StreamingFlow) -> str:
              .option("checkpointLocation", flow.layout.checkpoint("streams", "hourly_fees"))
              .foreachBatch(merge).trigger(availableNow=True).start())
     query.awaitTermination()
-    return root
 
 
 DEDUP_COLUMNS = T.StructType([

@@ -187,13 +187,17 @@ def cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def customer_trade_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Longest, mean and latest pause between a customer's distinct priced-trade times, in hours.
+    """Longest, mean and latest pause between a customer's distinct priced-trade times, in hours."""
+    return trade_gaps(Flow(spark, data_dir).revenue())
+
+
+def trade_gaps(revenue: DataFrame) -> DataFrame:
+    """Per customer: distinct trade times and the longest, mean and latest gap between them.
 
     Gaps inside a day are found per (customer, day); gaps across days join each day's first
     time to the previous active day's last time.  No step orders all of a customer's trades in
     one task, so a customer holding a third of all trades still splits into per-day groups.
     """
-    revenue = Flow(spark, data_dir).revenue()
     times = revenue.select("cliente_id", "data_hora").distinct().withColumn("day", utc_date("data_hora"))
     in_day = Window.partitionBy("cliente_id", "day").orderBy("data_hora")
     gaps = times.withColumn("gap", (F.unix_micros("data_hora") - F.unix_micros(F.lag("data_hora").over(in_day)))

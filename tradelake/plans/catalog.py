@@ -52,9 +52,9 @@ QUERIES = {
     "cohort_retention": customer_reports.cohort_retention,
     "customer_trade_gaps": customer_reports.customer_trade_gaps,
     "expectation_metrics": quality_reports.expectation_metrics,
-    "trade_quarantine": quality_reports.trade_quarantine,
-    "quote_quarantine": quality_reports.quote_quarantine,
-    "customer_quarantine": quality_reports.customer_quarantine,
+    "trade_quarantine": lakehouse_jobs.trade_quarantine,
+    "quote_quarantine": lakehouse_jobs.quote_quarantine,
+    "customer_quarantine": lakehouse_jobs.customer_quarantine,
     "revenue_rule_rejects": quality_reports.revenue_rule_rejects,
     "duplicate_trade_ids": quality_reports.duplicate_trade_ids,
     "duplicate_customer_ids": quality_reports.duplicate_customer_ids,

@@ -18,6 +18,7 @@ from ..sources.lakehouse import TABLE_COMMENTS
 from ..streaming import stateful, versioned
 from ..streaming.flow import (GOLD_RANKING, SILVER_CUSTOMERS, SILVER_QUOTES, SILVER_REVENUE, SILVER_TRADES,
                               StreamingFlow)
+from . import quality_reports
 from .flow import Flow
 
 
@@ -170,3 +171,30 @@ def trades_latest_version(spark: SparkSession, data_dir: str) -> DataFrame:
             merged = latest.merge(state, rows.filter(F.col("source_feed") == feed))
             versioned.write_version(merged, root, versioned.next_version(spark, root))
     return latest.current_rows(versioned.read_latest(spark, root))
+
+
+def _quarantine(spark: SparkSession, data_dir: str, name: str, rejected: DataFrame) -> DataFrame:
+    """Write rejected rows as a quarantine table beside silver (replaced as a new version) and
+    return the table."""
+    flow = StreamingFlow(spark, data_dir)
+    root = flow.layout.table("silver", name)
+    with flow.lock():
+        versioned.write_version(rejected, root, versioned.next_version(spark, root))
+    return versioned.read_latest(spark, root)
+
+
+def trade_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every rejected trade row with the rules it broke, kept in silver's quarantine_trades."""
+    return _quarantine(spark, data_dir, "quarantine_trades", quality_reports.trade_quarantine(spark, data_dir))
+
+
+def quote_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every rejected quote row with the rules it broke, kept in silver's quarantine_quotes."""
+    return _quarantine(spark, data_dir, "quarantine_quotes", quality_reports.quote_quarantine(spark, data_dir))
+
+
+def customer_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every rejected customer row (tax id hashed) with the rules it broke, kept in silver's
+    quarantine_customers."""
+    return _quarantine(spark, data_dir, "quarantine_customers",
+                       quality_reports.customer_quarantine(spark, data_dir))

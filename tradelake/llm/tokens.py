@@ -40,7 +40,7 @@ PACKED_PERCENTILE = 90
 STREAMS = "doc_id long, n_tokens long, block_starts array<int>, blocks binary"
 
 # Words whose ids a worker remembers before it starts afresh.
-REMEMBERED_WORDS = 1_000_000
+REMEMBERED_WORDS = 500_000
 TRAILING = b".,;:!?*$%&#"
 
 
@@ -145,16 +145,19 @@ def decode_streams(lengths: list[int], starts: list, blocks: list[bytes]) -> lis
 
 
 def word_encoder(load: Callable, name: str) -> Callable[[list[bytes]], list[np.ndarray]]:
-    """Encodes texts word by word, for a tokenizer that drops white space.
+    """Encodes texts word by word, for a byte-level tokenizer that lowers letters and drops white
+    space.
 
     Such a tokenizer never joins characters across white space, nor a letter or digit with the punctuation
     after it, so the ids of a text are those of its pieces in turn. A worker process remembers
-    the ids of the pieces it has met, also from one task to the next.
+    the ids of the pieces it has met, also from one task to the next. Pieces of plain letters need no
+    normalising or splitting and go to the tokenizer's model at once.
     """
     memory = sys.modules.setdefault("_tokenizer_memory", types.ModuleType("_tokenizer_memory"))
     if getattr(memory, "name", None) != name:
         memory.name, memory.tokenizer, memory.known = name, load(), {}
     tokenizer, known = memory.tokenizer, memory.known
+    split = tokenizer.model.tokenize
 
     def pieces(text: bytes) -> list[bytes]:
         found = []
@@ -172,8 +175,14 @@ def word_encoder(load: Callable, name: str) -> Callable[[list[bytes]], list[np.n
         if len(known) + len(new) > REMEMBERED_WORDS:
             known.clear()
             new = list({p for c in cut for p in c})
-        for piece, found in zip(new, tokenizer.encode_batch_fast(
-                [p.decode() for p in new], add_special_tokens=False)):
+        other = []
+        for piece in new:
+            if piece.isalpha():  # Of bytes: ASCII letters only.
+                known[piece] = np.array([t.id for t in split(piece.lower().decode())], "<u4").tobytes()
+            else:
+                other.append(piece)
+        for piece, found in zip(other, tokenizer.encode_batch_fast(
+                [p.decode() for p in other], add_special_tokens=False)):
             known[piece] = np.array(found.ids, "<u4").tobytes()
         return [np.frombuffer(b"".join(map(known.__getitem__, c)), "<u4") for c in cut]
 

@@ -23,7 +23,7 @@ def test_frequency_rank_matches_brute_force(spark, values):
 @given(st.lists(st.floats(min_value=-5, max_value=5, allow_nan=False), min_size=1, max_size=40))
 def test_count_strictly_less_with_many_ranges(spark, values):
     df = spark.createDataFrame([(i, float(v)) for i, v in enumerate(values)], "id long, v double")
-    got = {r.id: r.below for r in count_strictly_less(df, "v", "below", rows_per_range=3).collect()}
+    got = {r.id: r.below for r in count_strictly_less(df, "v", "below").collect()}
     assert [got[i] for i in range(len(values))] == [sum(w < v for w in values) for v in values]
 
 

@@ -115,3 +115,31 @@ def test_dedup_state_survives_restart(spark, small):
     assert out.groupBy("source_feed", "transaction_id").count().filter("count > 1").count() == 0
     expected = lakehouse_jobs.stream_trade_dedup(spark, small)
     same_rows(out, expected)
+
+
+def test_files_with_old_dates_are_ingested(spark, tmp_path):
+    """Rows made up for the test land in two files, the second dated a month before the first."""
+    import os
+    import time
+
+    from tradelake import schemas
+    from tradelake.sources.csv_landing import CSV_OPTIONS
+    from tradelake.streaming.flow import StreamingFlow
+
+    schema = schemas.FEEDS["quotation_btc"]
+    for kind in ("parquet", "csv"):
+        feed = tmp_path / kind / "quotation_btc"
+        flow = StreamingFlow(spark, str(tmp_path / kind), root=str(tmp_path / f"{kind}-lake"), csv=kind == "csv")
+        for step, age_days in enumerate((0, 30)):
+            rows = spark.createDataFrame([("BTC-USD", 40000.0 + step, "USD", "2024-01-01 12:00:00+00:00")], schema)
+            part = tmp_path / f"{kind}-{step}"
+            writer = rows.coalesce(1).write
+            writer.options(**CSV_OPTIONS).csv(str(part)) if kind == "csv" else writer.parquet(str(part))
+            feed.mkdir(parents=True, exist_ok=True)
+            [made] = part.glob(f"part-*.{kind}")
+            landed = feed / f"{step}.{kind}"
+            landed.write_bytes(made.read_bytes())
+            then = time.time() - age_days * 86400
+            os.utime(landed, (then, then))
+            flow.bronze("quotation_btc")
+        assert flow.read("bronze", schemas.BRONZE_TABLES["quotation_btc"]).count() == 2

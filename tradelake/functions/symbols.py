@@ -12,9 +12,8 @@ from pyspark.sql import functions as F
 # Standard asset symbols a valid trade may carry.
 VALID_SYMBOLS = ("BTC", "GOLD", "OIL", "SILVER")
 
-# Bitcoin feeds: these codes map to BTC, and so does every other code (the feed is BTC-only).
-BTC_FEED_ALIASES = {"BTC": "BTC", "BTC-USD": "BTC"}
-BTC_FEED_DEFAULT = "BTC"
+# The Bitcoin feeds hold nothing else, whatever their code column says.
+BTC_FEED_SYMBOL = "BTC"
 
 # Commodity trade codes (upper-cased) and their symbols.
 COMMODITY_CODES = {"GOLD": "GOLD", "OIL": "OIL", "SILVER": "SILVER"}
@@ -45,7 +44,7 @@ def map_symbol(code: Column, aliases: dict[str, str], default: str = UNKNOWN) ->
 
 
 def btc_feed_symbol(code: Column) -> Column:
-    return map_symbol(code, BTC_FEED_ALIASES, BTC_FEED_DEFAULT)
+    return F.lit(BTC_FEED_SYMBOL)
 
 
 def commodity_symbol(code: Column) -> Column:

@@ -9,19 +9,17 @@ aggregation, skew-proof), ranks are computed on that frequency table and joined
   so ``d <= sqrt(2 * rows)`` and the window stays small at any scale (within each partition
   key when one is given).
 * ``count_strictly_less`` handles measures with unboundedly many distinct values (money sums):
-  the distinct values are cut into ranges at approximate quantiles, each range is ordered in
-  its own task, and range totals (one row per range) supply the offsets.  The result is exact;
-  only the range sizes are approximate.
+  Spark deals the distinct values out by ranges, each range is ordered in its own task, and range
+  totals (one row per range) supply the offsets.
 """
 
 from __future__ import annotations
 
-import math
-
-from pyspark.ml.feature import Bucketizer
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from ..sources.lakehouse import reliable_checkpoint
+
 _ROWS = "__rows"
 
 
@@ -48,39 +46,20 @@ def frequency_rank(df: DataFrame, value: str, out: str, descending: bool = True,
     return _null_safe_join(df, ranks, [*partition_by, value])
 
 
-def count_strictly_less(df: DataFrame, value: str, out: str, rows_per_range: int = 1_000_000,
-                        max_ranges: int = 10_000) -> DataFrame:
+def count_strictly_less(df: DataFrame, value: str, out: str) -> DataFrame:
     """Add ``out`` = number of rows whose non-NULL ``value`` is strictly smaller."""
     freq = (df.filter(F.col(value).isNotNull())
             .groupBy(value).agg(F.count(F.lit(1)).alias(_ROWS)))
-    distinct_values = freq.count()
-    ranges = max(1, min(max_ranges, math.ceil(distinct_values / rows_per_range)))
-    key = "__vdouble"
-    freq = freq.withColumn(key, F.col(value).cast("double"))
-    if ranges > 1:
-        probs = [i / ranges for i in range(1, ranges)]
-        cuts = sorted(set(freq.approxQuantile(key, probs, 1.0 / (10 * ranges))))
-    else:
-        cuts = []
+    # Kept, so that every later step sees the same ranges.
+    ranged = reliable_checkpoint(
+        freq.repartitionByRange(F.col(value).asc()).withColumn("__range", F.spark_partition_id()))
+    before = Window.orderBy("__range").rowsBetween(Window.unboundedPreceding, -1)
+    # One row per range: the running total gives each range its offset.
+    offsets = ranged.groupBy("__range").agg(F.sum(_ROWS).alias("__range_rows")).select(
+        "__range", F.coalesce(F.sum("__range_rows").over(before), F.lit(0)).alias("__offset"))
     within = Window.partitionBy("__range").orderBy(F.col(value).asc()).rowsBetween(
         Window.unboundedPreceding, -1)
-    if not cuts:
-        # One range (at most rows_per_range distinct values): no offsets to add.
-        ranks = freq.select(value, F.coalesce(F.sum(_ROWS).over(
-            Window.orderBy(F.col(value).asc()).rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
-            .cast("long").alias(out))
-        return _null_safe_join(df, ranks, [value])
-    bucketed = Bucketizer(splits=[-math.inf, *cuts, math.inf], inputCol=key, outputCol="__range",
-                          handleInvalid="keep").transform(freq)
-    totals = bucketed.groupBy("__range").agg(F.sum(_ROWS).alias("__range_rows"))
-    # One row per range (at most max_ranges): the running total gives each range its offset.
-    offsets = totals.select(
-        "__range",
-        F.coalesce(F.sum("__range_rows").over(
-            Window.orderBy("__range").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
-        .alias("__offset"))
-    local = bucketed.select(value, "__range",
-                            F.coalesce(F.sum(_ROWS).over(within), F.lit(0)).alias("__local"))
-    ranks = (local.join(offsets, "__range")
+    ranks = (ranged.withColumn("__local", F.coalesce(F.sum(_ROWS).over(within), F.lit(0)))
+             .join(offsets, "__range")
              .select(value, (F.col("__offset") + F.col("__local")).cast("long").alias(out)))
     return _null_safe_join(df, ranks, [value])

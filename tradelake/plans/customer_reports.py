@@ -70,7 +70,7 @@ def customer_rfm_scores(spark: SparkSession, data_dir: str, scores: int = 5) ->
     value, so equal values share a score.
     """
     flow = Flow(spark, data_dir)
-    revenue = flow.revenue()
+    revenue = flow.priced()
     gold = segmentation.customer_summary(revenue)
     anchor = segmentation.latest_trade_time(revenue)
     base = gold.select("cliente_id",
@@ -100,7 +100,7 @@ def customer_rfm_scores(spark: SparkSession, data_dir: str, scores: int = 5) ->
 def inactive_customers(spark: SparkSession, data_dir: str, days: int = segmentation.RECENT_DAYS) -> DataFrame:
     """Valid customers with no priced trade in the last ``days`` days, never-traded included."""
     flow = Flow(spark, data_dir)
-    revenue = flow.revenue()
+    revenue = flow.priced()
     anchor = segmentation.latest_trade_time(revenue)
     cutoff = lookback_cutoff(anchor, days)
     activity = (revenue.groupBy("cliente_id")
@@ -116,7 +116,7 @@ def inactive_customers(spark: SparkSession, data_dir: str, days: int = segmentat
 def customer_360(spark: SparkSession, data_dir: str) -> DataFrame:
     """One profile row per valid customer: its dimension rows, trading summary and tier."""
     flow = Flow(spark, data_dir)
-    revenue = flow.revenue()
+    revenue = flow.priced()
     dims = (flow.customers().groupBy("customer_id")
             .agg(F.count(F.lit(1)).alias("customer_rows"),
                  F.array_sort(F.collect_set("segmento")).alias("segmentos"),
@@ -148,12 +148,12 @@ def _monthly_ranking(revenue: DataFrame) -> DataFrame:
 
 def monthly_customer_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ranking and Top 1/2/3 labels computed within each calendar month."""
-    return _monthly_ranking(Flow(spark, data_dir).revenue())
+    return _monthly_ranking(Flow(spark, data_dir).priced())
 
 
 def tier_changes_monthly(spark: SparkSession, data_dir: str) -> DataFrame:
     """Month-to-month moves of each customer between Top 1/2/3, Outros and inactive."""
-    revenue = Flow(spark, data_dir).revenue()
+    revenue = Flow(spark, data_dir).priced()
     monthly = _monthly_ranking(revenue).select("month", "cliente_id", "classificacao_cliente")
     last_month = revenue.select(F.max(utc_month("data_hora"))).scalar()
     spans = monthly.groupBy("cliente_id").agg(F.min("month").alias("first_month"))
@@ -170,7 +170,7 @@ def tier_changes_monthly(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:
     """Monthly retention of customers grouped by the month of their first priced trade."""
-    revenue = Flow(spark, data_dir).revenue()
+    revenue = Flow(spark, data_dir).priced()
     active = revenue.select("cliente_id", utc_month("data_hora").alias("month")).distinct()
     cohorts = active.groupBy("cliente_id").agg(F.min("month").alias("cohort_month"))
     last_month = revenue.select(F.max(utc_month("data_hora"))).scalar()
@@ -188,7 +188,7 @@ def cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def customer_trade_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """Longest, mean and latest pause between a customer's distinct priced-trade times, in hours."""
-    return trade_gaps(Flow(spark, data_dir).revenue())
+    return trade_gaps(Flow(spark, data_dir).priced())
 
 
 def trade_gaps(revenue: DataFrame) -> DataFrame:

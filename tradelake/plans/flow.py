@@ -15,6 +15,7 @@ from ..functions.money import FEE_RATE
 from ..operators import conform, pricing, quality, segmentation
 from ..session import ensure_utc
 from ..sources.feeds import read_feed
+from ..sources.lakehouse import reliable_checkpoint
 
 
 @dataclass
@@ -72,6 +73,12 @@ class Flow:
         return self._memo(("revenue", customer_extra), lambda: quality.revenue_rules().keep(
             self.combinations(customer_extra)))
 
+    def priced(self) -> DataFrame:
+        """The revenue rows' customer, asset, time and money, computed once and kept in the shared
+        checkpoint folder, for reports that read them several times."""
+        return self._memo(("priced",), lambda: reliable_checkpoint(self.revenue().select(
+            "customer_sk", "cliente_id", "asset_symbol", "data_hora", "gross_value", "fee_revenue")))
+
     def gold(self, sort: bool = True) -> DataFrame:
         return self._memo(("gold", sort), lambda: segmentation.customer_ranking(
-            self.revenue(), self.recent_days, self.labelled_ranks, self.stamp, sort))
+            self.priced(), self.recent_days, self.labelled_ranks, self.stamp, sort))

@@ -6,11 +6,16 @@ from pyspark.sql import SparkSession
 
 
 def ensure_utc(spark: SparkSession) -> SparkSession:
-    """Pin the session time zone to UTC.
+    """Pin the session time zone to UTC, and let Spark split the partitions of large customers.
 
     Hour buckets (``date_trunc``) and calendar days follow the session zone; the feeds carry
     explicit offsets and every report is defined on UTC hours and dates.
+
+    Most reports group by customer after joining on the customer. Adaptive execution leaves such a
+    join's skewed partitions whole, to save the exchange before the grouping, unless it is told that
+    splitting them is worth it. One customer can hold a tenth of all trades, so it is.
     """
+    spark.conf.set("spark.sql.adaptive.forceOptimizeSkewedJoin", "true")
     if spark.conf.get("spark.sql.session.timeZone", None) != "UTC":
         spark.conf.set("spark.sql.session.timeZone", "UTC")
     return spark

@@ -18,6 +18,7 @@ from pyspark.sql import types as T
 from .. import schemas
 from ..session import ensure_utc
 from . import storage
+from .feeds import MAX_FILE_AGE
 
 # Options shared by the writer of landing files and the reader, so every value round-trips.
 CSV_OPTIONS = {
@@ -42,7 +43,7 @@ READ_OPTIONS = dict(CSV_OPTIONS, nullValue="\u0000")
 def read_csv_stream(spark: SparkSession, folder: str, schema: T.StructType) -> DataFrame:
     ensure_utc(spark)
     return (spark.readStream.schema(schema).options(**READ_OPTIONS)
-            .option("enforceSchema", "false").option("mode", "FAILFAST").csv(folder))
+            .option("maxFileAge", MAX_FILE_AGE).option("enforceSchema", "false").option("mode", "FAILFAST").csv(folder))
 
 
 def ingest_csv(spark: SparkSession, folder: str, target: str, checkpoint: str,

@@ -13,6 +13,10 @@ from .. import schemas
 from ..session import ensure_utc
 from . import storage
 
+# A stream skips new files much older than the newest it has seen (a week, unless told otherwise).
+# Deliveries may keep old file dates, so no age is too old.
+MAX_FILE_AGE = "36500d"
+
 
 def _is_folder(spark: SparkSession, root: str, feed: str) -> bool:
     return storage.is_dir(spark, storage.join(root, feed))
@@ -33,7 +37,7 @@ def read_feed(spark: SparkSession, root: str, feed: str) -> DataFrame:
 def read_feed_stream(spark: SparkSession, root: str, feed: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """Streaming read of a landing feed: each refresh takes only files not seen before."""
     ensure_utc(spark)
-    reader = spark.readStream.schema(schemas.FEEDS[feed])
+    reader = spark.readStream.schema(schemas.FEEDS[feed]).option("maxFileAge", MAX_FILE_AGE)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
     if _is_folder(spark, root, feed):

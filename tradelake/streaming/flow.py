@@ -29,6 +29,7 @@ from .. import schemas
 from ..functions.money import FEE_RATE
 from ..operators import conform, pricing, quality, segmentation
 from ..session import ensure_utc
+from ..sources.csv_landing import read_csv_stream
 from ..sources.feeds import read_feed_stream
 from ..sources import storage
 from ..sources.lakehouse import Layout, publish, root_for_source
@@ -62,6 +63,8 @@ class StreamingFlow:
     labelled_ranks: int = segmentation.LABELLED_RANKS
     record_metrics: bool = True
     max_files_per_trigger: int | None = None
+    # Whether the feeds are folders of CSV files with a header instead of Parquet.
+    csv: bool = False
     # Partitions each streaming join key is spread over (see pricing.combinations).
     join_salt: int = 8
     _metric_rows: list = field(default_factory=list, repr=False)
@@ -85,6 +88,8 @@ class StreamingFlow:
         return _ROOT_LOCKS[self.layout.root]
 
     def _start(self, df: DataFrame, layer: str, name: str):
+        # The rule counts are read from the progress records, of which Spark keeps few by default.
+        self.spark.conf.set("spark.sql.streaming.numRecentProgressUpdates", "1000000")
         return (df.writeStream.format("parquet")
                 .queryName(f"{layer}_{name}_{self.layout.root.rstrip('/').rsplit('/', 1)[-1]}")
                 .option("checkpointLocation", self.layout.checkpoint(layer, name))
@@ -135,7 +140,10 @@ class StreamingFlow:
     # ------------------------------------------------------------ bronze
 
     def _bronze_job(self, feed: str):
-        stream = read_feed_stream(self.spark, self.source_dir, feed, self.max_files_per_trigger)
+        if self.csv:
+            stream = read_csv_stream(self.spark, storage.join(self.source_dir, feed), schemas.FEEDS[feed])
+        else:
+            stream = read_feed_stream(self.spark, self.source_dir, feed, self.max_files_per_trigger)
         return stream.withColumn("ingested_at", F.current_timestamp()), "bronze", schemas.BRONZE_TABLES[feed], None
 
     def bronze(self, *feeds: str) -> None:
@@ -245,8 +253,8 @@ class StreamingFlow:
 
     def gold_stream(self) -> None:
         """Keep gold current from the revenue stream: after every micro-batch of new revenue
-        rows the ranking is recomputed over the whole revenue table and replaces gold as
-        version ``batch_id + offset``, so a retried batch rewrites the same version."""
+        rows the ranking is recomputed over the whole revenue table and replaces gold. A batch
+        that is retried after a restart writes one more version, with the same rows."""
         with self.lock():
             base = self.next_gold_version()
 

@@ -31,6 +31,13 @@ TABLE_COMMENTS = {
 }
 
 
+LAYER_COMMENTS = {
+    "bronze": "Feeds as delivered, stamped with their ingestion time.",
+    "silver": "Validated facts and dimensions with standard symbols.",
+    "gold": "Customer results for reporting.",
+}
+
+
 def shared_root(spark: SparkSession) -> str:
     """The cluster's shared checkpoint folder, else the warehouse folder."""
     root = spark.conf.get("spark.checkpoint.dir", None)
@@ -78,7 +85,7 @@ def publish(spark: SparkSession, layout: Layout, tables: list[tuple[str, str]] |
     location_of = location_of or (lambda layer, name: layout.table(layer, name))
     rows = []
     for layer in sorted({layer for layer, _ in tables}):
-        spark.sql(f"CREATE SCHEMA IF NOT EXISTS {layer}")
+        spark.sql(f"CREATE SCHEMA IF NOT EXISTS {layer} COMMENT '{LAYER_COMMENTS[layer]}'")
     for layer, name in tables:
         location = location_of(layer, name)
         comment = TABLE_COMMENTS[(layer, name)].replace("'", "\\'")

@@ -136,8 +136,8 @@ def repeated_passages(docs: DataFrame, least_words: int = 50, key: str = "doc_id
     One row per passage: ``doc_id``, ``start`` and ``n_words``, counted in words, and ``other_id``,
     one of the documents that share it. Words are compared as they are; white space doesn't count.
     Null and short texts have none. Rows that share an id are one document. Other columns are
-    ignored. In the words at either end of a match, two different words are taken for equal once in
-    65,536 times.
+    ignored. The words at either end of a match are compared by 16 bits of their hash. Where very many
+    documents share a passage, some of them therefore report one word too many at an end.
     """
     gram = least_words // 2 + 1
     window = least_words - gram + 1

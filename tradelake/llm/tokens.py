@@ -159,22 +159,27 @@ def word_encoder(load: Callable, name: str) -> Callable[[list[bytes]], list[np.n
     tokenizer, known = memory.tokenizer, memory.known
     split = tokenizer.model.tokenize
 
-    def pieces(text: bytes) -> list[bytes]:
+    def pieces(text: bytes, new: set[bytes]) -> list[bytes]:
         found = []
         for word in text.split():
+            if word in known:
+                found.append(word)
+                continue
             stem = word.rstrip(TRAILING)
             if len(stem) < len(word) and stem[-1:].isalnum():
-                found += (stem, word[len(stem):])
+                parts = (stem, word[len(stem):])
             else:
-                found.append(word)
+                parts = (word,)
+            found += parts
+            new.update(p for p in parts if p not in known)
         return found
 
     def encode(texts: list[bytes]) -> list[np.ndarray]:
-        cut = [pieces(t) for t in texts]
-        new = list({p for c in cut for p in c if p not in known})
+        new: set[bytes] = set()
+        cut = [pieces(t, new) for t in texts]
         if len(known) + len(new) > REMEMBERED_WORDS:
             known.clear()
-            new = list({p for c in cut for p in c})
+            new = {p for c in cut for p in c}
         other = []
         for piece in new:
             if piece.isalpha():  # Of bytes: ASCII letters only.

@@ -10,7 +10,7 @@ import os
 import duckdb
 
 TABLES = ("customer_feed", "transaction_btc", "transaction_commodities", "quotation_btc",
-          "quotation_yfinance", "state_codes")
+          "quotation_yfinance", "state_codes", "trade_history")
 
 # Columns stamped with the run time; they are never compared.
 RUN_TIME_COLUMNS = {"processed_at", "calculated_at", "ingested_at"}

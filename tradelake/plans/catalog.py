@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from . import customer_reports, estimates, lakehouse_jobs, models, layers, market_reports, quality_reports, revenue_reports
+from . import customer_reports, estimates, history_reports, lakehouse_jobs, models, layers, market_reports, quality_reports, revenue_reports
 
 QUERIES = {
     "bronze_customers": lakehouse_jobs.bronze_customers,
@@ -81,6 +81,11 @@ QUERIES = {
     "lifetime_value_estimate": models.lifetime_value_estimate,
     "approx_ticket_quantiles": estimates.approx_ticket_quantiles,
     "sampled_fee_estimate": estimates.sampled_fee_estimate,
+    "target_kpis_monthly": history_reports.target_kpis_monthly,
+    "fee_forecast_by_asset": history_reports.fee_forecast_by_asset,
+    "customer_fifo_gains": history_reports.customer_fifo_gains,
+    "customer_segment_migration": lakehouse_jobs.customer_segment_migration,
+    "quarantine_replay": lakehouse_jobs.quarantine_replay,
     "silver_trades_batch": layers.silver_trades_batch,
     "silver_quotes_batch": layers.silver_quotes_batch,
     "silver_customers_batch": layers.silver_customers_batch,

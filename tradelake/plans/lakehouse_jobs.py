@@ -13,12 +13,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from .. import schemas
-from ..operators import latest
+from ..functions import parse_timestamp
+from ..operators import latest, pricing, quality, repair
 from ..sources.lakehouse import TABLE_COMMENTS
 from ..streaming import stateful, versioned
 from ..streaming.flow import (GOLD_RANKING, SILVER_CUSTOMERS, SILVER_QUOTES, SILVER_REVENUE, SILVER_TRADES,
                               StreamingFlow)
-from . import quality_reports
+from . import history_reports, models, quality_reports
 from .flow import Flow
 
 
@@ -173,16 +174,20 @@ def trades_latest_version(spark: SparkSession, data_dir: str) -> DataFrame:
     return latest.current_rows(versioned.read_latest(spark, root))
 
 
-def _quarantine(spark: SparkSession, data_dir: str, name: str, rejected: DataFrame) -> DataFrame:
-    """Write rejected rows as a quarantine table beside silver (replaced as a new version) and
-    return the table."""
+def _replace(spark: SparkSession, data_dir: str, layer: str, name: str, rows: DataFrame) -> DataFrame:
+    """Write rows as the new version of a table beside a layer's own and return the table."""
     flow = StreamingFlow(spark, data_dir)
-    root = flow.layout.table("silver", name)
+    root = flow.layout.table(layer, name)
     with flow.lock():
-        versioned.write_version(rejected, root, versioned.next_version(spark, root))
+        versioned.write_version(rows, root, versioned.next_version(spark, root))
     return versioned.read_latest(spark, root)
 
 
+def _quarantine(spark: SparkSession, data_dir: str, name: str, rejected: DataFrame) -> DataFrame:
+    """Write rejected rows as a quarantine table beside silver and return the table."""
+    return _replace(spark, data_dir, "silver", name, rejected)
+
+
 def trade_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every rejected trade row with the rules it broke, kept in silver's quarantine_trades."""
     return _quarantine(spark, data_dir, "quarantine_trades", quality_reports.trade_quarantine(spark, data_dir))
@@ -198,3 +203,52 @@ def customer_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     quarantine_customers."""
     return _quarantine(spark, data_dir, "quarantine_customers",
                        quality_reports.customer_quarantine(spark, data_dir))
+
+
+RECOVERED_COLUMNS = ["transaction_id", "cliente_id", "asset_symbol", "data_hora", "tipo_operacao", "quantidade",
+                     "preco_cotacao", "timestamp_cotacao", "gross_value", "fee_revenue", "repaired"]
+
+
+def quarantine_replay(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The revenue that repaired trades and customers add to silver, kept in silver's recovered_revenue.
+
+    Repaired trades meet all customers, and valid trades only the repaired customers, so no revenue
+    that silver has already is computed again. Rows that no repair helps stay in the quarantine tables.
+    """
+    flow = Flow(spark, data_dir)
+    mended = repair.customers(flow.customers_all())
+    everyone = flow.customers().withColumn("mended", F.lit(False)).unionByName(
+        mended.withColumn("mended", F.lit(True)))
+    by_trade = pricing.silver_revenue(
+        repair.trades(flow.trades_all(), flow.feed("customer_feed")), flow.quotes(), everyone,
+        flow.fee_rate, customer_extra=("mended",)).withColumn(
+        "repaired", F.when(F.col("mended"), "both").otherwise("trade"))
+    by_customer = pricing.silver_revenue(flow.trades(), flow.quotes(), mended, flow.fee_rate).withColumn(
+        "repaired", F.lit("customer"))
+    recovered = _replace(spark, data_dir, "silver", "recovered_revenue", by_trade.select(
+        *RECOVERED_COLUMNS).unionByName(by_customer.select(*RECOVERED_COLUMNS)))
+
+    code = F.when(F.col("source_feed") == "transaction_btc", "BTC").otherwise(
+        repair.commodity_code(F.col("asset_code")))
+    _quarantine(spark, data_dir, "quarantine_trades", repair.still_broken(
+        quality_reports.trade_quarantine(spark, data_dir), quality.trade_rules(), {
+            "quantidade": F.col("quantidade"), "data_hora": parse_timestamp("data_hora_text"),
+            "tipo_operacao": repair.plain_code(F.col("tipo_operacao")), "asset_symbol": code}))
+    _quarantine(spark, data_dir, "quarantine_customers", repair.still_broken(
+        quality_reports.customer_quarantine(spark, data_dir), quality.customer_rules(), {
+            "customer_id": F.col("customer_id"),
+            "segmento": repair.valid_name(F.col("segmento"), quality.VALID_SEGMENTS),
+            "pais": repair.valid_name(F.col("pais"), quality.VALID_COUNTRIES)}))
+    return recovered
+
+
+def customer_segment_migration(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The behavioural cluster of every customer in every month, beside the one of the month before.
+
+    The number of moves per month and pair of clusters is kept in gold's cluster_moves.
+    """
+    rows = history_reports.earning_rows(Flow(spark, data_dir))
+    clustered = _replace(spark, data_dir, "gold", "customer_clusters", models.monthly_clusters(
+        models.customer_months(rows)))
+    _replace(spark, data_dir, "gold", "cluster_moves", models.cluster_moves(clustered))
+    return clustered

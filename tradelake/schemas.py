@@ -1,4 +1,4 @@
-"""Declared schemas of the five landing feeds and of the state list.
+"""Declared schemas of the five landing feeds, the state list and the settled trades.
 
 Feeds are read with these schemas instead of inference so that a file can never change the
 meaning of a column.  Times stay text in bronze; silver parses them.
@@ -38,6 +38,12 @@ QUOTATION = _struct(("ativo", _S), ("preco", _D), ("moeda", _S), ("horario_colet
 
 STATE_CODES = _struct(("pais", _S), ("estado", _S))
 
+# Settled trades of accounts served through brokers.
+TRADE_HISTORY = _struct(
+    ("trade_id", T.LongType()), ("data_hora", _TS), ("cliente_id", _S), ("asset_symbol", _S),
+    ("tipo_operacao", _S), ("quantidade", _D), ("preco", _D),
+)
+
 # Landing table name -> declared schema.  The source table of bronze.customers is customer_feed.
 FEEDS: dict[str, T.StructType] = {
     "customer_feed": CUSTOMERS,
@@ -47,6 +53,9 @@ FEEDS: dict[str, T.StructType] = {
     "quotation_yfinance": QUOTATION,
 }
 
+# Tables that reports read as they are; they have no bronze table.
+REFERENCE_TABLES: dict[str, T.StructType] = {"state_codes": STATE_CODES, "trade_history": TRADE_HISTORY}
+
 # Landing feed -> bronze table name.
 BRONZE_TABLES: dict[str, str] = {
     "customer_feed": "customers",

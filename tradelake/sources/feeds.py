@@ -23,9 +23,9 @@ def _is_folder(spark: SparkSession, root: str, feed: str) -> bool:
 
 
 def read_feed(spark: SparkSession, root: str, feed: str) -> DataFrame:
-    """Batch read of a landing feed (or of the ``state_codes`` list)."""
+    """Batch read of a landing feed or a reference table."""
     ensure_utc(spark)
-    schema = schemas.FEEDS.get(feed, schemas.STATE_CODES if feed == "state_codes" else None)
+    schema = schemas.FEEDS.get(feed, schemas.REFERENCE_TABLES.get(feed))
     reader = spark.read
     if schema is not None:
         reader = reader.schema(schema)

@@ -2,10 +2,10 @@
 
 Spark has no as-of join, so it is composed from an equi-join.  Quotes are summarised per
 (symbol, hour): the (time, price) pairs inside the hour and the latest quote before the hour
-starts (a running maximum over the symbol's hours).  A trade joins the summary of its own hour
-and takes the latest in-hour quote at or before it, else the carried-over one, if it is recent
-enough.  The summary has one row per symbol and hour that holds a trade or a quote, so it is
-bounded by the calendar; the trade side is never grouped or searched row by row.
+starts.  A trade joins the summary of its own hour and takes the latest in-hour quote at or
+before it, else the carried-over one, if it is recent enough.  A quote is carried over only up to
+the next hour with quotes or its maximum age, so the summary is bounded by the quotes; the trade
+side is read once and never grouped or searched row by row.
 """
 
 from __future__ import annotations
@@ -16,25 +16,28 @@ from pyspark.sql import functions as F
 _KEYS = ["asset_symbol", "data_hora_aproximada"]
 
 
-def hourly_quote_index(trades: DataFrame, quotes: DataFrame) -> DataFrame:
-    """Per (symbol, hour) with trades or quotes: ``in_hour`` = sorted (time, price) pairs of the
+def hourly_quote_index(quotes: DataFrame, max_age_hours: int) -> DataFrame:
+    """Per (symbol, hour) that a quote can price: ``in_hour`` = sorted (time, price) pairs of the
     hour (NULL when none) and ``before`` = latest (time, highest price) strictly before the hour."""
     pairs = quotes.select(*_KEYS, F.struct(F.col("horario_coleta").alias("t"), F.col("preco").alias("p")).alias("q"))
-    per_hour = pairs.groupBy(*_KEYS).agg(F.array_sort(F.collect_list("q")).alias("in_hour"),
-                                         F.max("q").alias("last_in_hour"))
-    hours = trades.select(*_KEYS).distinct().unionByName(per_hour.select(*_KEYS)).distinct()
-    index = hours.join(per_hour, _KEYS, "left")
-    earlier = Window.partitionBy("asset_symbol").orderBy("data_hora_aproximada").rowsBetween(
-        Window.unboundedPreceding, -1)
-    return index.withColumn("before", F.max("last_in_hour").over(earlier)).drop("last_in_hour")
+    by_hour = Window.partitionBy("asset_symbol").orderBy("data_hora_aproximada")
+    hour, one = F.col("data_hora_aproximada"), F.expr("INTERVAL 1 HOUR")
+    oldest_use = hour + F.make_dt_interval(hours=F.lit(max_age_hours))
+    per_hour = (pairs.groupBy(*_KEYS).agg(F.array_sort(F.collect_list("q")).alias("in_hour"), F.max("q").alias("last"))
+                .withColumn("earlier", F.lag("last").over(by_hour))
+                .withColumn("until", F.least(F.lead(hour).over(by_hour) - one, oldest_use)))
+    spread = per_hour.select("asset_symbol", "in_hour", "last", "earlier",
+                             F.posexplode(F.sequence(hour, "until", one)).alias("later", "data_hora_aproximada"))
+    own = F.col("later") == 0
+    return spread.select(*_KEYS, F.when(own, F.col("in_hour")).alias("in_hour"),
+                         F.when(own, F.col("earlier")).otherwise(F.col("last")).alias("before"))
 
 
 def latest_quote_within(trades: DataFrame, quotes: DataFrame, max_age_hours: int = 24) -> DataFrame:
     """Trades (all columns kept) with ``preco_cotacao`` and ``timestamp_cotacao`` of the latest
     quote at or before ``data_hora`` and at most ``max_age_hours`` older; trades without one
     are dropped."""
-    index = hourly_quote_index(trades, quotes)
-    joined = trades.join(index, _KEYS, "left")
+    joined = trades.join(hourly_quote_index(quotes, max_age_hours), _KEYS)
     eligible = F.filter(F.col("in_hour"), lambda q: q["t"] <= F.col("data_hora"))
     best_in_hour = F.array_max(eligible)
     chosen = F.coalesce(best_in_hour, F.col("before"))

@@ -42,10 +42,10 @@ def customer_side(customers: DataFrame, *extra: str) -> DataFrame:
     return customers.select("customer_id", "customer_sk", *extra)
 
 
-def trade_side(trades: DataFrame) -> DataFrame:
+def trade_side(trades: DataFrame, *extra: str) -> DataFrame:
     return trades.select(
         "cliente_id", "transaction_id", "data_hora", "data_hora_aproximada", "asset_symbol",
-        "quantidade", "tipo_operacao", "moeda", "canal", "mercado",
+        "quantidade", "tipo_operacao", "moeda", "canal", "mercado", *extra,
     )
 
 
@@ -62,7 +62,8 @@ SALT = "__salt"
 
 def combinations(trades: DataFrame, quotes: DataFrame, customers: DataFrame,
                  fee_rate: float = FEE_RATE, stamp: Column | None = None,
-                 customer_extra: tuple[str, ...] = (), salt: int = 1) -> DataFrame:
+                 customer_extra: tuple[str, ...] = (), salt: int = 1,
+                 trade_extra: tuple[str, ...] = ()) -> DataFrame:
     """Every (trade, quote of the same symbol and hour, customer row with the trade's id)
     with its computed columns, before the revenue rules.
 
@@ -70,7 +71,7 @@ def combinations(trades: DataFrame, quotes: DataFrame, customers: DataFrame,
     keep state per key and cannot split a hot customer or a busy hour on their own, while in
     batch adaptive execution splits skewed partitions without replicating anything.
     """
-    t = trade_side(trades)
+    t = trade_side(trades, *trade_extra)
     q = quote_side(quotes)
     c = customer_side(customers, *customer_extra)
     price_keys, customer_keys = list(PRICE_KEYS), [t["cliente_id"] == c["customer_id"]]
@@ -93,17 +94,18 @@ def combinations(trades: DataFrame, quotes: DataFrame, customers: DataFrame,
         signed_value(F.col("tipo_operacao"), g).alias("gross_value_sinal"),
         fee_revenue(g, fee_rate).alias("fee_revenue"),
         stamp.alias("processed_at"),
-        *customer_extra,
+        *customer_extra, *trade_extra,
     )
 
 
 def silver_revenue(trades: DataFrame, quotes: DataFrame, customers: DataFrame,
                    fee_rate: float = FEE_RATE, stamp: Column | None = None,
-                   customer_extra: tuple[str, ...] = (), salt: int = 1) -> DataFrame:
+                   customer_extra: tuple[str, ...] = (), salt: int = 1,
+                   trade_extra: tuple[str, ...] = ()) -> DataFrame:
     """The priced-trade fact: the combinations that pass the four revenue rules.
 
     ``customer_extra`` carries further columns of the customer row that formed each revenue
-    row (for attributions by segment, country or state).
+    row (for attributions by segment, country or state), ``trade_extra`` those of its trade.
     """
     return quality.revenue_rules().keep(
-        combinations(trades, quotes, customers, fee_rate, stamp, customer_extra, salt))
+        combinations(trades, quotes, customers, fee_rate, stamp, customer_extra, salt, trade_extra))

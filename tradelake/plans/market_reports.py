@@ -168,10 +168,11 @@ def orphan_trade_customers(spark: SparkSession, data_dir: str) -> DataFrame:
     flow = Flow(spark, data_dir)
     first = _earliest_quote_per_hour(flow.quotes())
     priced = (flow.trades().join(first, pricing.PRICE_KEYS, "inner")
-              .filter(F.col("first_quote") <= F.col("data_hora")).select("cliente_id"))
+              .filter(F.col("first_quote") <= F.col("data_hora")))
     valid_ids = flow.customers().select(F.col("customer_id").alias("cliente_id")).distinct()
-    orphans = priced.join(valid_ids, "cliente_id", "left_anti")
-    counts = orphans.groupBy("cliente_id").agg(F.count(F.lit(1)).alias("trade_rows"))
+    # Counted before the lookup, so that a customer with many trades is one row in it.
+    counts = (priced.groupBy("cliente_id").agg(F.count(F.lit(1)).alias("trade_rows"))
+              .join(valid_ids, "cliente_id", "left_anti"))
     known = (flow.feed("customer_feed").select(F.col("customer_id").alias("cliente_id"))
              .filter(F.col("cliente_id").isNotNull()).distinct().withColumn("known", F.lit(True)))
     return (counts.join(known, "cliente_id", "left")

@@ -19,11 +19,6 @@ from .flow import Flow
 _DEC = f"decimal(38,{SUM_SCALE})"
 
 
-def _total_fee(revenue: DataFrame):
-    """Total fee of all revenue rows as a scalar subquery."""
-    return revenue.select(money_sum(F.col("fee_revenue"))).scalar()
-
-
 def revenue_by_symbol_day(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily traded value and fee revenue per asset."""
     rev = Flow(spark, data_dir).revenue()
@@ -43,7 +38,9 @@ def fees_by_channel_market(spark: SparkSession, data_dir: str) -> DataFrame:
                F.countDistinct("cliente_id").alias("distinct_customers"),
                money_sum(F.col("gross_value")).alias("gross_value_total"),
                money_sum(F.col("fee_revenue")).alias("fee_total")))
-    return by.withColumn("fee_share", F.col("fee_total") / _total_fee(rev))
+    # The few result rows add up to the total.
+    everything = F.sum(F.col("fee_total").cast("decimal(38,18)")).over(Window.partitionBy()).cast("double")
+    return by.withColumn("fee_share", F.col("fee_total") / everything)
 
 
 def fees_by_segment_country(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -211,16 +208,11 @@ def late_trade_revenue_impact(spark: SparkSession, data_dir: str, late_after_day
     """Per asset and month, the revenue rows and fees that come from trades imported more than
     ``late_after_days`` days after they happened: what a refresh adds to months already reported."""
     flow = Flow(spark, data_dir)
-    late_trades = flow.trades().filter(
-        F.col("importado_em") > F.col("data_hora") + F.make_dt_interval(F.lit(late_after_days)))
-    late_revenue = pricing.silver_revenue(late_trades, flow.quotes(), flow.customers(), flow.fee_rate)
-    month = utc_month("data_hora").alias("month")
-    late = (late_revenue.groupBy("asset_symbol", month)
-            .agg(F.count(F.lit(1)).alias("late_rows"), money_sum(F.col("fee_revenue")).alias("late_fee_total")))
-    everything = (flow.revenue().groupBy("asset_symbol", month)
-                  .agg(F.count(F.lit(1)).alias("revenue_rows"), money_sum(F.col("fee_revenue")).alias("fee_total")))
-    return (everything.join(late, ["asset_symbol", "month"], "left")
-            .select("asset_symbol", "month", "revenue_rows",
-                    F.coalesce("late_rows", F.lit(0)).cast("long").alias("late_rows"), "fee_total",
-                    F.coalesce("late_fee_total", F.lit(0.0)).alias("late_fee_total"))
+    late = F.col("importado_em") > F.col("data_hora") + F.make_dt_interval(F.lit(late_after_days))
+    revenue = pricing.silver_revenue(flow.trades().withColumn("late", F.coalesce(late, F.lit(False))),
+                                     flow.quotes(), flow.customers(), flow.fee_rate, trade_extra=("late",))
+    late_fee = F.when(F.col("late"), F.col("fee_revenue")).otherwise(F.lit(0.0))
+    return (revenue.groupBy("asset_symbol", utc_month("data_hora").alias("month"))
+            .agg(F.count(F.lit(1)).alias("revenue_rows"), F.count_if("late").alias("late_rows"),
+                 money_sum(F.col("fee_revenue")).alias("fee_total"), money_sum(late_fee).alias("late_fee_total"))
             .withColumn("late_fee_share", F.col("late_fee_total") / F.col("fee_total")))

@@ -21,6 +21,7 @@ import threading
 from collections import defaultdict
 from dataclasses import dataclass, field
 
+from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -103,13 +104,20 @@ class StreamingFlow:
 
     def _run_together(self, jobs: list[tuple[DataFrame, str, str, str | None]]) -> None:
         """Start independent refreshes side by side and wait for all of them; each keeps its
-        own checkpoint, so one failing leaves the others' progress intact."""
+        own checkpoint, so one failing leaves the others' progress intact. The rule counts of all
+        finished batches are kept, also those of a refresh that fails later; its error is raised last."""
         with _ROOT_LOCKS[self.layout.root]:
             started = [(self._start(df, layer, name), observed) for df, layer, name, observed in jobs]
+            failures = []
             for query, observed in started:
-                query.awaitTermination()
+                try:
+                    query.awaitTermination()
+                except StreamingQueryException as failure:
+                    failures.append(failure)
                 if observed:
                     self._collect_metrics(query, observed)
+            if failures:
+                raise failures[0]
 
     def _collect_metrics(self, query, observed: str) -> None:
         rows = []

@@ -111,7 +111,7 @@ def test_dedup_state_survives_restart(spark, small):
     for feed in schemas.TRADE_FEEDS:
         _land(source.feed(feed).filter(F.col("importado_em") >= cut), landing, feed, "part=1")
     restarted = StreamingFlow(spark, landing, root=os.path.join(landing, "_lakehouse"))
-    out = spark.read.parquet(stateful.first_deliveries(restarted))
+    out = stateful.first_deliveries(restarted)
     assert out.groupBy("source_feed", "transaction_id").count().filter("count > 1").count() == 0
     expected = lakehouse_jobs.stream_trade_dedup(spark, small)
     same_rows(out, expected)
@@ -143,3 +143,68 @@ def test_files_with_old_dates_are_ingested(spark, tmp_path):
             os.utime(landed, (then, then))
             flow.bronze("quotation_btc")
         assert flow.read("bronze", schemas.BRONZE_TABLES["quotation_btc"]).count() == 2
+
+
+def test_table_file_rewritten_in_place_is_refused(spark, tmp_path):
+    """Rows made up for the test replace a table file that a refresh has taken."""
+    flow = StreamingFlow(spark, str(tmp_path), root=str(tmp_path / "lake"))
+    for step in (1, 2):
+        rows = spark.createDataFrame([("BTC-USD", 40000.0, "USD", "2024-01-01 12:00:00+00:00")] * step,
+                                     schemas.FEEDS["quotation_btc"])
+        rows.coalesce(1).write.parquet(str(tmp_path / f"made-{step}"))
+        [made] = (tmp_path / f"made-{step}").glob("part-*.parquet")
+        (tmp_path / "quotation_btc.parquet").write_bytes(made.read_bytes())
+        if step == 1:
+            flow.bronze("quotation_btc")
+            flow.bronze("quotation_btc")
+        else:
+            with pytest.raises(ValueError, match="rewritten"):
+                flow.bronze("quotation_btc")
+    assert flow.read("bronze", schemas.BRONZE_TABLES["quotation_btc"]).count() == 1
+
+
+def test_rule_counts_of_finished_batches_survive_a_failure(spark, tmp_path):
+    """The second of two files is deliberately broken; the first one's counts are kept."""
+    from pyspark.errors import StreamingQueryException
+    from tradelake.operators import quality
+
+    landing = tmp_path / "feed"
+    spark.range(10).coalesce(1).write.parquet(str(landing / "part=0"))
+    broken = landing / "part=1" / "broken.parquet"
+    broken.parent.mkdir()
+    broken.write_bytes(b"not a table")
+    later = os.path.getmtime(broken) + 60
+    os.utime(broken, (later, later))
+    rules = quality.RuleSet("numbers", (quality.Rule("above_three", F.col("id") > 3),))
+    rows = (spark.readStream.schema("id long, part int").option("maxFilesPerTrigger", 1).parquet(str(landing)))
+    flow = StreamingFlow(spark, str(tmp_path), root=str(tmp_path / "lake"))
+    with pytest.raises(StreamingQueryException):
+        flow._run(rules.keep(rules.observe(rows, "numbers")), "silver", "numbers", "numbers")
+    [kept] = flow.expectation_metrics().collect()
+    assert (kept.rule, kept.passed, kept.failed) == ("above_three", 6, 4)
+
+
+def test_join_salt_of_the_first_refresh_is_kept(spark, tmp_path):
+    first = StreamingFlow(spark, str(tmp_path), root=str(tmp_path / "lake"), join_salt=5)
+    assert first._kept_salt() == 5
+    assert StreamingFlow(spark, str(tmp_path), root=first.layout.root, join_salt=9)._kept_salt() == 5
+
+
+def test_latest_versions_merge_only_new_deliveries(spark, small):
+    from tradelake.operators import latest
+    from tradelake.streaming import stateful, versioned
+
+    landing = tempfile.mkdtemp(prefix="landing-")
+    source = Flow(spark, small)
+    flow = StreamingFlow(spark, landing, root=os.path.join(landing, "_lakehouse"))
+    table = flow.layout.table("silver", "trades_latest_version")
+    early = F.col("importado_em") < F.lit("2024-07-01").cast("timestamp")
+    for step, part in enumerate((~early, early)):
+        for feed in schemas.TRADE_FEEDS:
+            _land(source.feed(feed).filter(part), landing, feed, f"part={step}")
+        merged = stateful.latest_versions(flow)
+    newest = versioned.latest_version(spark, table)
+    stateful.latest_versions(flow)
+    assert versioned.latest_version(spark, table) == newest
+    rows = latest.delivery_rows(*[source.feed(feed) for feed in schemas.TRADE_FEEDS])
+    same_rows(latest.current_rows(merged), latest.current_rows(latest.merge(None, rows)))

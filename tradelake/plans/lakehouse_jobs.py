@@ -142,8 +142,7 @@ def stream_hourly_fees(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_trade_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """The first delivery of every trade id of both raw feeds; later deliveries are dropped."""
-    flow = StreamingFlow(spark, data_dir)
-    return spark.read.parquet(stateful.first_deliveries(flow))
+    return stateful.first_deliveries(StreamingFlow(spark, data_dir))
 
 
 def stream_price_join_watermarked(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -159,19 +158,10 @@ def stream_price_join_watermarked(spark: SparkSession, data_dir: str) -> DataFra
 def trades_latest_version(spark: SparkSession, data_dir: str) -> DataFrame:
     """Current-state trade table, one row per trade id, later deliveries replacing earlier ones.
 
-    Each feed is merged as one batch into the keyed table, which is rewritten as a new version;
-    merging is order-independent and idempotent (see ``operators.latest``).
+    New deliveries of both feeds are merged into the keyed table, which is rewritten as a new
+    version; merging is order-independent and idempotent (see ``operators.latest``).
     """
-    flow = StreamingFlow(spark, data_dir)
-    root = flow.layout.table("silver", "trades_latest_version")
-    batch = Flow(spark, data_dir)
-    rows = latest.delivery_rows(batch.feed("transaction_btc"), batch.feed("transaction_commodities"))
-    with flow.lock():
-        for feed in schemas.TRADE_FEEDS:
-            state = versioned.read_latest(spark, root)
-            merged = latest.merge(state, rows.filter(F.col("source_feed") == feed))
-            versioned.write_version(merged, root, versioned.next_version(spark, root))
-    return latest.current_rows(versioned.read_latest(spark, root))
+    return latest.current_rows(stateful.latest_versions(StreamingFlow(spark, data_dir)))
 
 
 def _replace(spark: SparkSession, data_dir: str, layer: str, name: str, rows: DataFrame) -> DataFrame:

@@ -203,16 +203,19 @@ def pii_leak_check(spark: SparkSession, data_dir: str) -> DataFrame:
         cells.append(df.select(F.lit(name).alias("table_name"), F.explode(pairs).alias("cell"))
                      .select("table_name", "cell.column_name", "cell.value"))
     values = reduce(DataFrame.unionByName, cells)
-    # Count each distinct value once per column before looking it up.
-    per_value = values.groupBy("table_name", "column_name", "value").agg(F.count(F.lit(1)).alias("n"))
     documents = (flow.feed("customer_feed").select(F.col("documento").alias("value"))
                  .filter(F.col("value").isNotNull() & (F.col("value") != "")).distinct()
                  .withColumn("is_clear", F.lit(True)))
-    looked_up = per_value.join(documents, "value", "left")
-    shaped = F.coalesce(F.col("value").rlike(TAX_ID_SHAPE), F.lit(False))
-    return (looked_up.groupBy("table_name", "column_name")
+    # Only values as long as some tax id can equal one. All others fold into one row per column
+    # and task before the shuffle.
+    lengths = documents.agg(F.collect_set(F.length("value"))).first()[0]
+    shaped = F.count_if(F.col("value").rlike(TAX_ID_SHAPE))
+    per_value = (values.groupBy("table_name", "column_name",
+                                F.when(F.length("value").isin(lengths), F.col("value")).alias("value"))
+                 .agg(F.count(F.lit(1)).alias("n"), shaped.alias("shaped")))
+    return (per_value.join(documents, "value", "left").groupBy("table_name", "column_name")
             .agg(F.sum(F.when(F.col("is_clear"), F.col("n")).otherwise(F.lit(0))).cast("long").alias("clear_matches"),
-                 F.sum(F.when(shaped, F.col("n")).otherwise(F.lit(0))).cast("long").alias("shaped_values")))
+                 F.sum("shaped").cast("long").alias("shaped_values")))
 
 
 def state_country_check(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -44,3 +44,11 @@ def read_feed_stream(spark: SparkSession, root: str, feed: str, max_files_per_tr
         return reader.parquet(storage.join(root, feed))
     # A single table file: watch its folder for files with exactly that name.
     return reader.option("pathGlobFilter", f"{feed}.parquet").parquet(root)
+
+
+def table_file_stamp(spark: SparkSession, root: str, feed: str) -> str | None:
+    """Size and time of a feed's single table file; None where the feed is a folder of deliveries."""
+    path = storage.join(root, f"{feed}.parquet")
+    if _is_folder(spark, root, feed) or not storage.exists(spark, path):
+        return None
+    return storage.file_stamp(spark, path)

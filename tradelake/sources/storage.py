@@ -45,6 +45,13 @@ def list_names(spark: SparkSession, path: str) -> list[str]:
     return [status.getPath().getName() for status in fs.listStatus(jpath)]
 
 
+def file_stamp(spark: SparkSession, path: str) -> str:
+    """Size and modification time of a file, as a name."""
+    fs, jpath = _fs(spark, path)
+    status = fs.getFileStatus(jpath)
+    return f"{status.getLen()}-{status.getModificationTime()}"
+
+
 def read_text(spark: SparkSession, path: str) -> str:
     return "\n".join(r.value for r in spark.read.text(path).collect())
 

@@ -17,9 +17,12 @@ upstream folders as streams (the file sink's log guarantees they only see commit
 
 from __future__ import annotations
 
+import math
 import threading
 from collections import defaultdict
-from dataclasses import dataclass, field
+from collections.abc import Iterator
+from contextlib import contextmanager
+from dataclasses import dataclass
 
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame, SparkSession
@@ -31,7 +34,7 @@ from ..functions.money import FEE_RATE
 from ..operators import conform, pricing, quality, segmentation
 from ..session import ensure_utc
 from ..sources.csv_landing import read_csv_stream
-from ..sources.feeds import read_feed_stream
+from ..sources.feeds import read_feed_stream, table_file_stamp
 from ..sources import storage
 from ..sources.lakehouse import Layout, publish, root_for_source
 from . import versioned
@@ -43,6 +46,8 @@ SILVER_REVENUE = "fact_transaction_revenue"
 GOLD_RANKING = "mostvaluableclient"
 
 METRICS_SCHEMA = "query string, batch_id long, table_name string, rule string, passed long, failed long"
+# How often the rule counts of finished batches are written while a refresh runs.
+RECORD_SECONDS = 5
 
 # One lock per lakehouse root: refreshes of the same tables from several threads of one
 # process run one after another instead of starting the same checkpointed query twice.
@@ -66,9 +71,9 @@ class StreamingFlow:
     max_files_per_trigger: int | None = None
     # Whether the feeds are folders of CSV files with a header instead of Parquet.
     csv: bool = False
-    # Partitions each streaming join key is spread over (see pricing.combinations).
-    join_salt: int = 8
-    _metric_rows: list = field(default_factory=list, repr=False)
+    # Tasks each streaming join key is spread over (see pricing.combinations); None sizes it to the
+    # cluster on the first refresh. Later refreshes keep the first one's, by which join state is laid out.
+    join_salt: int | None = None
 
     def __post_init__(self) -> None:
         ensure_utc(self.spark)
@@ -89,8 +94,9 @@ class StreamingFlow:
         return _ROOT_LOCKS[self.layout.root]
 
     def _start(self, df: DataFrame, layer: str, name: str):
-        # The rule counts are read from the progress records, of which Spark keeps few by default.
-        self.spark.conf.set("spark.sql.streaming.numRecentProgressUpdates", "1000000")
+        # The rule counts are read from the progress records. Spark keeps 100 of them by default, and
+        # more small batches than that can finish between two readings.
+        self.spark.conf.set("spark.sql.streaming.numRecentProgressUpdates", "10000")
         return (df.writeStream.format("parquet")
                 .queryName(f"{layer}_{name}_{self.layout.root.rstrip('/').rsplit('/', 1)[-1]}")
                 .option("checkpointLocation", self.layout.checkpoint(layer, name))
@@ -104,39 +110,62 @@ class StreamingFlow:
 
     def _run_together(self, jobs: list[tuple[DataFrame, str, str, str | None]]) -> None:
         """Start independent refreshes side by side and wait for all of them; each keeps its
-        own checkpoint, so one failing leaves the others' progress intact. The rule counts of all
-        finished batches are kept, also those of a refresh that fails later; its error is raised last."""
+        own checkpoint, so one failing leaves the others' progress intact. The rule counts of finished
+        batches are written while the refresh runs, also if it fails later; its error is raised last."""
         with _ROOT_LOCKS[self.layout.root]:
             started = [(self._start(df, layer, name), observed) for df, layer, name, observed in jobs]
+            recorded: dict[str, int] = {}
             failures = []
-            for query, observed in started:
+            for query, _ in started:
                 try:
-                    query.awaitTermination()
+                    while not query.awaitTermination(RECORD_SECONDS):
+                        self._record_counts(started, recorded)
                 except StreamingQueryException as failure:
                     failures.append(failure)
-                if observed:
-                    self._collect_metrics(query, observed)
+            self._record_counts(started, recorded)
             if failures:
                 raise failures[0]
 
-    def _collect_metrics(self, query, observed: str) -> None:
+    def _record_counts(self, started: list, recorded: dict[str, int]) -> None:
+        """Append the rule counts of batches newer than the last one ``recorded`` per query."""
         rows = []
-        for progress in query.recentProgress:
-            metrics = (progress.get("observedMetrics") or {}) if isinstance(progress, dict) \
-                else (progress.observedMetrics or {})
-            values = metrics.get(observed)
-            if not values:
-                continue
-            values = values.asDict() if hasattr(values, "asDict") else dict(values)
-            rules = sorted({k.rsplit("__", 1)[0] for k in values})
-            batch = progress["batchId"] if isinstance(progress, dict) else progress.batchId
-            for rule in rules:
-                rows.append((query.name, int(batch), observed, rule,
-                             int(values[f"{rule}__passed"]), int(values[f"{rule}__failed"])))
+        for query, observed in started:
+            for progress in query.recentProgress if observed else ():
+                counts = progress.observedMetrics.get(observed)
+                if counts is None or progress.batchId <= recorded.get(query.name, -1):
+                    continue
+                recorded[query.name] = progress.batchId
+                counts = counts.asDict()
+                for rule in sorted({name.rsplit("__", 1)[0] for name in counts}):
+                    rows.append((query.name, progress.batchId, observed, rule,
+                                 counts[f"{rule}__passed"], counts[f"{rule}__failed"]))
         if rows:
-            (self.spark.createDataFrame(rows, METRICS_SCHEMA)
+            (self.spark.createDataFrame(rows, METRICS_SCHEMA).coalesce(1)
              .write.mode("append").parquet(self.layout.metrics("expectations")))
 
+    @contextmanager
+    def taking(self, *feeds: str, reader: str) -> Iterator[None]:
+        """Guard a refresh that reads feeds delivered as single table files.
+
+        A stream takes each path once, so rows written later into the same file would be missed
+        silently. The file's size and time are kept when ``reader`` has taken it; if they differ at
+        the next refresh, this raises ``ValueError``.
+        """
+        stamps = {}
+        for feed in feeds if not self.csv else ():
+            stamp = table_file_stamp(self.spark, self.source_dir, feed)
+            if stamp is None:
+                continue
+            kept = storage.join(self.layout.checkpoint("_taken", reader), feed)
+            taken = storage.list_names(self.spark, kept)
+            if taken and stamp not in taken:
+                raise ValueError(f"{feed}.parquet was rewritten after it had been taken; deliver new rows as new "
+                                 f"files in a folder {feed}/, or start a new lakehouse root")
+            stamps[kept] = stamp
+        yield
+        for kept, stamp in stamps.items():
+            storage.mkdirs(self.spark, storage.join(kept, stamp))
+
     def read(self, layer: str, name: str) -> DataFrame:
         if layer == "gold":
             latest = versioned.read_latest(self.spark, self.layout.table(layer, name))
@@ -156,7 +185,8 @@ class StreamingFlow:
 
     def bronze(self, *feeds: str) -> None:
         """Land feeds: every delivered row unchanged, plus the refresh's ingestion time."""
-        self._run_together([self._bronze_job(feed) for feed in feeds])
+        with self.taking(*feeds, reader="bronze"):
+            self._run_together([self._bronze_job(feed) for feed in feeds])
 
     def _bronze_stream(self, feed: str) -> DataFrame:
         return self._stream_of("bronze", schemas.BRONZE_TABLES[feed], _with_ingested_at(schemas.FEEDS[feed]))
@@ -210,14 +240,29 @@ class StreamingFlow:
     def silver_stream(self, name: str) -> DataFrame:
         return self._stream_of("silver", name, self._silver_schema(name))
 
+    def _kept_salt(self) -> int:
+        """The salt of the revenue join, kept beside its checkpoint.
+
+        A customer with a tenth of all trades loads one task with a tenth of them over the salt, and
+        every task holds its part of salt copies of the customers. With about a hundred trades per
+        customer the two are even near three times the root of the number of tasks.
+        """
+        kept = self.layout.checkpoint("_salts", SILVER_REVENUE)
+        names = storage.list_names(self.spark, kept)
+        if names:
+            return int(names[0])
+        salt = self.join_salt or round(3 * math.sqrt(self.spark.sparkContext.defaultParallelism))
+        storage.mkdirs(self.spark, storage.join(kept, str(salt)))
+        return salt
+
     def revenue_stream(self) -> DataFrame:
         """Priced trades from the three silver streams (stateful stream-stream joins)."""
         return pricing.silver_revenue(self.silver_stream(SILVER_TRADES), self.silver_stream(SILVER_QUOTES),
-                                      self.silver_stream(SILVER_CUSTOMERS), self.fee_rate, salt=self.join_salt)
+                                      self.silver_stream(SILVER_CUSTOMERS), self.fee_rate, salt=self._kept_salt())
 
     def silver_revenue(self) -> None:
         combos = pricing.combinations(self.silver_stream(SILVER_TRADES), self.silver_stream(SILVER_QUOTES),
-                                      self.silver_stream(SILVER_CUSTOMERS), self.fee_rate, salt=self.join_salt)
+                                      self.silver_stream(SILVER_CUSTOMERS), self.fee_rate, salt=self._kept_salt())
         rules = quality.revenue_rules()
         combos, observed = self._observed(combos, rules)
         self._run(rules.keep(combos), "silver", SILVER_REVENUE, observed)

@@ -4,19 +4,19 @@
   merged into a versioned table after every micro-batch.
 * ``first_deliveries``: per (feed, trade id) only the first delivery passes; the set of ids
   already seen is kept as stream state and survives restarts through the checkpoint.
+* ``latest_versions``: new deliveries merged into the table of each trade id's latest version.
 * ``watermarked_price_join``: the trade-quote join with a lateness bound on the hour bucket,
   which lets Spark evict join state for hours older than the bound.
 """
 
 from __future__ import annotations
 
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
-from pyspark.sql.streaming.state import GroupStateTimeout
 
-from ..operators import pricing
+from .. import schemas
+from ..operators import latest, pricing
+from ..sources import storage
 from ..sources.feeds import read_feed_stream
 from . import versioned
 from .flow import SILVER_QUOTES, SILVER_TRADES, StreamingFlow
@@ -55,42 +55,53 @@ def _run_hourly(flow: StreamingFlow, totals: DataFrame, root: str) -> None:
     query.awaitTermination()
 
 
-DEDUP_COLUMNS = T.StructType([
-    T.StructField("source_feed", T.StringType()), T.StructField("transaction_id", T.StringType()),
-    T.StructField("data_hora", T.StringType()), T.StructField("asset_code", T.StringType()),
-    T.StructField("quantidade", T.DoubleType()), T.StructField("tipo_operacao", T.StringType()),
-    T.StructField("cliente_id", T.StringType()), T.StructField("importado_em", T.TimestampType()),
-])
-_SEEN = T.StructType([T.StructField("first_import", T.TimestampType())])
-
-
-def first_deliveries(flow: StreamingFlow) -> str:
-    """Refresh the first-delivery table of both raw trade feeds; returns its folder."""
-    parts = []
-    for feed, code in (("transaction_btc", "ativo"), ("transaction_commodities", "commodity_code")):
-        stream = read_feed_stream(flow.spark, flow.source_dir, feed, flow.max_files_per_trigger)
-        parts.append(stream.select(F.lit(feed).alias("source_feed"), "transaction_id", "data_hora",
-                                   F.col(code).alias("asset_code"), "quantidade", "tipo_operacao",
-                                   "cliente_id", "importado_em"))
-    rows = parts[0].unionByName(parts[1])
-
-    # Defined here so it is shipped to the Python workers by value: they need not be able to
-    # import this package.
-    def keep_first(key, batches, state):
-        """Per trade id: emit the earliest delivery of the first batch that holds the id, then
-        remember the id so later deliveries are dropped."""
-        frames = [b for b in batches if not b.empty]
-        if state.exists or not frames:
-            return
-        found = frames[0] if len(frames) == 1 else pd.concat(frames, ignore_index=True)
-        first = found.sort_values("importado_em", kind="mergesort").head(1)
-        state.update((first["importado_em"].iloc[0],))
-        yield first
-
-    firsts = rows.groupBy("source_feed", "transaction_id").applyInPandasWithState(
-        keep_first, DEDUP_COLUMNS, _SEEN, "append", GroupStateTimeout.NoTimeout)
-    flow._run(firsts, "streams", "trade_first_deliveries")
-    return flow.layout.table("streams", "trade_first_deliveries")
+def _delivery_streams(flow: StreamingFlow) -> DataFrame:
+    return latest.delivery_rows(*[
+        read_feed_stream(flow.spark, flow.source_dir, feed, flow.max_files_per_trigger)
+        for feed in schemas.TRADE_FEEDS])
+
+
+def first_deliveries(flow: StreamingFlow) -> DataFrame:
+    """Refresh the first-delivery table of both raw trade feeds and return its rows.
+
+    State holds, per trade id, its earliest delivery in the first batch that had the id, and the
+    time of the last batch that had it. Where both batches are the same one, the id is new.
+    """
+    root = flow.layout.table("streams", "trade_first_deliveries")
+    storage.mkdirs(flow.spark, root)
+    rows = _delivery_streams(flow)
+    columns = rows.columns
+    # In a stream, the current time is the start of the micro-batch, also when the batch is retried.
+    seen = rows.withColumn("batch_time", F.current_timestamp()).groupBy(*latest.KEY).agg(
+        F.min(F.struct("batch_time", *latest.VALUE_COLUMNS)).alias("first"),
+        F.max("batch_time").alias("last_batch_time"))
+    new = seen.filter(F.col("first.batch_time") == F.col("last_batch_time")).select(*latest.KEY, "first.*")
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        # One folder per batch: a retried batch replaces what its first attempt wrote.
+        batch.select(columns).write.mode("overwrite").parquet(storage.join(root, f"batch={batch_id}"))
+
+    with flow.lock(), flow.taking(*schemas.TRADE_FEEDS, reader="first_deliveries"):
+        (new.writeStream.outputMode("update")
+         .option("checkpointLocation", flow.layout.checkpoint("streams", "trade_first_deliveries"))
+         .foreachBatch(write).trigger(availableNow=True).start().awaitTermination())
+    return flow.spark.read.schema(rows.schema).parquet(root).select(columns)
+
+
+def latest_versions(flow: StreamingFlow) -> DataFrame:
+    """Merge trade deliveries not seen before into the keyed latest-version table and return its
+    state. A refresh without new deliveries rewrites nothing."""
+    root = flow.layout.table("silver", "trades_latest_version")
+
+    def merge(batch: DataFrame, batch_id: int) -> None:
+        merged = latest.merge(versioned.read_latest(flow.spark, root), batch)
+        versioned.write_version(merged, root, versioned.next_version(flow.spark, root))
+
+    with flow.lock(), flow.taking(*schemas.TRADE_FEEDS, reader="latest_versions"):
+        (_delivery_streams(flow).writeStream
+         .option("checkpointLocation", flow.layout.checkpoint("silver", "trades_latest_version"))
+         .foreachBatch(merge).trigger(availableNow=True).start().awaitTermination())
+    return versioned.read_latest(flow.spark, root)
 
 
 def watermarked_price_join(flow: StreamingFlow, lateness: str = "48 hours") -> str:

@@ -1,8 +1,8 @@
 """Tables replaced as a whole on every refresh, without readers ever seeing a mixed state.
 
-Each refresh writes a complete new version folder ``v=<n>`` (``n`` is the micro-batch id, so a
-retried refresh rewrites the same version with the same rows); readers take the highest
-version whose write finished (``_SUCCESS`` present).
+Each refresh writes a complete new version folder ``v=<n>``; readers take the highest version
+whose write finished (``_SUCCESS`` present). A refresh that is retried after a restart writes one
+more version with the same rows.
 """
 
 from __future__ import annotations

@@ -20,10 +20,12 @@ from __future__ import annotations
 
 import os
 import posixpath
+import re
 import sys
 import types
 import uuid
 import zlib
+from array import array
 from collections.abc import Callable, Iterator
 
 import numpy as np
@@ -41,7 +43,8 @@ STREAMS = "doc_id long, n_tokens long, block_starts array<int>, blocks binary"
 
 # Words whose ids a worker remembers before it starts afresh.
 REMEMBERED_WORDS = 500_000
-TRAILING = b".,;:!?*$%&#"
+# Punctuation right after a letter or digit.
+AFTER_WORD = re.compile(rb"[.,;:!?*$%&#](?<=[A-Za-z0-9].)")
 
 
 def pack(values: np.ndarray, width: int) -> np.ndarray:
@@ -150,46 +153,41 @@ def word_encoder(load: Callable, name: str) -> Callable[[list[bytes]], list[np.n
 
     Such a tokenizer never joins characters across white space, nor a letter or digit with the punctuation
     after it, so the ids of a text are those of its pieces in turn. A worker process remembers
-    the ids of the pieces it has met, also from one task to the next. Pieces of plain letters need no
-    normalising or splitting and go to the tokenizer's model at once.
+    the ids of the pieces it has met, also from one task to the next. When its memory is full, it forgets
+    those not met since the memory was last half full. Pieces of plain letters need no normalising or
+    splitting and go to the tokenizer's model at once.
     """
     memory = sys.modules.setdefault("_tokenizer_memory", types.ModuleType("_tokenizer_memory"))
     if getattr(memory, "name", None) != name:
-        memory.name, memory.tokenizer, memory.known = name, load(), {}
-    tokenizer, known = memory.tokenizer, memory.known
+        memory.name, memory.tokenizer, memory.known, memory.older = name, load(), {}, {}
+    tokenizer = memory.tokenizer
     split = tokenizer.model.tokenize
 
-    def pieces(text: bytes, new: set[bytes]) -> list[bytes]:
-        found = []
-        for word in text.split():
-            if word in known:
-                found.append(word)
-                continue
-            stem = word.rstrip(TRAILING)
-            if len(stem) < len(word) and stem[-1:].isalnum():
-                parts = (stem, word[len(stem):])
-            else:
-                parts = (word,)
-            found += parts
-            new.update(p for p in parts if p not in known)
-        return found
-
-    def encode(texts: list[bytes]) -> list[np.ndarray]:
-        new: set[bytes] = set()
-        cut = [pieces(t, new) for t in texts]
-        if len(known) + len(new) > REMEMBERED_WORDS:
-            known.clear()
-            new = {p for c in cut for p in c}
+    def learn(new: set[bytes]) -> None:
+        known, older = memory.known, memory.older
         other = []
         for piece in new:
-            if piece.isalpha():  # Of bytes: ASCII letters only.
-                known[piece] = np.array([t.id for t in split(piece.lower().decode())], "<u4").tobytes()
+            if piece in older:
+                known[piece] = older[piece]
+            elif piece.isalpha():  # Of bytes: ASCII letters only.
+                known[piece] = array("I", [t.id for t in split(piece.lower().decode())]).tobytes()
             else:
                 other.append(piece)
         for piece, found in zip(other, tokenizer.encode_batch_fast(
                 [p.decode() for p in other], add_special_tokens=False)):
-            known[piece] = np.array(found.ids, "<u4").tobytes()
-        return [np.frombuffer(b"".join(map(known.__getitem__, c)), "<u4") for c in cut]
+            known[piece] = array("I", found.ids).tobytes()
+
+    def pieces(text: bytes) -> list[bytes]:
+        # Special tokens are told by their case, so texts that may hold some keep theirs.
+        return AFTER_WORD.sub(rb" \g<0>", text if b"<|" in text else text.lower()).split()
+
+    def encode(texts: list[bytes]) -> list[np.ndarray]:
+        if len(memory.known) > REMEMBERED_WORDS // 2:
+            memory.known, memory.older = {}, memory.known
+        cut = [pieces(t) for t in texts]
+        learn(set().union(*cut).difference(memory.known))
+        ids_of = memory.known.__getitem__
+        return [np.frombuffer(b"".join(map(ids_of, c)), np.uint32) for c in cut]
 
     return encode
 

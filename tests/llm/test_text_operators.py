@@ -1,4 +1,5 @@
 import os
+import random
 import re
 import zlib
 from collections import Counter
@@ -143,6 +144,19 @@ def test_blocks_round_trip(high, n):
     assert (back == ids).all()
 
 
+def test_words_encode_like_whole_texts():
+    from tokenizers import Tokenizer
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    tokenizer = Tokenizer.from_file(path)
+    encode = tokens.word_encoder(lambda: Tokenizer.from_file(path), path)
+    rng = random.Random(7)
+    signs = "aB3.,;:!?'s *$%&#<|>\u0301\u00e9\u0338\n\t\u00a0-"
+    texts = ["", "It's. x.'t", "<|ENDOFTEXT|> a. <|endoftext|>b", "\u0130. \u212a; \u03a3\u0391\u03a3,"]
+    texts += ["".join(rng.choices(signs, k=rng.randint(1, 40))) for _ in range(3000)]
+    for text, ids in zip(texts, encode([t.encode() for t in texts])):
+        assert ids.tolist() == tokenizer.encode(text, add_special_tokens=False).ids, repr(text)
+
+
 def test_written_corpus_equals_the_tokenizer(spark):
     from tokenizers import Tokenizer
     path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")

@@ -37,8 +37,9 @@ def mix_sources(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 
 
 def write_tokens(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """The index of the written token corpus."""
-    return tokens.tokenized(docs, tokenizer_file())
+    """The index of the token corpus, written in the order in which the documents are stored: that
+    of the mix."""
+    return tokens.tokenized(docs, tokenizer_file(), order=("_metadata.file_name", "_metadata.row_index"))
 
 
 STAGES = [

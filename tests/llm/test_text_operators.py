@@ -8,6 +8,7 @@ import numpy as np
 import pytest
 import xxhash
 
+import corpus_pipeline
 from tests.llm.helpers import docs, words
 from tradelake.llm import (decontaminate, language, mixing, pages, quality, repeats, secrets, simhash,
                            tokens, toxicity)
@@ -172,6 +173,18 @@ def test_written_corpus_equals_the_tokenizer(spark):
         start += len(want)
 
 
+def test_corpus_keeps_the_training_order(spark, tmp_path):
+    texts = [" ".join(words(i, 30)) for i in range(300)]
+    mixed = str(tmp_path / "mixed")
+    table = docs(spark, texts, sources=["abc"[i % 3] for i in range(300)])
+    corpus_pipeline.mix_sources(spark, table, "").write.parquet(mixed)
+    due = mixing.mix(table).collect()
+    want = [i for _, i in sorted((moment, r.doc_id) for r in due for moment in r.due)]
+    index = corpus_pipeline.write_tokens(spark, spark.read.parquet(mixed), "").orderBy("start").collect()
+    assert [r.doc_id for r in index] == want != sorted(want)
+    assert [r.start for r in index] == [sum(r.n_tokens for r in index[:k]) for k in range(len(index))]
+
+
 def test_leaks_are_found_with_edits(spark):
     item = " ".join(words(8, 40))
     edited = item[:60] + item[61:120] + "q" + item[120:200] + "z" + item[201:]

@@ -1,7 +1,7 @@
 """Token ids of a corpus in a compact binary form.
 
-A written corpus is a table of token streams, one row per document in ascending id order. A
-stream is cut into blocks of 128 ids, each stored as a patched frame of reference:
+A written corpus is a table of token streams, one row per document, in ascending id order or in
+the order asked for. A stream is cut into blocks of 128 ids, each stored as a patched frame of reference:
 
 * the block's minimum, subtracted from every id;
 * a bit width that nine in ten of the remaining values fit into, at which all are packed;
@@ -193,11 +193,12 @@ def word_encoder(load: Callable, name: str) -> Callable[[list[bytes]], list[np.n
 
 
 def encode_corpus(docs: DataFrame, tokenizer_file: str, end_id: int = 1, key: str = "doc_id",
-                  text: str = "text") -> DataFrame:
-    """The token streams of ``docs`` in ascending id order, partition after partition.
+                  text: str = "text", order: tuple[str, ...] = ()) -> DataFrame:
+    """The token streams of ``docs``, sorted by the columns ``order``, partition after partition.
 
-    Every text is encoded whole and ends with ``end_id``; null and empty texts have that id only.
-    A null id sorts first; repeated rows are written each. Other columns are ignored.
+    Without ``order`` they are in ascending id order, where a null id sorts first. Every text is
+    encoded whole and ends with ``end_id``; null and empty texts have that id only. Repeated rows are
+    written each. Other columns are ignored.
     """
     def load():
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
@@ -218,8 +219,12 @@ def encode_corpus(docs: DataFrame, tokenizer_file: str, end_id: int = 1, key: st
                                     "block_starts": [p[0] for p in packed],
                                     "blocks": [p[1] for p in packed]})
 
-    ordered = (docs.select(F.col(key).cast("long").alias("doc_id"), F.col(text).alias("text"))
-               .repartitionByRange("doc_id").sortWithinPartitions("doc_id"))
+    places = [f"_order_{i}" for i in range(len(order))]
+    ordered = docs.select(F.col(key).cast("long").alias("doc_id"), F.col(text).alias("text"),
+                          *[F.col(c).alias(p) for c, p in zip(order, places)])
+    # Texts decide between rows that share an id, so that each run writes the same corpus.
+    ordered = (ordered.repartitionByRange(*(places or ["doc_id"]))
+               .sortWithinPartitions(*places, "doc_id", "text").select("doc_id", "text"))
     return ordered.mapInPandas(streams, STREAMS)
 
 
@@ -240,7 +245,7 @@ def read_ids(spark: SparkSession, path: str) -> DataFrame:
 
 
 def corpus_index(spark: SparkSession, path: str) -> DataFrame:
-    """Per document of a written corpus: ``doc_id``, ``start`` (the ids of all documents before
+    """Per document of a written corpus: ``doc_id``, ``start`` (the ids of all documents written before
     it), ``n_tokens`` and ``ids_crc32``, the checksum of its ids as little-endian 32-bit numbers.
 
     Ids are decoded from the packed blocks. Starts are summed in two steps, within the files and
@@ -249,27 +254,27 @@ def corpus_index(spark: SparkSession, path: str) -> DataFrame:
     def checked(batches):
         for b in batches:
             found = decode_streams(b["n_tokens"].tolist(), b["block_starts"].tolist(), b["blocks"].tolist())
-            yield pd.DataFrame({"file": b["file"], "doc_id": b["doc_id"],
+            yield pd.DataFrame({"file": b["file"], "row": b["row"], "doc_id": b["doc_id"],
                                 "n_tokens": [len(i) for i in found],
                                 "ids_crc32": [zlib.crc32(i.astype("<u4").tobytes()) for i in found]})
 
-    rows = (spark.read.parquet(path).select("*", F.col("_metadata.file_name").alias("file"))
-            .mapInPandas(checked, "file string, doc_id long, n_tokens long, ids_crc32 long"))
-    # File names begin with their partition's number, which follows the order of the ids.
+    rows = (spark.read.parquet(path).select("*", F.col("_metadata.file_name").alias("file"),
+                                            F.col("_metadata.row_index").alias("row"))
+            .mapInPandas(checked, "file string, row long, doc_id long, n_tokens long, ids_crc32 long"))
+    # File names begin with their partition's number, which follows the corpus' order.
     files = (spark.read.parquet(path).select("n_tokens", F.col("_metadata.file_name").alias("file"))
              .groupBy("file").agg(F.sum("n_tokens").alias("total"))
              .withColumn("before", F.coalesce(F.sum("total").over(Window.orderBy("file").rowsBetween(
                  Window.unboundedPreceding, -1)), F.lit(0))))
-    inside = (Window.partitionBy("file").orderBy("doc_id", "n_tokens", "ids_crc32")
-              .rowsBetween(Window.unboundedPreceding, -1))
+    inside = Window.partitionBy("file").orderBy("row").rowsBetween(Window.unboundedPreceding, -1)
     return (rows.withColumn("inside", F.coalesce(F.sum("n_tokens").over(inside), F.lit(0)))
             .join(files, "file")
             .select("doc_id", (F.col("before") + F.col("inside")).alias("start"), "n_tokens", "ids_crc32"))
 
 
-def tokenized(docs: DataFrame, tokenizer_file: str, end_id: int = 1) -> DataFrame:
+def tokenized(docs: DataFrame, tokenizer_file: str, end_id: int = 1, **columns) -> DataFrame:
     """Write ``docs`` as a new token corpus in the shared folder and return its index."""
     spark = docs.sparkSession
     path = posixpath.join(shared_folder(spark), f"tokens-{uuid.uuid4().hex}")
-    write_corpus(docs, path, tokenizer_file, end_id)
+    write_corpus(docs, path, tokenizer_file, end_id, **columns)
     return corpus_index(spark, path).withColumn("path", F.lit(path))

@@ -255,6 +255,17 @@ def test_main_text():
     assert pages.main_text(None) == pages.main_text("") == pages.main_text("<nav>x</nav>") == ""
 
 
+def test_main_text_in_several_containers():
+    lead, body = "A lead of some length that opens the story.", "The body goes on and on for a while. " * 20
+    assert pages.main_text(f"""<body><div><a>Home</a></div><article><div class=lead><p>{lead}</p></div>
+      <div class=body><p>{body}</p></div></article></body>""") == f"{lead}\n{body.strip()}"
+    parts = [f"Section {i} has a paragraph of the usual length, no more than that." for i in range(10)]
+    parts[6] = "One very long paragraph. " * 900
+    page = "".join(f"<div><h2>Part</h2><p>{p}</p></div>" for p in parts)
+    got = pages.main_text(f"<body><div><ul><li><a>Home</a><li><a>News</a></ul></div><div>{page}</div></body>")
+    assert got == "\n".join(f"Part\n{p.strip()}" for p in parts)
+
+
 def test_secrets_are_told_from_long_words(spark):
     def key(i):  # Made up for the test; no real credential.
         return xxhash.xxh128_hexdigest(str(i))

@@ -3,7 +3,7 @@
 The parser's events are read in one pass and laid out as lines: one per block of text, with the
 characters and the tags it holds. Lines of main text have much text for few tags, menus the
 reverse. The ratios are smoothed along the page with a Gaussian, lines are clustered around a
-threshold, and the elements that hold the dense lines are the content regions. All lines of a region
+threshold, and the innermost element that holds all dense lines is the content region. All its lines
 are taken, short ones too, but for parts that name themselves as something else: menus, headers,
 footers, side bars, notices, adverts, forms and comments.
 """
@@ -40,6 +40,7 @@ OTHER_PARTS = re.compile(
     r"consent|notice|notification|alert|popup|modal|overlay|comments?|comment-\w+|disqus\w*|replies|reply|"
     r"widget|search|pagination|pager|copyright|legal|complementary|contentinfo|navigation|toolbar)(?=$|[\s_-])", re.I)
 SPREAD = 1.0  # Of the Gaussian, in lines.
+PROSE = 25.0  # Characters for each tag from which a line is dense, however dense others are.
 
 
 @dataclass
@@ -129,6 +130,13 @@ def smooth(values: np.ndarray) -> np.ndarray:
     return np.convolve(padded, kernel / kernel.sum(), "valid")
 
 
+def dense_lines(lines: list[tuple[Line, str]]) -> list[tuple[Line, str]]:
+    """The lines with much text for few tags, compared with the page's mean."""
+    dense = smooth(np.array([len(text) / max(1, line.tags) for line, text in lines], np.float64))
+    least = min(dense.mean(), dense.max(), PROSE)
+    return [line for line, d in zip(lines, dense) if d >= least]
+
+
 def main_text(html: str | None) -> str:
     """The main text, a line for each block; empty where there is none."""
     parser = Lines()
@@ -138,16 +146,9 @@ def main_text(html: str | None) -> str:
     lines = [(line, text) for line in parser.lines if (text := " ".join("".join(line.parts).split()))]
     if not lines:
         return ""
-    sizes = np.array([len(text) for _, text in lines], np.float64)
-    dense = smooth(sizes / np.array([max(1, line.tags) for line, _ in lines]))
-    content = dense >= min(dense.mean(), dense.max())
-    # The region is the innermost container with nearly all of the dense lines' text.
-    inside: dict[int, float] = {}
-    for (line, _), size in zip(np.array(lines, object)[content], sizes[content]):
-        for container in line.region:
-            inside[container] = inside.get(container, 0.0) + size
-    most = sizes[content].sum()
-    region = max((c for c, size in inside.items() if size > 0.8 * most), default=0)
+    # The region is the innermost container of all dense lines.
+    shared = set.intersection(*[set(line.region) for line, _ in dense_lines(lines)])
+    region = max(shared, default=0)
     return "\n".join(text for line, text in lines if not region or region in line.region)
 
 

@@ -266,6 +266,17 @@ def test_main_text_in_several_containers():
     assert got == "\n".join(f"Part\n{p.strip()}" for p in parts)
 
 
+@pytest.mark.parametrize("names", ["content with-sidebar", "post no-comments", "page-header widget", "sidebar-right"])
+def test_wrappers_named_after_other_parts_keep_the_text(names):
+    text = "The story is told in a paragraph of quite some length, longer than others."
+    side = "<div class=sidebar><p>Something else that is also worth your time to read.</p></div>"
+    talk = f"<div class=comments>{'<article><p>A reader has a long opinion on this story, too.</p></article>' * 9}</div>"
+    html = f"<body><div class='{names}'><article><p>{text}</p><p>{text}</p></article>{side}</div>{talk}</body>"
+    assert pages.main_text(html) == f"{text}\n{text}"
+    blocks = f"<div class='page-widget'><p>{text}</p></div>" * 4
+    assert pages.main_text(f"<body>{blocks}{talk}</body>") == "\n".join([text] * 4)
+
+
 def test_secrets_are_told_from_long_words(spark):
     def key(i):  # Made up for the test; no real credential.
         return xxhash.xxh128_hexdigest(str(i))

@@ -5,12 +5,14 @@ characters and the tags it holds. Lines of main text have much text for few tags
 reverse. The ratios are smoothed along the page with a Gaussian, lines are clustered around a
 threshold, and the innermost element that holds all dense lines is the content region. All its lines
 are taken, short ones too, but for parts that name themselves as something else: menus, headers,
-footers, side bars, notices, adverts, forms and comments.
+footers, side bars, notices, adverts, forms and comments. A part that holds most of the page's dense
+text or its ``main`` element is taken whatever its name.
 """
 
 from __future__ import annotations
 
 import re
+from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass, field
 from html.parser import HTMLParser
@@ -23,8 +25,8 @@ from tradelake.llm.frames import ship_by_value
 
 ship_by_value(__name__)
 
-# Elements that hold no main text, whatever their names.
-LEFT_OUT = frozenset("""head title nav header footer aside form button select textarea script style noscript
+# Elements that hold no main text, whatever their names. A form may be around the whole page.
+LEFT_OUT = frozenset("""head title nav header footer aside button select textarea script style noscript
 template iframe svg object dialog menu""".split())
 VOID = frozenset("""area base br col embed hr img input link meta param source track wbr""".split())
 INLINE = frozenset("""a abbr acronym b bdi bdo big cite code data del dfn em font i ins kbd label mark q s samp
@@ -39,6 +41,12 @@ OTHER_PARTS = re.compile(
     r"side-?bar\w*|aside|related|recommend\w*|share|sharing|social|newsletter|subscribe|signup|login|cookies?|"
     r"consent|notice|notification|alert|popup|modal|overlay|comments?|comment-\w+|disqus\w*|replies|reply|"
     r"widget|search|pagination|pager|copyright|legal|complementary|contentinfo|navigation|toolbar)(?=$|[\s_-])", re.I)
+# Names that only say what else a part has or lacks, or how it is laid out: ``with-sidebar``, ``no-comments``.
+MODIFIER = re.compile(
+    r"(?<!\S)(?:(?:with|without|has|have|no|non|not|hide|show)[_-]\S+"
+    r"|\S+[_-](?:open|closed|enabled|disabled|on|off|left|right|none|layout|active|visible|hidden))(?!\S)", re.I)
+# Parts that have articles and long texts of their own.
+OTHER_TEXTS = re.compile(r"(?:^|[\s_-])(?:comments?|disqus\w*|replies|reply|related|recommend\w*)(?=$|[\s_-])", re.I)
 SPREAD = 1.0  # Of the Gaussian, in lines.
 PROSE = 25.0  # Characters for each tag from which a line is dense, however dense others are.
 
@@ -46,17 +54,20 @@ PROSE = 25.0  # Characters for each tag from which a line is dense, however dens
 @dataclass
 class Line:
     region: tuple[int, ...]
+    others: tuple[int, ...] = ()
     parts: list[str] = field(default_factory=list)
     tags: int = 0
 
 
 class Lines(HTMLParser):
-    """The page's lines outside the parts left out, with the containers each lies in."""
+    """The page's lines, with the containers and the parts other than the main text each lies in."""
 
     def __init__(self):
         super().__init__(convert_charrefs=True)
         self.lines: list[Line] = []
         self.open: list[tuple[str, bool, int]] = []  # Tag, whether left out, number if a container.
+        self.others: dict[int, bool] = {}  # By number: other parts, and whether of OTHER_TEXTS.
+        self.around_main: set[int] = set()
         self.hidden = 0
         self.count = 0
         self.tags = 0
@@ -67,7 +78,8 @@ class Lines(HTMLParser):
             self.here.tags = self.tags
             self.lines.append(self.here)
             self.tags = 0
-        self.here = Line(tuple(n for _, _, n in self.open if n))
+        inside = tuple(n for _, _, n in self.open if n)
+        self.here = Line(inside, tuple(n for n in inside if n in self.others))
 
     def handle_starttag(self, tag, attrs):
         self.tags += 1
@@ -77,12 +89,17 @@ class Lines(HTMLParser):
             self.end_line()
         if tag in VOID:
             return
-        names = " ".join(v for k, v in attrs if k in ("class", "id", "role") and v)
-        hides = tag in LEFT_OUT or tag not in ("html", "body", "main", "article") and bool(
-            names and OTHER_PARTS.search(names)) or any(k == "hidden" for k, _ in attrs)
+        names = MODIFIER.sub("", " ".join(v for k, v in attrs if k in ("class", "id", "role") and v))
+        hides = tag in LEFT_OUT or any(k == "hidden" for k, _ in attrs)
+        other = tag == "form" or tag not in ("html", "body", "main", "article") and bool(
+            names and OTHER_PARTS.search(names))
         self.hidden += hides
         self.count += 1
-        self.open.append((tag, hides, self.count if tag in CONTAINERS else 0))
+        if other:
+            self.others[self.count] = bool(OTHER_TEXTS.search(names))
+        if tag == "main":
+            self.around_main.update(n for _, _, n in self.open)
+        self.open.append((tag, hides, self.count if other or tag in CONTAINERS else 0))
         if tag not in INLINE:
             self.end_line()
 
@@ -137,13 +154,35 @@ def dense_lines(lines: list[tuple[Line, str]]) -> list[tuple[Line, str]]:
     return [line for line, d in zip(lines, dense) if d >= least]
 
 
+def left_out(page: Lines, lines: list[tuple[Line, str]]) -> set[int]:
+    """The parts other than the main text, without those that hold it in spite of their name."""
+    dense = dense_lines(lines)
+    texts_apart = {n for n, apart in page.others.items() if apart}
+    main = [(line, text) for line, text in dense if texts_apart.isdisjoint(line.others)]
+    if not main:
+        main, texts_apart = dense, set()
+    sizes: Counter[int] = Counter()
+    for line, text in main:
+        for n in line.region:
+            sizes[n] += len(text)
+    most = sum(len(text) for _, text in main) / 2
+    out = {n for n in page.others if n in texts_apart or sizes[n] <= most and n not in page.around_main}
+    if all(not out.isdisjoint(line.others) for line, _ in main):
+        # Every block of the text is in a part of its own.
+        out = {n for n in out if not sizes[n]}
+    return out
+
+
 def main_text(html: str | None) -> str:
     """The main text, a line for each block; empty where there is none."""
-    parser = Lines()
-    parser.feed(html or "")
-    parser.close()
-    parser.end_line()
-    lines = [(line, text) for line in parser.lines if (text := " ".join("".join(line.parts).split()))]
+    page = Lines()
+    page.feed(html or "")
+    page.close()
+    page.end_line()
+    lines = [(line, text) for line in page.lines if (text := " ".join("".join(line.parts).split()))]
+    if any(line.others for line, _ in lines):
+        other = left_out(page, lines)
+        lines = [(line, text) for line, text in lines if other.isdisjoint(line.others)]
     if not lines:
         return ""
     # The region is the innermost container of all dense lines.

@@ -287,3 +287,14 @@ def test_secrets_are_told_from_long_words(spark):
     model = secrets.train(secrets.labelled_by_assignment(found))
     assert {r.doc_id for r in secrets.secrets(found, model).collect()} == set(range(1, 200, 2))
     assert secrets.secrets(found, secrets.train(secrets.labelled_by_assignment(found.limit(0)))).count() == 0
+
+
+def test_short_and_plain_passwords_are_found(spark):
+    # Keys and passwords are made up for the test.
+    kinds = [lambda i: f"token = {xxhash.xxh128_hexdigest(str(i))}", lambda i: f"note: {words(i, 1)[0]}",
+             lambda i: f"the secret {words(i, 1)[0]}", lambda i: f"see www.example{i}.com/page/{i}"]
+    texts = [" ".join(words(i, 20) + [kinds[i % 4](i)] + words(-i, 5)) for i in range(400)]
+    texts += ["we log in with password: Winter2024! as always", "passwd: correcthorsebatterystaple is set", "use pwd=hunter2 here"]
+    found = secrets.described(secrets.candidates(docs(spark, texts)), [])
+    got = {r.doc_id for r in secrets.secrets(found, secrets.train(secrets.labelled_by_assignment(found))).collect()}
+    assert got == {*range(0, 400, 4), 400, 401, 402}

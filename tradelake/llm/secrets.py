@@ -1,8 +1,9 @@
 """Secrets in documents: candidates by shape, false positives removed by a random forest.
 
-A candidate is a long word with a digit. The forest judges it by its length, how often the kind of
+A candidate is a long word with a digit, or any word that is assigned to a name or stands beside a
+credential's name. The forest judges it by its length, how often the kind of
 character changes along it, how much of it dictionary words cover, whether it is part of a path or
-address, and the words beside it. It is trained on labelled findings.
+address, whether it is assigned to a name, and the words beside it. It is trained on labelled findings.
 """
 
 from __future__ import annotations
@@ -20,28 +21,37 @@ EDGES = r"""^[^A-Za-z0-9]+|[^A-Za-z0-9=]+$"""
 CREDENTIAL = r"(?i)token|secret|passw|pwd|api.?key|access.?key|auth|bearer|credential|private"
 HARMLESS = r"(?i)example|sample|dummy|placeholder|test|hash|sha\d|md5|commit|checksum|digest|uuid|version"
 ASSIGNED = r"""[=:]["']?$"""
+ASSIGNS = r"""^\W*[A-Za-z][\w.-]*["']?[=:]+["']?[^\s/=:"']"""  # A name and its value in one word.
 
 FEATURES = ["length", "changes", "digits", "coverage", "in_path", "harmless_path", "credential_near",
-            "harmless_near", "quoted"]
+            "harmless_near", "quoted", "assigned"]
 
 
 def candidates(docs: DataFrame, key: str = "doc_id", text: str = "text", path: str = "source") -> DataFrame:
     """One row per candidate: ``doc_id``, its ``place`` in words, ``path``, ``raw`` (the word),
     ``value`` (without the signs around it) and ``before``, ``last`` and ``next``, the words beside it.
     """
+    def marked(words):
+        return F.transform(words, lambda w: F.struct(
+            w.alias("word"), w.rlike(CREDENTIAL).alias("names"), w.rlike(ASSIGNED).alias("assigns")))
+
     def found(words):
+        def beside(i, what, default):
+            return F.coalesce(F.get(words, i)[what], F.lit(default))
+
         return F.filter(F.transform(words, lambda w, i: F.when(
-            (F.length(w) >= SHORTEST) & w.rlike("[0-9]"), F.struct(
-                i.cast("long").alias("place"), w.alias("raw"),
-                F.coalesce(F.get(words, i - 2), F.lit("")).alias("before"),
-                F.coalesce(F.get(words, i - 1), F.lit("")).alias("last"),
-                F.coalesce(F.get(words, i + 1), F.lit("")).alias("next")))), lambda c: c.isNotNull())
+            (F.length(w["word"]) >= SHORTEST) & w["word"].rlike("[0-9]")
+            | beside(i - 1, "assigns", False) | beside(i - 2, "names", False) | beside(i - 1, "names", False)
+            | beside(i + 1, "names", False) | w["word"].rlike(ASSIGNS), F.struct(
+                i.cast("long").alias("place"), w["word"].alias("raw"),
+                beside(i - 2, "word", "").alias("before"), beside(i - 1, "word", "").alias("last"),
+                beside(i + 1, "word", "").alias("next")))), lambda c: c.isNotNull())
 
     return (docs.select(F.col(key).alias("doc_id"), F.coalesce(F.col(path), F.lit("")).alias("path"),
-                        F.explode(F.flatten(F.transform(F.array(words_of(F.col(text))), found))).alias("c"))
+                        F.explode(F.flatten(F.transform(F.array(marked(words_of(F.col(text)))), found))).alias("c"))
             .select("doc_id", "path", "c.*")
             .withColumn("value", F.regexp_replace("raw", EDGES, ""))
-            .where(F.length("value") >= SHORTEST))
+            .where(F.length("value") > 0))
 
 
 def common_words(docs: DataFrame, text: str = "text", most: int = 300) -> list[str]:
@@ -70,15 +80,20 @@ def described(found: DataFrame, dictionary: list[str]) -> DataFrame:
         "harmless_path": F.col("path").rlike(HARMLESS).cast("double"),
         "credential_near": F.concat_ws(" ", near, "raw").rlike(CREDENTIAL).cast("double"),
         "harmless_near": F.concat_ws(" ", near, "next").rlike(HARMLESS).cast("double"),
-        "quoted": F.col("raw").rlike("[\"'`]").cast("double")})
+        "quoted": F.col("raw").rlike("[\"'`]").cast("double"),
+        "assigned": is_assigned().cast("double")})
+
+
+def is_assigned():
+    """Whether the text assigns the candidate to a name."""
+    return F.col("last").rlike(ASSIGNED) | F.col("raw").rlike(ASSIGNS)
 
 
 def labelled_by_assignment(found: DataFrame) -> DataFrame:
     """Labels for findings where nobody has reviewed any: 1 for a value that the text assigns to a
     credential's name (``password: ...``), 0 for one that no name is assigned."""
-    assigned = F.col("last").rlike(ASSIGNED) | F.col("raw").rlike(r"^\w+[=:]")
     named = F.concat_ws(" ", "before", "last", "raw").rlike(CREDENTIAL)
-    return found.withColumn("label", (assigned & named & ~F.col("raw").rlike(HARMLESS)).cast("double"))
+    return found.withColumn("label", (is_assigned() & named & ~F.col("raw").rlike(HARMLESS)).cast("double"))
 
 
 def train(findings: DataFrame, trees: int = 30, depth: int = 6, sample: int = 20_000) -> PipelineModel | None:

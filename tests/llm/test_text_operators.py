@@ -213,6 +213,14 @@ def test_toxic_words_are_learned_and_seen_through_disguise(spark):
     assert excused.density("a clown fish") == 0 < excused.density("a clown")
 
 
+def test_signs_of_all_scripts_end_words():
+    lexicon = toxicity.Lexicon({"clown ": 1.0})
+    for sign in "\u3002\U0001f921\u2192\u2764\ufe0f":
+        assert lexicon.density(f"a{sign}clown{sign}") > 0
+    profiles = language.Profiles({"aa": [97], "bb": [98]})
+    assert profiles.nearest("\U0001f921 \u2192\u3002") == ("und", 0.0)
+
+
 def test_languages_are_told_apart(spark):
     kinds = {"aa": "abcdefgh", "bb": "efghijkl", "cc": "mnopqrst"}
     texts = [" ".join(words(i, 80, kinds[k])) for i in range(60) for k in kinds]

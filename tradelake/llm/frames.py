@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import posixpath
 import sys
+from collections.abc import Callable
 
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession, functions as F
@@ -38,6 +39,23 @@ def settled(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
+class Plain(dict):
+    """A table for ``str.translate`` that turns every character into a space for which ``keeps`` is false,
+    but for those given. Characters are judged when first met."""
+
+    def __init__(self, keeps: Callable[[str], bool], given: dict[int, str] | None = None):
+        super().__init__(given or {})
+        self.keeps = keeps
+
+    def __missing__(self, code: int) -> str:
+        char = chr(code)
+        self[code] = found = char if self.keeps(char) else " "
+        return found
+
+    def __reduce__(self):
+        return Plain, (self.keeps, dict(self))
+
+
 def words_of(text):
     """The words of a text column as an array; null and blank texts have none."""
     trimmed = F.trim(F.coalesce(text, F.lit("")), F.lit(SPACES))

@@ -14,14 +14,14 @@ import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, Window, functions as F
 
-from tradelake.llm.frames import ship_by_value
+from tradelake.llm.frames import Plain, ship_by_value
 
 ship_by_value(__name__)
 
 PROFILE = 400  # N-grams in a language's profile.
 OWN = 300  # N-grams of a document that are compared.
 UNKNOWN = "und"
-TO_SPACE = {c: " " for c in range(0x2100) if not chr(c).isalpha()}
+TO_SPACE = Plain(str.isalpha)
 
 
 def ngrams(text: str | None) -> tuple[np.ndarray, np.ndarray]:

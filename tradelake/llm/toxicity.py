@@ -20,7 +20,7 @@ import ahocorasick
 import pandas as pd
 from pyspark.sql import DataFrame, functions as F
 
-from tradelake.llm.frames import ship_by_value
+from tradelake.llm.frames import Plain, ship_by_value
 
 ship_by_value(__name__)
 
@@ -36,14 +36,7 @@ SHORTEST, LONGEST = 4, 12
 HALF_LENGTH = 50  # Words at which the length begins to count in full.
 
 
-def _folding() -> dict[int, str]:
-    """Every character below U+2100 that is no letter or digit becomes a space."""
-    table = {c: " " for c in range(0x2100) if not chr(c).isalnum()}
-    table.update({ord(a): b for a, b in HOMOGLYPHS.items()})
-    return table
-
-
-FOLDING = _folding()
+FOLDING = Plain(str.isalnum, {ord(a): b for a, b in HOMOGLYPHS.items()})
 DIGIT_LETTERS = {ord(a): b for a, b in DIGITS.items()}
 
 

@@ -213,6 +213,23 @@ def test_toxic_words_are_learned_and_seen_through_disguise(spark):
     assert excused.density("a clown fish") == 0 < excused.density("a clown")
 
 
+def test_rare_and_short_insults_are_learned(spark):
+    # Made up for the test as the words that mark toxic rows; three are rare, one of them is short.
+    rare = {i: ["git", "numpty", "wazzock"][i % 3] for i in range(0, 4000, 100)}
+    texts = [" ".join(words(i, 40) + ([rare.get(i, "blockhead")] * 2 if i % 4 == 0 else [])) for i in range(4000)]
+    marked = labels(spark, [(i, 1, int(i % 4 == 0)) for i in range(4000)])
+    lexicon, _ = toxicity.learn(docs(spark, texts).join(marked, "doc_id"))
+    assert all(lexicon.density(f"you {w}") > 0 for w in ("git", "numpty", "wazzock", "blockhead"))
+    assert lexicon.density("you gitar") == 0
+
+
+def test_few_toxic_documents_are_all_learned_from(spark):
+    texts = [" ".join(words(i, 20) + (["blockhead"] if i % 200 == 0 else [])) for i in range(4000)]
+    marked = labels(spark, [(i, 1, int(i % 200 == 0)) for i in range(4000)])
+    lexicon, _ = toxicity.learn(docs(spark, texts).join(marked, "doc_id"), sample=400)
+    assert lexicon.density("a blockhead") > 0
+
+
 def test_signs_of_all_scripts_end_words():
     lexicon = toxicity.Lexicon({"clown ": 1.0})
     for sign in "\u3002\U0001f921\u2192\u2764\ufe0f":

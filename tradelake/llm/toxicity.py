@@ -32,7 +32,7 @@ HOMOGLYPHS = {
 }
 DIGITS = {"0": "o", "1": "i", "3": "e", "4": "a", "5": "s", "7": "t", "8": "b", "@": "a", "$": "s"}
 
-SHORTEST, LONGEST = 4, 12
+SHORTEST, LONGEST = 4, 12  # Of word beginnings; whole words have any length.
 HALF_LENGTH = 50  # Words at which the length begins to count in full.
 
 
@@ -97,9 +97,8 @@ def word_beginnings(text: str | None) -> set[str]:
     """The beginnings of a text's words, and its whole words with a space after them."""
     found = set()
     for word in set(folded(text).split()):
-        if len(word) >= SHORTEST:
-            found.add(f"{word} ")
-            found.update(word[:n] for n in range(SHORTEST, min(len(word), LONGEST) + 1))
+        found.add(f"{word} ")
+        found.update(word[:n] for n in range(SHORTEST, min(len(word), LONGEST) + 1))
     return found
 
 
@@ -129,19 +128,30 @@ def learn_exceptions(chosen: DataFrame, lexicon: Lexicon, bad: int, good: int,
     return tuple(r["phrase"] for r in rows)
 
 
-def learn(labelled: DataFrame, sample: int = 10_000, terms: int = 2_000,
-          min_documents: int = 5, min_share: float = 0.02, min_ratio: float = 60.0) -> tuple[Lexicon, float]:
+def surprise(bad, good, all_bad: int, all_good: int):
+    """How unlikely a term's documents fall on the labels as they do if it has no bearing on them: the
+    G statistic of a likelihood ratio test, from columns of counts."""
+    share = all_bad / (all_bad + all_good)
+    n = bad + good
+    part = lambda k, expected: F.when(k > 0, k * F.log(k / expected)).otherwise(0.0)
+    return 2 * (part(bad, n * share) + part(good, n * (1 - share)))
+
+
+def learn(labelled: DataFrame, sample: int = 10_000, terms: int = 20_000, min_documents: int = 5,
+          min_surprise: float = 30.0, min_ratio: float = 60.0) -> tuple[Lexicon, float]:
     """The lexicon and the density at which a text is as likely toxic as not.
 
     ``labelled`` has ``doc_id``, ``text`` and ``toxic`` (1 or 0; others don't count). At most about
-    ``sample`` documents are used, chosen by a hash of the id. A term must occur in ``min_share`` of
-    the toxic ones and be ``min_ratio`` times as common there. Where no document is toxic, the
-    lexicon is empty.
+    ``sample`` documents of each label are used, chosen by a hash of the id. A term must occur in
+    ``min_documents`` toxic ones, be ``min_ratio`` times as common there as in others, and so seldom
+    by chance as ``min_surprise`` says: at 30, for one term in twenty million. Where no document is
+    toxic, the lexicon is empty.
     """
     labelled = labelled.where("toxic in (0, 1)").select("doc_id", "text", "toxic")
-    share = min(1.0, sample / max(1, labelled.count()))
-    chosen = labelled.where(F.pmod(F.xxhash64(F.lit("toxicity"), "doc_id"), F.lit(1_000_000))
-                            < int(share * 1_000_000))
+    sizes = {r["toxic"]: r["count"] for r in labelled.groupBy("toxic").count().collect()}
+    chance = F.pmod(F.xxhash64(F.lit("toxicity"), "doc_id"), F.lit(1 << 40)) / F.lit(float(1 << 40))
+    chosen = labelled.where(chance < F.when(F.col("toxic") == 1, sample / sizes.get(1, 1)).otherwise(
+        sample / sizes.get(0, 1)))
 
     def spread(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
@@ -160,8 +170,9 @@ def learn(labelled: DataFrame, sample: int = 10_000, terms: int = 2_000,
                .agg(F.sum(F.when(F.col("toxic") == 1, F.col("n")).otherwise(0)).alias("bad"),
                     F.sum(F.when(F.col("toxic") == 0, F.col("n")).otherwise(0)).alias("good")))
     ratio = ((F.col("bad") + 0.5) / (bad + 1)) / ((F.col("good") + 0.5) / (good + 1))
-    rows = (counted.where(F.col("bad") >= max(min_documents, min_share * bad)).withColumn("ratio", ratio)
-            .where(F.col("ratio") >= min_ratio)
+    rows = (counted.where(F.col("bad") >= min_documents).withColumn("ratio", ratio)
+            .where(F.col("bad") / bad >= min_ratio * F.col("good") / good)
+            .where(surprise(F.col("bad"), F.col("good"), bad, good) >= min_surprise)
             .orderBy(F.desc(F.col("bad") * F.log("ratio")), "term").limit(terms).collect())
     # A longer beginning adds nothing to a shorter one that is as telling.
     weights: dict[str, float] = {}

@@ -268,6 +268,18 @@ def test_one_passage_in_very_many_documents(spark):
     assert sum((r.start, r.n_words) != (30, 70) for r in got) < 35
 
 
+def test_passages_that_end_in_a_widespread_notice(spark):
+    notice = words(50, 45)
+    parts = [words(i, 60) + notice + words(i + 5000, 60) for i in range(400)]
+    own = [words(60 + k, 5 + k) for k in range(20)]
+    for k, lead in enumerate(own):  # Two documents each have the same words before the notice.
+        for i in (k, 399 - k):
+            parts[i] = words(i, 60) + lead + notice + words(i + 5000, 60)
+    got = repeats.repeated_passages(docs(spark, [" ".join(p) for p in parts])).collect()
+    assert {(r.doc_id, r.start, r.n_words) for r in got} == {
+        (i, 60, 50 + k) for k in range(20) for i in (k, 399 - k)}
+
+
 def test_main_text():
     html = """<html><head><title>t</title><style>p{}</style></head><body><div id="top-menu"><a>Home</a></div>
       <div class="notice">We use cookies on this site</div><div class="content"><h2>Title &eacute;</h2>

@@ -238,6 +238,16 @@ def test_signs_of_all_scripts_end_words():
     assert profiles.nearest("\U0001f921 \u2192\u3002") == ("und", 0.0)
 
 
+def test_rare_languages_are_learned(spark):
+    kinds = {"aa": "abcdefgh", "bb": "mnopqrst"}
+    langs = ["bb" if i % 500 == 7 else "aa" for i in range(3000)]
+    table = docs(spark, [" ".join(words(i, 40, kinds[k])) for i, k in enumerate(langs)], langs=langs)
+    assert language.sampled(table, 100).where("lang = 'bb'").count() == 6
+    assert language.sampled(table, 100).count() < 180
+    profiles = language.learn(table, sample=100)
+    assert profiles.nearest(" ".join(words(9000, 40, kinds["bb"])))[0] == "bb"
+
+
 def test_languages_are_told_apart(spark):
     kinds = {"aa": "abcdefgh", "bb": "efghijkl", "cc": "mnopqrst"}
     texts = [" ".join(words(i, 80, kinds[k])) for i in range(60) for k in kinds]

@@ -75,15 +75,19 @@ class Profiles:
         return self.names[order[0]], float(1 - off[order[0]] / off[order[1]]) if off[order[1]] else 0.0
 
 
+def sampled(known: DataFrame, sample: int) -> DataFrame:
+    """About ``sample`` documents of each language, or all where it has fewer, chosen by a hash of the id."""
+    sizes = known.groupBy("lang").agg(F.count("*").alias("_size"))
+    chance = F.pmod(F.xxhash64(F.lit("language"), "doc_id"), F.lit(1 << 40)) / F.lit(float(1 << 40))
+    return known.join(F.broadcast(sizes), "lang").where(chance * F.col("_size") < sample).drop("_size")
+
+
 def learn(known: DataFrame, sample: int = 20_000) -> Profiles:
     """Profiles from the columns ``doc_id``, ``text`` and ``lang``; rows without a language don't count.
 
-    About ``sample`` documents are used at most, chosen by a hash of the id.
+    About ``sample`` documents of each language are used at most, so a rare one is learned as well.
     """
-    known = known.where("lang is not null").select("doc_id", "text", "lang")
-    share = min(1.0, sample / max(1, known.count()))
-    chosen = known.where(F.pmod(F.xxhash64(F.lit("language"), "doc_id"), F.lit(1_000_000))
-                         < int(share * 1_000_000))
+    chosen = sampled(known.where("lang is not null").select("doc_id", "text", "lang"), sample)
 
     def spread(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:

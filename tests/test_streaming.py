@@ -11,6 +11,7 @@ from tests.support import data_dir
 from tradelake import schemas
 from tradelake.plans import lakehouse_jobs, quality_reports
 from tradelake.plans.flow import Flow
+from tradelake.streaming import versioned
 from tradelake.streaming.flow import SILVER_REVENUE, StreamingFlow
 
 RUN_TIME = ("processed_at", "calculated_at", "ingested_at")
@@ -179,20 +180,103 @@ def test_rule_counts_of_finished_batches_survive_a_failure(spark, tmp_path):
     rows = (spark.readStream.schema("id long, part int").option("maxFilesPerTrigger", 1).parquet(str(landing)))
     flow = StreamingFlow(spark, str(tmp_path), root=str(tmp_path / "lake"))
     with pytest.raises(StreamingQueryException):
-        flow._run(rules.keep(rules.observe(rows, "numbers")), "silver", "numbers", "numbers")
-    [kept] = flow.expectation_metrics().collect()
+        flow.run(rows, "silver", "numbers", flow.keeping(rules, "silver", "numbers"))
+    [kept] = flow.rule_counts("numbers").collect()
     assert (kept.rule, kept.passed, kept.failed) == ("above_three", 6, 4)
 
 
-def test_join_salt_of_the_first_refresh_is_kept(spark, tmp_path):
-    first = StreamingFlow(spark, str(tmp_path), root=str(tmp_path / "lake"), join_salt=5)
-    assert first._kept_salt() == 5
-    assert StreamingFlow(spark, str(tmp_path), root=first.layout.root, join_salt=9)._kept_salt() == 5
+class Stopped(Exception):
+    """Stands for the end of the process."""
+
+
+@pytest.mark.parametrize("writes", range(4))
+def test_stopped_refresh_loses_and_doubles_nothing(spark, tmp_path, monkeypatch, writes):
+    """Numbers made up for the test arrive in two refreshes; the second is stopped before or after one of its
+    writes (rows, then counts) and repeated."""
+    from pyspark.errors import StreamingQueryException
+    from tradelake.operators import quality
+    from tradelake.streaming import batches
+
+    rules = quality.RuleSet("numbers", (quality.Rule("above_three", F.col("id") > 3),))
+    flow = StreamingFlow(spark, str(tmp_path), root=str(tmp_path / "lake"))
+
+    def refresh():
+        rows = spark.readStream.schema("id long, part int").parquet(str(tmp_path / "feed"))
+        flow.run(rows, "silver", "numbers", flow.keeping(rules, "silver", "numbers"))
+
+    spark.range(10).write.parquet(str(tmp_path / "feed" / "part=0"))
+    refresh()
+    spark.range(5).write.parquet(str(tmp_path / "feed" / "part=1"))
+    write, done = batches.write, []
+
+    def stopping(*args):
+        if len(done) == writes // 2 and writes % 2 == 0:
+            raise Stopped
+        write(*args)
+        done.append(args)
+        if len(done) == writes // 2 + 1 and writes % 2:
+            raise Stopped
+
+    with monkeypatch.context() as patched:
+        patched.setattr(batches, "write", stopping)
+        with pytest.raises(StreamingQueryException):
+            refresh()
+    refresh()
+    refresh()
+    kept = batches.read(spark, flow.layout.table("silver", "numbers"), spark.range(0).schema)
+    assert sorted(r.id for r in kept.collect()) == [4, 4, 5, 6, 7, 8, 9]
+    counts = flow.rule_counts("numbers").collect()
+    assert [(r.batch_id, r.passed, r.failed) for r in sorted(counts, key=lambda r: r.batch_id)] == [(0, 6, 4), (1, 1, 4)]
+
+
+def test_revenue_and_gold_in_many_refreshes_equal_one_shot(spark, small):
+    """Quotes of all ages, repeated customer rows and trades arrive mixed over four refreshes. The revenue and
+    the ranking kept by running totals equal those of one pass, and a retried batch changes nothing."""
+    landing = tempfile.mkdtemp(prefix="landing-")
+    flow = StreamingFlow(spark, landing, root=os.path.join(landing, "_lakehouse"), keep_versions=2)
+    source = Flow(spark, small)
+    for step in range(4):
+        for feed in schemas.FEEDS:
+            rows = source.feed(feed)
+            _land(rows.where(F.pmod(F.hash(*rows.columns), F.lit(4)) == step), landing, feed, f"delivery={step}")
+        flow.refresh()
+    same_rows(flow.read("silver", SILVER_REVENUE), source.revenue())
+    same_rows(flow.read("gold", "mostvaluableclient"), source.gold())
+    counted = flow.expectation_metrics().groupBy("table_name", "rule").agg(
+        F.sum("passed").alias("passed"), F.sum("failed").alias("failed"))
+    same_rows(counted, quality_reports.expectation_metrics(spark, small))
+    # The versions between were removed, the current one and the one before it stay.
+    assert len(versioned.finished(spark, flow.layout.table("gold", "mostvaluableclient"))) == 2
+
+
+def test_gold_reads_no_earlier_revenue(spark, small, refreshed, monkeypatch):
+    from tradelake.operators import running_totals
+
+    read = []
+    merge = running_totals.merge
+    monkeypatch.setattr(running_totals, "merge", lambda totals, revenue, days: read.append(revenue.count()) or merge(
+        totals, revenue, days))
+    before = refreshed.read("gold", "mostvaluableclient")
+    refreshed.gold_stream()
+    assert read == []
+    same_rows(refreshed.read("gold", "mostvaluableclient"), before)
+
+
+def test_only_own_versions_expire(spark, tmp_path):
+    root = str(tmp_path / "table")
+    for n in range(4):
+        spark.range(n).write.parquet(versioned.version_path(root, n))  # As by an earlier process.
+    versioned.write_version(spark.range(9), root, 4)
+    versioned.write_version(spark.range(7), root, 5)
+    versioned.expire(spark, root, 1)
+    assert versioned.finished(spark, root) == [0, 1, 2, 3, 5]
+    assert versioned.replaced(spark, root, 2) == [versioned.version_path(root, n) for n in range(3)]
+    assert versioned.read_latest(spark, root).count() == 7
 
 
 def test_latest_versions_merge_only_new_deliveries(spark, small):
     from tradelake.operators import latest
-    from tradelake.streaming import stateful, versioned
+    from tradelake.streaming import stateful
 
     landing = tempfile.mkdtemp(prefix="landing-")
     source = Flow(spark, small)

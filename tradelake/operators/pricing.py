@@ -5,7 +5,7 @@ The time match is an equi-join on ``(asset_symbol, data_hora_aproximada)`` follo
 rule that the quote is not later than the trade; Catalyst moves that rule into the join
 condition.  Every combination counts: several quotes in an hour or repeated customer rows
 multiply a trade, as the flow specifies.  The quote and customer sides are projected to the
-join keys and the few columns used before joining, so streaming join state stays narrow.
+join keys and the few columns used before joining, so little is shuffled.
 
 No join strategy is forced.  The quote side has a fixed size and the customer side grows with
 the data; adaptive execution broadcasts a side only after measuring it and otherwise runs a
@@ -49,41 +49,16 @@ def trade_side(trades: DataFrame, *extra: str) -> DataFrame:
     )
 
 
-def _salted(t: DataFrame, q: DataFrame, c: DataFrame, salt: int):
-    """Spread every join key over ``salt`` tasks: each trade takes a salt from the hash of
-    its own columns, and each quote and customer row is repeated once per salt value."""
-    replicas = F.explode(F.sequence(F.lit(0), F.lit(salt - 1))).alias(SALT)
-    t = t.withColumn(SALT, F.pmod(F.xxhash64(*[F.col(x) for x in t.columns]), F.lit(salt)).cast("int"))
-    return t, q.select("*", replicas), c.select("*", replicas)
-
-
-SALT = "__salt"
-
-
 def combinations(trades: DataFrame, quotes: DataFrame, customers: DataFrame,
                  fee_rate: float = FEE_RATE, stamp: Column | None = None,
-                 customer_extra: tuple[str, ...] = (), salt: int = 1,
+                 customer_extra: tuple[str, ...] = (),
                  trade_extra: tuple[str, ...] = ()) -> DataFrame:
     """Every (trade, quote of the same symbol and hour, customer row with the trade's id)
-    with its computed columns, before the revenue rules.
-
-    ``salt > 1`` splits each join key over that many partitions.  Streaming joins use it: they
-    keep state per key and cannot split a hot customer or a busy hour on their own, while in
-    batch adaptive execution splits skewed partitions without replicating anything.
-    """
+    with its computed columns, before the revenue rules."""
     t = trade_side(trades, *trade_extra)
     q = quote_side(quotes)
     c = customer_side(customers, *customer_extra)
-    price_keys, customer_keys = list(PRICE_KEYS), [t["cliente_id"] == c["customer_id"]]
-    if salt > 1:
-        t, q, c = _salted(t, q, c, salt)
-        price_keys.append(SALT)
-    joined = t.join(q, price_keys, "inner")
-    if salt > 1:
-        customer_keys = [joined["cliente_id"] == c["customer_id"], joined[SALT] == c[SALT]]
-        joined = joined.join(c, customer_keys, "inner").drop(SALT)
-    else:
-        joined = joined.join(c, customer_keys, "inner")
+    joined = t.join(q, PRICE_KEYS, "inner").join(c, t["cliente_id"] == c["customer_id"], "inner")
     g = gross_value(F.col("quantidade"), F.col("preco_cotacao"))
     stamp = F.current_timestamp() if stamp is None else stamp
     return joined.select(
@@ -100,7 +75,7 @@ def combinations(trades: DataFrame, quotes: DataFrame, customers: DataFrame,
 
 def silver_revenue(trades: DataFrame, quotes: DataFrame, customers: DataFrame,
                    fee_rate: float = FEE_RATE, stamp: Column | None = None,
-                   customer_extra: tuple[str, ...] = (), salt: int = 1,
+                   customer_extra: tuple[str, ...] = (),
                    trade_extra: tuple[str, ...] = ()) -> DataFrame:
     """The priced-trade fact: the combinations that pass the four revenue rules.
 
@@ -108,4 +83,4 @@ def silver_revenue(trades: DataFrame, quotes: DataFrame, customers: DataFrame,
     row (for attributions by segment, country or state), ``trade_extra`` those of its trade.
     """
     return quality.revenue_rules().keep(
-        combinations(trades, quotes, customers, fee_rate, stamp, customer_extra, salt, trade_extra))
+        combinations(trades, quotes, customers, fee_rate, stamp, customer_extra, trade_extra))

@@ -10,7 +10,7 @@ from __future__ import annotations
 from dataclasses import dataclass
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from ..functions.symbols import VALID_SYMBOLS
@@ -82,8 +82,8 @@ class RuleSet:
         return (wide.select(F.explode(F.array(*stacked)).alias("m"))
                 .select(F.lit(self.table).alias("table_name"), "m.rule", "m.passed", "m.failed"))
 
-    def observe(self, df: DataFrame, name: str) -> DataFrame:
-        """Attach per-rule pass/fail counters to a (streaming) DataFrame without changing it."""
+    def observe(self, df: DataFrame, name: str | Observation) -> DataFrame:
+        """Attach per-rule pass/fail counters to a DataFrame without changing it."""
         metrics = []
         for r in self.rules:
             metrics.append(F.count_if(r.holds()).alias(f"{r.name}__passed"))

@@ -54,8 +54,13 @@ def customer_ranking(revenue: DataFrame, recent_days: int = RECENT_DAYS,
                      labelled_ranks: int = LABELLED_RANKS, stamp: Column | None = None,
                      sort: bool = True) -> DataFrame:
     """The gold ranking: summary, competition rank by trade count, tier label, stamp."""
-    ranked = frequency_rank(customer_summary(revenue, recent_days), "total_transacoes",
-                            "ranking_por_transacoes", descending=True)
+    return ranked_summary(customer_summary(revenue, recent_days), labelled_ranks, stamp, sort)
+
+
+def ranked_summary(summary: DataFrame, labelled_ranks: int = LABELLED_RANKS, stamp: Column | None = None,
+                   sort: bool = True) -> DataFrame:
+    """Customer summaries ranked, labelled and stamped."""
+    ranked = frequency_rank(summary, "total_transacoes", "ranking_por_transacoes", descending=True)
     stamp = F.current_timestamp() if stamp is None else stamp
     gold = ranked.select(
         *[c for c in GOLD_COLUMNS if c not in ("classificacao_cliente", "calculated_at")],

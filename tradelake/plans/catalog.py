@@ -51,7 +51,7 @@ QUERIES = {
     "tier_changes_monthly": customer_reports.tier_changes_monthly,
     "cohort_retention": customer_reports.cohort_retention,
     "customer_trade_gaps": customer_reports.customer_trade_gaps,
-    "expectation_metrics": quality_reports.expectation_metrics,
+    "expectation_metrics": lakehouse_jobs.expectation_metrics,
     "trade_quarantine": lakehouse_jobs.trade_quarantine,
     "quote_quarantine": lakehouse_jobs.quote_quarantine,
     "customer_quarantine": lakehouse_jobs.customer_quarantine,
@@ -86,6 +86,7 @@ QUERIES = {
     "customer_fifo_gains": history_reports.customer_fifo_gains,
     "customer_segment_migration": lakehouse_jobs.customer_segment_migration,
     "quarantine_replay": lakehouse_jobs.quarantine_replay,
+    "customer_erasure": lakehouse_jobs.customer_erasure,
     "silver_trades_batch": layers.silver_trades_batch,
     "silver_quotes_batch": layers.silver_quotes_batch,
     "silver_customers_batch": layers.silver_customers_batch,

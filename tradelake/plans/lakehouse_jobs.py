@@ -7,6 +7,7 @@ the landing location (see ``sources.lakehouse``).
 
 from __future__ import annotations
 
+import uuid
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -15,7 +16,8 @@ from pyspark.sql import functions as F
 from .. import schemas
 from ..functions import parse_timestamp
 from ..operators import latest, pricing, quality, repair
-from ..sources.lakehouse import TABLE_COMMENTS
+from ..sources import storage
+from ..sources.lakehouse import TABLE_COMMENTS, root_for_source
 from ..streaming import stateful, versioned
 from ..streaming.flow import (GOLD_RANKING, SILVER_CUSTOMERS, SILVER_QUOTES, SILVER_REVENUE, SILVER_TRADES,
                               StreamingFlow)
@@ -89,7 +91,7 @@ def gold_customer_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compute the customer ranking from the revenue rows of the landing tables and replace
     the gold table with it."""
     flow = StreamingFlow(spark, data_dir)
-    flow.gold(revenue=Flow(spark, data_dir).revenue())
+    flow.gold(revenue=Flow(spark, data_dir).priced())
     return flow.read("gold", GOLD_RANKING)
 
 
@@ -126,8 +128,7 @@ def stream_expectation_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_gold_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep the ranking current from the revenue stream, replacing gold after every refresh."""
     flow = StreamingFlow(spark, data_dir)
-    flow.refresh(with_gold=False)
-    flow.gold_stream()
+    flow.refresh()
     return flow.read("gold", GOLD_RANKING)
 
 
@@ -152,7 +153,7 @@ def stream_price_join_watermarked(spark: SparkSession, data_dir: str) -> DataFra
     flow.bronze(*schemas.TRADE_FEEDS, *schemas.QUOTE_FEEDS)
     flow.silver_trades()
     flow.silver_quotes()
-    return spark.read.parquet(stateful.watermarked_price_join(flow))
+    return stateful.watermarked_price_join(flow)
 
 
 def trades_latest_version(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -195,15 +196,39 @@ def customer_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
                        quality_reports.customer_quarantine(spark, data_dir))
 
 
+# Accounts opened before this day stand in for requests to be erased.
+ERASED_BEFORE = "2022-07-01"
+
 RECOVERED_COLUMNS = ["transaction_id", "cliente_id", "asset_symbol", "data_hora", "tipo_operacao", "quantidade",
                      "preco_cotacao", "timestamp_cotacao", "gross_value", "fee_revenue", "repaired"]
 
 
+def customer_erasure(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Build all tables, erase the customers whose accounts were opened before July 2022 from every one of them,
+    and report what was removed per table. The tables are built apart from those that other jobs keep."""
+    root = storage.join(root_for_source(spark, data_dir, "erasure"), uuid.uuid4().hex)
+    flow = StreamingFlow(spark, data_dir, root=root)
+    flow.refresh()
+    opened = parse_timestamp("created_at")
+    return flow.erase(flow.read("bronze", "customers").where(opened < F.lit(ERASED_BEFORE).cast("timestamp")))
+
+
+def expectation_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Passed and failed rows for each named rule over the whole input; every run's counts are kept."""
+    flow = StreamingFlow(spark, data_dir)
+    runs = flow.layout.metrics("whole_input")
+    with flow.lock():
+        path = versioned.write_version(quality_reports.expectation_metrics(spark, data_dir).coalesce(1), runs,
+                                       versioned.next_version(spark, runs))
+    return spark.read.parquet(path)
+
+
 def quarantine_replay(spark: SparkSession, data_dir: str) -> DataFrame:
     """The revenue that repaired trades and customers add to silver, kept in silver's recovered_revenue.
 
     Repaired trades meet all customers, and valid trades only the repaired customers, so no revenue
-    that silver has already is computed again. Rows that no repair helps stay in the quarantine tables.
+    that silver has already is computed again. Rows that no repair helps go to silver's
+    unrepaired_trades and unrepaired_customers.
     """
     flow = Flow(spark, data_dir)
     mended = repair.customers(flow.customers_all())
@@ -220,11 +245,11 @@ def quarantine_replay(spark: SparkSession, data_dir: str) -> DataFrame:
 
     code = F.when(F.col("source_feed") == "transaction_btc", "BTC").otherwise(
         repair.commodity_code(F.col("asset_code")))
-    _quarantine(spark, data_dir, "quarantine_trades", repair.still_broken(
+    _quarantine(spark, data_dir, "unrepaired_trades", repair.still_broken(
         quality_reports.trade_quarantine(spark, data_dir), quality.trade_rules(), {
             "quantidade": F.col("quantidade"), "data_hora": parse_timestamp("data_hora_text"),
             "tipo_operacao": repair.plain_code(F.col("tipo_operacao")), "asset_symbol": code}))
-    _quarantine(spark, data_dir, "quarantine_customers", repair.still_broken(
+    _quarantine(spark, data_dir, "unrepaired_customers", repair.still_broken(
         quality_reports.customer_quarantine(spark, data_dir), quality.customer_rules(), {
             "customer_id": F.col("customer_id"),
             "segmento": repair.valid_name(F.col("segmento"), quality.VALID_SEGMENTS),

@@ -42,8 +42,8 @@ def read_feed_stream(spark: SparkSession, root: str, feed: str, max_files_per_tr
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
     if _is_folder(spark, root, feed):
         return reader.parquet(storage.join(root, feed))
-    # A single table file: watch its folder for files with exactly that name.
-    return reader.option("pathGlobFilter", f"{feed}.parquet").parquet(root)
+    # A single table file: a stream takes a file only by a pattern, here one that matches nothing else.
+    return reader.parquet(storage.join(root, f"{{{feed}.parquet}}"))
 
 
 def table_file_stamp(spark: SparkSession, root: str, feed: str) -> str | None:

@@ -61,17 +61,36 @@ def root_for_source(spark: SparkSession, source_dir: str, name: str = f"tradelak
 
 
 class Layout:
-    def __init__(self, root: str):
-        self.root = root
+    """The folders of a lakehouse.
+
+    Tables that were rebuilt lie in a folder for that build, with their own checkpoints and rule counts.
+    Bronze is rebuilt only when rows must go, so it has a build of its own; what it has taken from the landing
+    location is known to all builds. The newest build that was completed counts.
+    """
+
+    def __init__(self, root: str, build: int = 0, bronze_build: int = 0):
+        self.root, self.build, self.bronze_build = root, build, bronze_build
+
+    @classmethod
+    def current(cls, spark: SparkSession, root: str) -> Layout:
+        found = [tuple(map(int, name.split("-"))) for name in storage.list_names(spark, storage.join(root, "_completed"))]
+        return cls(root, *max(found, default=(0, 0)))
+
+    def complete(self, spark: SparkSession) -> None:
+        storage.mkdirs(spark, storage.join(self.root, "_completed", f"{self.build}-{self.bronze_build}"))
+
+    def _of(self, build: int) -> str:
+        return storage.join(self.root, "_builds", str(build)) if build else self.root
 
     def table(self, layer: str, name: str) -> str:
-        return storage.join(self.root, layer, name)
+        return storage.join(self._of(self.bronze_build if layer == "bronze" else self.build), layer, name)
 
     def checkpoint(self, layer: str, name: str) -> str:
-        return storage.join(self.root, "_checkpoints", layer, name)
+        lands = layer in ("bronze", "_taken", "_types")
+        return storage.join(self.root if lands else self._of(self.build), "_checkpoints", layer, name)
 
     def metrics(self, name: str) -> str:
-        return storage.join(self.root, "_metrics", name)
+        return storage.join(self._of(self.build), "_metrics", name)
 
 
 def publish(spark: SparkSession, layout: Layout, tables: list[tuple[str, str]] | None = None,
@@ -94,7 +113,9 @@ def publish(spark: SparkSession, layout: Layout, tables: list[tuple[str, str]] |
             spark.sql(f"ALTER TABLE {qualified} SET LOCATION '{location}'")
             spark.sql(f"REFRESH TABLE {qualified}")
         else:
-            spark.sql(f"CREATE TABLE {qualified} USING parquet LOCATION '{location}' COMMENT '{comment}'")
+            # The folders inside a table are its micro-batches, not partitions to query by.
+            spark.sql(f"CREATE TABLE {qualified} USING parquet OPTIONS (recursiveFileLookup 'true') "
+                      f"LOCATION '{location}' COMMENT '{comment}'")
         rows.append((layer, name, comment, location))
     return spark.createDataFrame(rows, "layer string, table_name string, comment string, location string")
 

@@ -58,3 +58,33 @@ def read_text(spark: SparkSession, path: str) -> str:
 
 def write_text(spark: SparkSession, path: str, text: str) -> None:
     spark.createDataFrame([(text,)], "value string").coalesce(1).write.mode("overwrite").text(path)
+
+
+def matching(spark: SparkSession, pattern: str) -> list[str]:
+    """The paths that a pattern with wildcards matches."""
+    fs, jpath = _fs(spark, pattern)
+    return [str(status.getPath()) for status in fs.globStatus(jpath) or []]
+
+
+# Folders that this process has written, the only ones that it may remove.
+_OWN: set[str] = set()
+
+
+def remember(path: str) -> None:
+    _OWN.add(path)
+
+
+def remove_own(spark: SparkSession, path: str) -> bool:
+    """Remove a folder if this process has written it; else leave it and return False."""
+    if path not in _OWN:
+        return False
+    fs, jpath = _fs(spark, path)
+    fs.delete(jpath, True)
+    _OWN.discard(path)
+    return True
+
+
+def remove_own_below(spark: SparkSession, folder: str) -> None:
+    """Remove all folders inside ``folder`` that this process has written."""
+    for path in [p for p in _OWN if p.startswith(folder.rstrip("/") + "/")]:
+        remove_own(spark, path)

@@ -1,43 +1,43 @@
 """The incremental flow: bronze, silver and gold as checkpointed streaming refreshes.
 
-Every table is a Parquet folder written by one streaming query with its own checkpoint, run
-with ``trigger(availableNow=True)``: a refresh takes everything that arrived since the last
-one and stops, and a refresh with nothing new adds nothing.  Downstream queries read the
-upstream folders as streams (the file sink's log guarantees they only see committed files).
+Every table is fed by one streaming query with its own checkpoint, run with ``trigger(availableNow=True)``: a
+refresh takes everything that arrived since the last one and stops, and a refresh with nothing new adds
+nothing. Each micro-batch writes a folder of its own, which a retry replaces (see ``batches``), and
+downstream queries read the upstream folders as streams.
 
 * bronze: landing feed -> same rows plus ``ingested_at``.
-* silver: trades, quotes and customers conformed and filtered by their named rules; the rule
-  pass/fail counts of each refresh are recorded beside the tables.
-* revenue: a stream-stream join of the three silver streams.  A match is emitted whichever
-  side arrives first; no watermark is set by default, so unmatched rows wait in state until
-  their partner arrives and nothing late is lost.
-* gold: the ranking depends on every revenue row (one trade can move every rank and the
-  30-day cutoff), so it is recomputed from the revenue table and replaced as a new version.
+* silver: trades, quotes and customers conformed and filtered by their named rules. The micro-batch that
+  writes the rows also writes how many passed and failed each rule, so the counts are as exact as the rows.
+* revenue: new trades, quotes and customers meet all earlier ones (see ``pricing``). A match is written
+  whichever side arrives first and however late, and no join state is kept.
+* gold: new revenue rows are added to running totals, and the ranking of the totals is replaced as a
+  new version.
 """
 
 from __future__ import annotations
 
-import math
 import threading
 from collections import defaultdict
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
 
+from pyspark import StorageLevel
 from pyspark.errors import StreamingQueryException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from .. import schemas
 from ..functions.money import FEE_RATE
-from ..operators import conform, pricing, quality, segmentation
+from ..operators import conform, quality, running_totals, segmentation
+from ..operators.pricing import silver_revenue
 from ..session import ensure_utc
-from ..sources.csv_landing import read_csv_stream
+from ..sources import csv_files
 from ..sources.feeds import read_feed_stream, table_file_stamp
 from ..sources import storage
-from ..sources.lakehouse import Layout, publish, root_for_source
-from . import versioned
+from ..sources.lakehouse import TABLE_COMMENTS, Layout, publish, root_for_source
+from . import batches, erasure, pricing, versioned
 
 SILVER_TRADES = "fact_transaction_assets"
 SILVER_QUOTES = "fact_quotation_assets"
@@ -45,9 +45,12 @@ SILVER_CUSTOMERS = "dim_clientes"
 SILVER_REVENUE = "fact_transaction_revenue"
 GOLD_RANKING = "mostvaluableclient"
 
-METRICS_SCHEMA = "query string, batch_id long, table_name string, rule string, passed long, failed long"
-# How often the rule counts of finished batches are written while a refresh runs.
-RECORD_SECONDS = 5
+# Beside silver: trades whose customer was unknown when they came.
+WAITING_TRADES = "waiting_trades"
+# Beside gold: what the ranking is computed from.
+CUSTOMER_TOTALS = "customer_totals"
+
+METRICS_SCHEMA = "rule string, passed long, failed long, table_name string, batch_id long"
 
 # One lock per lakehouse root: refreshes of the same tables from several threads of one
 # process run one after another instead of starting the same checkpointed query twice.
@@ -71,13 +74,15 @@ class StreamingFlow:
     max_files_per_trigger: int | None = None
     # Whether the feeds are folders of CSV files with a header instead of Parquet.
     csv: bool = False
-    # Tasks each streaming join key is spread over (see pricing.combinations); None sizes it to the
-    # cluster on the first refresh. Later refreshes keep the first one's, by which join state is laid out.
-    join_salt: int | None = None
+    # Versions of each replaced table that are kept (see ``versioned``); None keeps all.
+    keep_versions: int | None = None
+    # Whether trades take their symbol from the single mapping of all feeds. A lakehouse that was built
+    # with the other one must be rebuilt.
+    unified_symbols: bool = False
 
     def __post_init__(self) -> None:
         ensure_utc(self.spark)
-        self.layout = Layout(self.root or root_for_source(self.spark, self.source_dir))
+        self.layout = Layout.current(self.spark, self.root or root_for_source(self.spark, self.source_dir))
 
     # ------------------------------------------------------------ plumbing
 
@@ -85,63 +90,55 @@ class StreamingFlow:
         return self.spark.createDataFrame([], schema)
 
     def _stream_of(self, layer: str, name: str, schema: T.StructType) -> DataFrame:
-        path = self.layout.table(layer, name)
-        storage.mkdirs(self.spark, path)
-        return self.spark.readStream.schema(schema).parquet(path)
+        return batches.stream(self.spark, self.layout.table(layer, name), schema)
 
     def lock(self) -> threading.RLock:
         """The in-process lock of this lakehouse's tables and checkpoints."""
         return _ROOT_LOCKS[self.layout.root]
 
-    def _start(self, df: DataFrame, layer: str, name: str):
-        # The rule counts are read from the progress records. Spark keeps 100 of them by default, and
-        # more small batches than that can finish between two readings.
-        self.spark.conf.set("spark.sql.streaming.numRecentProgressUpdates", "10000")
-        return (df.writeStream.format("parquet")
-                .queryName(f"{layer}_{name}_{self.layout.root.rstrip('/').rsplit('/', 1)[-1]}")
-                .option("checkpointLocation", self.layout.checkpoint(layer, name))
-                .option("path", self.layout.table(layer, name))
-                .outputMode("append")
-                .trigger(availableNow=True)
-                .start())
-
-    def _run(self, df: DataFrame, layer: str, name: str, observed: str | None = None) -> None:
-        self._run_together([(df, layer, name, observed)])
-
-    def _run_together(self, jobs: list[tuple[DataFrame, str, str, str | None]]) -> None:
+    def run(self, df: DataFrame, layer: str, name: str, take: Callable[[DataFrame, int], None] | None = None) -> None:
+        """Refresh one table from a stream; by default the stream's rows are the table's."""
+        self._run_together([(df, layer, name, take or self._append(layer, name))])
+
+    def _append(self, layer: str, name: str) -> Callable[[DataFrame, int], None]:
+        return lambda batch, batch_id: batches.write(batch.drop(batches.BATCH), self.layout.table(layer, name), batch_id)
+
+    def _run_together(self, jobs: list[tuple[DataFrame, str, str, Callable[[DataFrame, int], None]]]) -> None:
         """Start independent refreshes side by side and wait for all of them; each keeps its
-        own checkpoint, so one failing leaves the others' progress intact. The rule counts of finished
-        batches are written while the refresh runs, also if it fails later; its error is raised last."""
+        own checkpoint, so one failing leaves the others' progress intact. The first error is raised last."""
         with _ROOT_LOCKS[self.layout.root]:
-            started = [(self._start(df, layer, name), observed) for df, layer, name, observed in jobs]
-            recorded: dict[str, int] = {}
+            started = [df.writeStream.queryName(f"{layer}_{name}_{self.layout.root.rstrip('/').rsplit('/', 1)[-1]}")
+                       .option("checkpointLocation", self.layout.checkpoint(layer, name))
+                       .foreachBatch(take).trigger(availableNow=True).start() for df, layer, name, take in jobs]
             failures = []
-            for query, _ in started:
+            for query in started:
                 try:
-                    while not query.awaitTermination(RECORD_SECONDS):
-                        self._record_counts(started, recorded)
+                    query.awaitTermination()
                 except StreamingQueryException as failure:
                     failures.append(failure)
-            self._record_counts(started, recorded)
             if failures:
                 raise failures[0]
 
-    def _record_counts(self, started: list, recorded: dict[str, int]) -> None:
-        """Append the rule counts of batches newer than the last one ``recorded`` per query."""
-        rows = []
-        for query, observed in started:
-            for progress in query.recentProgress if observed else ():
-                counts = progress.observedMetrics.get(observed)
-                if counts is None or progress.batchId <= recorded.get(query.name, -1):
-                    continue
-                recorded[query.name] = progress.batchId
-                counts = counts.asDict()
-                for rule in sorted({name.rsplit("__", 1)[0] for name in counts}):
-                    rows.append((query.name, progress.batchId, observed, rule,
-                                 counts[f"{rule}__passed"], counts[f"{rule}__failed"]))
-        if rows:
-            (self.spark.createDataFrame(rows, METRICS_SCHEMA).coalesce(1)
-             .write.mode("append").parquet(self.layout.metrics("expectations")))
+    def keeping(self, rules: quality.RuleSet, layer: str, name: str) -> Callable[[DataFrame, int], None]:
+        """Writes the rows of a micro-batch that pass the rules, and the counts of all its rows by rule.
+
+        Rows are counted while they are written. Both are written before the micro-batch is done, under its
+        number: one that is stopped in between is repeated whole and replaces them.
+        """
+        def take(batch: DataFrame, batch_id: int) -> None:
+            batch = batch.drop(batches.BATCH)
+            counts = Observation()
+            observed = rules.observe(batch, counts) if self.record_metrics else batch
+            batches.write(rules.keep(observed), self.layout.table(layer, name), batch_id)
+            if self.record_metrics:
+                found = counts.get
+                rows = [(r, found[f"{r}__passed"], found[f"{r}__failed"]) for r in rules.names]
+                batches.write(self.spark.createDataFrame(rows, "rule string, passed long, failed long").coalesce(1),
+                              self._rule_counts(rules.table), batch_id)
+        return take
+
+    def _rule_counts(self, table_name: str) -> str:
+        return storage.join(self.layout.metrics("expectations"), f"table_name={table_name}")
 
     @contextmanager
     def taking(self, *feeds: str, reader: str) -> Iterator[None]:
@@ -172,16 +169,45 @@ class StreamingFlow:
             if latest is None:
                 raise FileNotFoundError(f"gold table {name} has not been refreshed yet")
             return latest
-        return self.spark.read.parquet(self.layout.table(layer, name))
+        return batches.read(self.spark, self.layout.table(layer, name), self.schema(layer, name))
+
+    def schema(self, layer: str, name: str) -> T.StructType:
+        if layer == "bronze":
+            return _with_ingested_at(schemas.FEEDS[next(f for f, t in schemas.BRONZE_TABLES.items() if t == name)])
+        return self.revenue_schema() if name == SILVER_REVENUE else self._silver_schema(name)
 
     # ------------------------------------------------------------ bronze
 
     def _bronze_job(self, feed: str):
+        name = schemas.BRONZE_TABLES[feed]
         if self.csv:
-            stream = read_csv_stream(self.spark, storage.join(self.source_dir, feed), schemas.FEEDS[feed])
-        else:
-            stream = read_feed_stream(self.spark, self.source_dir, feed, self.max_files_per_trigger)
-        return stream.withColumn("ingested_at", F.current_timestamp()), "bronze", schemas.BRONZE_TABLES[feed], None
+            stream = csv_files.new_files(self.spark, storage.join(self.source_dir, feed))
+            return stream, "bronze", name, self._land_csv(feed, name)
+        stream = read_feed_stream(self.spark, self.source_dir, feed, self.max_files_per_trigger)
+        return stream.withColumn("ingested_at", F.current_timestamp()), "bronze", name, self._land(name)
+
+    def _land(self, name: str) -> Callable[[DataFrame, int], None]:
+        return lambda rows, batch_id: batches.write(
+            erasure.without_erased(rows, self.layout.root), self.layout.table("bronze", name), batch_id)
+
+    def _land_csv(self, feed: str, name: str) -> Callable[[DataFrame, int], None]:
+        """Writes the readable rows of new CSV files to bronze and their broken lines to a table beside it."""
+        def take(lines: DataFrame, batch_id: int) -> None:
+            types = csv_files.kept_types(self.spark, self.layout.checkpoint("_types", name), schemas.FEEDS[feed])
+            # Kept on disk, so that the files are parsed once for both tables.
+            rows = csv_files.read_files(lines, types).withColumn("ingested_at", F.current_timestamp()).persist(
+                StorageLevel.DISK_ONLY)
+            for table, part, columns in ((name, F.col("raw_line").isNull(), types.names),
+                                         (f"{name}_broken_lines", F.col("raw_line").isNotNull(), csv_files.BROKEN.names)):
+                kept = erasure.without_erased(rows.where(part).select(*columns, "ingested_at"), self.layout.root)
+                batches.write(kept, self.layout.table("bronze", table), batch_id)
+            rows.unpersist()
+        return take
+
+    def broken_lines(self, feed: str) -> DataFrame:
+        """The lines of a feed's CSV files that could not be read: ``file_name``, ``raw_line``, ``ingested_at``."""
+        return batches.read(self.spark, self.layout.table("bronze", f"{schemas.BRONZE_TABLES[feed]}_broken_lines"),
+                            _with_ingested_at(csv_files.BROKEN))
 
     def bronze(self, *feeds: str) -> None:
         """Land feeds: every delivered row unchanged, plus the refresh's ingestion time."""
@@ -193,30 +219,20 @@ class StreamingFlow:
 
     # ------------------------------------------------------------ silver
 
-    def _observed(self, df: DataFrame, rules: quality.RuleSet) -> tuple[DataFrame, str | None]:
-        if not self.record_metrics:
-            return df, None
-        return rules.observe(df, rules.table), rules.table
-
     def _silver_trades_job(self):
         shaped = conform.unified_trades(self._bronze_stream("transaction_btc"),
-                                        self._bronze_stream("transaction_commodities"))
-        rules = quality.trade_rules()
-        shaped, observed = self._observed(shaped, rules)
-        return rules.keep(shaped), "silver", SILVER_TRADES, observed
+                                        self._bronze_stream("transaction_commodities"), unified=self.unified_symbols)
+        return shaped, "silver", SILVER_TRADES, self.keeping(quality.trade_rules(), "silver", SILVER_TRADES)
 
     def _silver_quotes_job(self):
         shaped = conform.unified_quotes(self._bronze_stream("quotation_btc"),
                                         self._bronze_stream("quotation_yfinance"))
         rules = quality.quote_rules(conform.as_of_column(self.as_of))
-        shaped, observed = self._observed(shaped, rules)
-        return rules.keep(shaped), "silver", SILVER_QUOTES, observed
+        return shaped, "silver", SILVER_QUOTES, self.keeping(rules, "silver", SILVER_QUOTES)
 
     def _silver_customers_job(self):
         shaped = conform.customer_dimension(self._bronze_stream("customer_feed"))
-        rules = quality.customer_rules()
-        shaped, observed = self._observed(shaped, rules)
-        return rules.keep(shaped), "silver", SILVER_CUSTOMERS, observed
+        return shaped, "silver", SILVER_CUSTOMERS, self.keeping(quality.customer_rules(), "silver", SILVER_CUSTOMERS)
 
     def silver_trades(self) -> None:
         self._run_together([self._silver_trades_job()])
@@ -240,38 +256,42 @@ class StreamingFlow:
     def silver_stream(self, name: str) -> DataFrame:
         return self._stream_of("silver", name, self._silver_schema(name))
 
-    def _kept_salt(self) -> int:
-        """The salt of the revenue join, kept beside its checkpoint.
-
-        A customer with a tenth of all trades loads one task with a tenth of them over the salt, and
-        every task holds its part of salt copies of the customers. With about a hundred trades per
-        customer the two are even near three times the root of the number of tasks.
-        """
-        kept = self.layout.checkpoint("_salts", SILVER_REVENUE)
-        names = storage.list_names(self.spark, kept)
-        if names:
-            return int(names[0])
-        salt = self.join_salt or round(3 * math.sqrt(self.spark.sparkContext.defaultParallelism))
-        storage.mkdirs(self.spark, storage.join(kept, str(salt)))
-        return salt
-
-    def revenue_stream(self) -> DataFrame:
-        """Priced trades from the three silver streams (stateful stream-stream joins)."""
-        return pricing.silver_revenue(self.silver_stream(SILVER_TRADES), self.silver_stream(SILVER_QUOTES),
-                                      self.silver_stream(SILVER_CUSTOMERS), self.fee_rate, salt=self._kept_salt())
-
     def silver_revenue(self) -> None:
-        combos = pricing.combinations(self.silver_stream(SILVER_TRADES), self.silver_stream(SILVER_QUOTES),
-                                      self.silver_stream(SILVER_CUSTOMERS), self.fee_rate, salt=self._kept_salt())
-        rules = quality.revenue_rules()
-        combos, observed = self._observed(combos, rules)
-        self._run(rules.keep(combos), "silver", SILVER_REVENUE, observed)
+        """Price what the silver trades, quotes and customers that arrived since the last refresh add."""
+        sides = (SILVER_TRADES, SILVER_QUOTES, SILVER_CUSTOMERS)
+        arrived = [self.silver_stream(name).select(F.lit(name).alias("side"), batches.BATCH) for name in sides]
+        self._run_together([(arrived[0].unionByName(arrived[1]).unionByName(arrived[2]), "silver", SILVER_REVENUE,
+                             self._price)])
+
+    def _price(self, arrived: DataFrame, batch_id: int) -> None:
+        newest = dict(arrived.groupBy("side").agg(F.max(batches.BATCH)).collect())
+        trades, quotes, customers = (self._arrivals(name, batch_id, newest.get(name))
+                                     for name in (SILVER_TRADES, SILVER_QUOTES, SILVER_CUSTOMERS))
+        waiting = self.layout.table("silver", WAITING_TRADES)
+        waited = batches.read(self.spark, waiting, self._silver_schema(SILVER_TRADES), upto=batch_id - 1)
+        found = pricing.new_combinations(trades, quotes, customers, waited, self.fee_rate)
+        self.keeping(quality.revenue_rules(), "silver", SILVER_REVENUE)(found, batch_id)
+        batches.write(pricing.waiting(trades, customers), waiting, batch_id)
+
+    def _arrivals(self, name: str, batch_id: int, newest: int | None) -> pricing.Arrivals:
+        """A silver table's rows, split by whether an earlier micro-batch of the revenue has priced them.
+
+        How many of the table's batches each one knew is kept as the name of a folder beside its checkpoint.
+        """
+        taken = self.layout.checkpoint(f"_taken_{SILVER_REVENUE}", name)
+        earlier = [tuple(map(int, n.split("-"))) for n in storage.list_names(self.spark, taken)]
+        before = max((t for t in earlier if t[0] < batch_id), default=(0, 0))[1] - 1
+        upto = before if newest is None else max(before, newest)
+        storage.mkdirs(self.spark, storage.join(taken, f"{batch_id}-{upto + 1}"))
+        table, schema = self.layout.table("silver", name), self._silver_schema(name)
+        return pricing.Arrivals(batches.read(self.spark, table, schema, after=before, upto=upto),
+                                batches.read(self.spark, table, schema, upto=before), upto > before, before >= 0)
 
     def revenue_schema(self) -> T.StructType:
         trades = self._empty(self._silver_schema(SILVER_TRADES))
         quotes = self._empty(self._silver_schema(SILVER_QUOTES))
         customers = self._empty(self._silver_schema(SILVER_CUSTOMERS))
-        return pricing.silver_revenue(trades, quotes, customers, self.fee_rate).schema
+        return silver_revenue(trades, quotes, customers, self.fee_rate).schema
 
     # ------------------------------------------------------------ gold
 
@@ -286,11 +306,14 @@ class StreamingFlow:
         with _ROOT_LOCKS[self.layout.root]:
             self._write_gold(version, revenue)
 
-    def _write_gold(self, version: int | None = None, revenue: DataFrame | None = None) -> None:
-        revenue = self.read("silver", SILVER_REVENUE) if revenue is None else revenue
+    def _write_gold(self, version: int | None = None, revenue: DataFrame | None = None,
+                    ranking: DataFrame | None = None) -> None:
+        if ranking is None:
+            ranking = self.gold_from(self.read("silver", SILVER_REVENUE) if revenue is None else revenue)
         version = self.next_gold_version() if version is None else version
-        path = versioned.write_version(self.gold_from(revenue), self.layout.table("gold", GOLD_RANKING), version)
-        self._repoint("gold", GOLD_RANKING, path)
+        root = self.layout.table("gold", GOLD_RANKING)
+        self._repoint("gold", GOLD_RANKING, versioned.write_version(ranking, root, version))
+        versioned.expire(self.spark, root, self.keep_versions)
 
     def _repoint(self, layer: str, name: str, path: str) -> None:
         """Switch a published table of this lakehouse to ``path`` (a metadata-only change, so
@@ -305,20 +328,22 @@ class StreamingFlow:
             self.spark.sql(f"REFRESH TABLE {qualified}")
 
     def gold_stream(self) -> None:
-        """Keep gold current from the revenue stream: after every micro-batch of new revenue
-        rows the ranking is recomputed over the whole revenue table and replaces gold. A batch
-        that is retried after a restart writes one more version, with the same rows."""
-        with self.lock():
-            base = self.next_gold_version()
-
-            def refresh(batch: DataFrame, batch_id: int) -> None:
-                # Runs on the stream's thread while the caller holds the lock.
-                self._write_gold(version=base + batch_id)
+        """Keep gold current from the revenue stream: each micro-batch of new revenue rows is added to the
+        customers' running totals, whose ranking replaces gold. No earlier revenue row is read. A micro-batch
+        that is retried starts from the totals before it, so it gives the same table again."""
+        totals = self.layout.table("gold", CUSTOMER_TOTALS)
+
+        def refresh(revenue: DataFrame, batch_id: int) -> None:
+            merged = running_totals.merge(versioned.read_before(self.spark, totals, batch_id), revenue, self.recent_days)
+            versioned.write_version(merged, totals, batch_id)
+            found = running_totals.customer_summary(versioned.read_before(self.spark, totals, batch_id + 1))
+            self._write_gold(ranking=segmentation.ranked_summary(found, self.labelled_ranks))
+            versioned.expire(self.spark, totals, self.keep_versions)
 
-            query = (self._stream_of("silver", SILVER_REVENUE, self.revenue_schema()).writeStream
-                     .option("checkpointLocation", self.layout.checkpoint("gold", GOLD_RANKING))
-                     .foreachBatch(refresh).trigger(availableNow=True).start())
-            query.awaitTermination()
+        with self.lock():
+            self.run(self._stream_of("silver", SILVER_REVENUE, self.revenue_schema()), "gold", GOLD_RANKING, refresh)
+            if not self.next_gold_version():
+                self._write_gold()
 
     # ------------------------------------------------------------ whole flow
 
@@ -334,7 +359,53 @@ class StreamingFlow:
         self.refresh_bronze()
         self.refresh_silver()
         if with_gold:
-            self.gold()
+            self.gold_stream()
+
+    def rebuild(self, without: Callable[[DataFrame], DataFrame] | None = None) -> None:
+        """Compute silver and gold anew from bronze alone, then go on from there.
+
+        ``without`` takes rows out of each bronze feed first; else bronze stays as it is. The new tables replace
+        the old ones at once, when all are complete: a rebuild that is stopped has changed nothing. Then the old
+        files that this process wrote are removed; others are left to whoever looks after the storage.
+        """
+        with self.lock():
+            old = self.layout
+            builds = [int(n) for n in storage.list_names(self.spark, storage.join(old.root, "_builds"))]
+            number = max([old.build, *builds]) + 1
+            new = Layout(old.root, number, number if without else old.bronze_build)
+            tables = {name: self.schema("bronze", name) for name in schemas.BRONZE_TABLES.values()}
+            tables |= {f"{name}_broken_lines": _with_ingested_at(csv_files.BROKEN) for name in tables}
+            for name, schema in tables.items() if without else ():
+                done = batches.finished(self.spark, old.table("bronze", name))
+                if done:
+                    rows = batches.read(self.spark, old.table("bronze", name), schema)
+                    batches.write(without(rows), new.table("bronze", name), done[-1])
+            self.layout = new
+            try:
+                self.refresh_silver()
+                self.gold_stream()
+            except BaseException:
+                self.layout = old
+                raise
+            new.complete(self.spark)
+            if any(self.spark.catalog.tableExists(f"{layer}.{name}") for layer, name in TABLE_COMMENTS):
+                self.publish()
+            for folder in {old.table(layer, "") for layer in ("bronze", "silver", "gold")} - {new.table("bronze", "")}:
+                storage.remove_own_below(self.spark, folder)
+
+    def erase(self, customers: DataFrame) -> DataFrame:
+        """Erase customers from every layer and keep them out of later refreshes.
+
+        ``customers`` has the column ``customer_id``; case and outer spaces don't matter. Returns ``layer``,
+        ``table_name``, ``rows_before``, ``rows_erased`` and ``rows_after`` for every table.
+        """
+        with self.lock():
+            erasure.remember(customers, self.layout.root)
+            before = {t: erasure.counted(self.read(*t), self.layout.root) for t in TABLE_COMMENTS}
+            self.rebuild(lambda rows: erasure.without_erased(rows, self.layout.root))
+            rows = [(*t, *before[t], self.read(*t).count()) for t in TABLE_COMMENTS]
+        return self.spark.createDataFrame(
+            rows, "layer string, table_name string, rows_before long, rows_erased long, rows_after long")
 
     def publish(self) -> DataFrame:
         """Register the ten tables in the bronze, silver and gold namespaces, with comments."""
@@ -346,10 +417,16 @@ class StreamingFlow:
         return publish(self.spark, self.layout, location_of=location)
 
     def expectation_metrics(self) -> DataFrame:
-        """Per refresh and rule, the pass/fail counts recorded by the silver streams."""
-        path = self.layout.metrics("expectations")
-        if not storage.is_dir(self.spark, path):
+        """Per micro-batch and rule, the pass/fail counts recorded by the silver streams."""
+        tables = [rules.table for rules in (quality.trade_rules(), quality.quote_rules(F.lit(None)),
+                                            quality.customer_rules(), quality.revenue_rules())]
+        return self.rule_counts(*tables)
+
+    def rule_counts(self, *tables: str) -> DataFrame:
+        found = [(batches.folder(self._rule_counts(t), b), t, b) for t in tables
+                 for b in batches.finished(self.spark, self._rule_counts(t))]
+        if not found:
             return self.spark.createDataFrame([], METRICS_SCHEMA)
-        recorded = self.spark.read.schema(METRICS_SCHEMA).parquet(path)
-        # A retried micro-batch records the same counts again; keep one record per batch.
-        return recorded.dropDuplicates(["query", "batch_id", "table_name", "rule"])
+        return (self.spark.read.option("basePath", self.layout.metrics("expectations"))
+                .schema("rule string, passed long, failed long, table_name string, batch long")
+                .parquet(*[path for path, _, _ in found]).withColumnRenamed("batch", "batch_id"))

@@ -18,7 +18,7 @@ from .. import schemas
 from ..operators import latest, pricing
 from ..sources import storage
 from ..sources.feeds import read_feed_stream
-from . import versioned
+from . import batches, versioned
 from .flow import SILVER_QUOTES, SILVER_TRADES, StreamingFlow
 
 HOURLY_KEYS = ["asset_symbol", "data_hora_aproximada"]
@@ -104,7 +104,7 @@ def latest_versions(flow: StreamingFlow) -> DataFrame:
     return versioned.read_latest(flow.spark, root)
 
 
-def watermarked_price_join(flow: StreamingFlow, lateness: str = "48 hours") -> str:
+def watermarked_price_join(flow: StreamingFlow, lateness: str = "48 hours") -> DataFrame:
     """Refresh trades priced with the quotes of their hour, with state bounded by ``lateness``
     on the hour bucket: an hour's trades and quotes are dropped from state once the watermark
     passes it, and rows arriving later than the bound are not matched."""
@@ -116,6 +116,6 @@ def watermarked_price_join(flow: StreamingFlow, lateness: str = "48 hours") -> s
     gross = F.col("quantidade") * F.col("preco_cotacao")
     priced = joined.select(*[c for c in joined.columns], gross.alias("gross_value"),
                            (gross * F.lit(flow.fee_rate)).alias("fee_revenue"))
-    flow._run(priced, "streams", "priced_trades_watermarked")
-    return flow.layout.table("streams", "priced_trades_watermarked")
+    flow.run(priced, "streams", "priced_trades_watermarked")
+    return batches.read(flow.spark, flow.layout.table("streams", "priced_trades_watermarked"), priced.schema)
 

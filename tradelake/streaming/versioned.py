@@ -3,6 +3,9 @@
 Each refresh writes a complete new version folder ``v=<n>``; readers take the highest version
 whose write finished (``_SUCCESS`` present). A refresh that is retried after a restart writes one
 more version with the same rows.
+
+Replaced versions can expire. A process removes only versions that it wrote itself; ``replaced`` lists all
+others that may go, for whoever looks after the storage.
 """
 
 from __future__ import annotations
@@ -13,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ..sources import storage
 
-_VERSION = re.compile(r"^v=(\d+)$")
+_VERSION = re.compile(r"/v=(\d+)/_SUCCESS$")
 
 
 def version_path(root: str, version: int) -> str:
@@ -23,6 +26,7 @@ def version_path(root: str, version: int) -> str:
 def write_version(df: DataFrame, root: str, version: int) -> str:
     path = version_path(root, version)
     df.write.mode("overwrite").parquet(path)
+    storage.remember(path)
     return path
 
 
@@ -30,13 +34,32 @@ def version_number(path: str) -> int:
     return int(path.rstrip("/").rsplit("=", 1)[1])
 
 
+def finished(spark: SparkSession, root: str) -> list[int]:
+    """The complete versions of a table, oldest first."""
+    found = (_VERSION.search(path) for path in storage.matching(spark, storage.join(root, "v=*", "_SUCCESS")))
+    return sorted(int(m.group(1)) for m in found if m)
+
+
 def latest_version(spark: SparkSession, root: str) -> str | None:
-    done = []
-    for entry in storage.list_names(spark, root):
-        m = _VERSION.match(entry)
-        if m and storage.exists(spark, storage.join(root, entry, "_SUCCESS")):
-            done.append((int(m.group(1)), entry))
-    return storage.join(root, max(done)[1]) if done else None
+    done = finished(spark, root)
+    return version_path(root, done[-1]) if done else None
+
+
+def read_before(spark: SparkSession, root: str, version: int) -> DataFrame | None:
+    """The newest complete version below ``version``."""
+    done = [v for v in finished(spark, root) if v < version]
+    return spark.read.parquet(version_path(root, done[-1])) if done else None
+
+
+def replaced(spark: SparkSession, root: str, keep: int) -> list[str]:
+    """The complete versions older than the newest ``keep``; the current one is never among them."""
+    return [version_path(root, v) for v in finished(spark, root)[:-max(1, keep)]]
+
+
+def expire(spark: SparkSession, root: str, keep: int | None) -> None:
+    """Remove replaced versions that this process wrote, but for the newest ``keep``; None keeps all."""
+    for path in replaced(spark, root, keep) if keep else ():
+        storage.remove_own(spark, path)
 
 
 def next_version(spark: SparkSession, root: str) -> int:

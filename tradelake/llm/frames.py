@@ -14,12 +14,20 @@ SPACES = " \t\n\x0b\x0c\r"
 SPACE_RUN = r"[\x20\x09-\x0D]+"
 
 
+# The order in which a table's rows were written: by the number in the file's name, which names don't sort by, and
+# by the place in the file.
+STORED_ORDER = (r"cast(regexp_extract(_metadata.file_name, '^part-([0-9]+)', 1) as long)", "_metadata.row_index")
+
+
 def ship_by_value(module: str) -> None:
     """Send a module's functions to the workers inside the task, so that clusters on which
     this package is not installed can run them too."""
     cloudpickle.register_pickle_by_value(sys.modules[module])
 
 
+ship_by_value(__name__)
+
+
 def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder}/{name}.parquet")
 

@@ -32,13 +32,15 @@ import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, Window, functions as F
 
-from tradelake.llm.frames import shared_folder, ship_by_value
+from tradelake.llm.frames import STORED_ORDER, shared_folder, ship_by_value
 
 ship_by_value(__name__)
 
 BLOCK = 128
 HEAD = 6
 PACKED_PERCENTILE = 90
+# Ids travel as text: pandas would turn a column with nulls into floating-point numbers.
+AS_LONG, AS_TEXT = "doc_id long", "doc_id string"
 STREAMS = "doc_id long, n_tokens long, block_starts array<int>, blocks binary"
 
 # Words whose ids a worker remembers before it starts afresh.
@@ -194,7 +196,7 @@ def word_encoder(load: Callable, name: str) -> Callable[[list[bytes]], list[np.n
 
 def encode_corpus(docs: DataFrame, tokenizer_file: str, end_id: int = 1, key: str = "doc_id",
                   text: str = "text", order: tuple[str, ...] = ()) -> DataFrame:
-    """The token streams of ``docs``, sorted by the columns ``order``, partition after partition.
+    """The token streams of ``docs``, sorted by the columns or expressions ``order``, partition after partition.
 
     Without ``order`` they are in ascending id order, where a null id sorts first. Every text is
     encoded whole and ends with ``end_id``; null and empty texts have that id only. Repeated rows are
@@ -221,11 +223,12 @@ def encode_corpus(docs: DataFrame, tokenizer_file: str, end_id: int = 1, key: st
 
     places = [f"_order_{i}" for i in range(len(order))]
     ordered = docs.select(F.col(key).cast("long").alias("doc_id"), F.col(text).alias("text"),
-                          *[F.col(c).alias(p) for c, p in zip(order, places)])
+                          *[F.expr(c).alias(p) for c, p in zip(order, places)])
     # Texts decide between rows that share an id, so that each run writes the same corpus.
     ordered = (ordered.repartitionByRange(*(places or ["doc_id"]))
-               .sortWithinPartitions(*places, "doc_id", "text").select("doc_id", "text"))
-    return ordered.mapInPandas(streams, STREAMS)
+               .sortWithinPartitions(*places, "doc_id", "text").select(F.col("doc_id").cast("string"), "text"))
+    return ordered.mapInPandas(streams, AS_TEXT + STREAMS.removeprefix(AS_LONG)).withColumn(
+        "doc_id", F.col("doc_id").cast("long"))
 
 
 def write_corpus(docs: DataFrame, path: str, tokenizer_file: str, end_id: int = 1, **columns) -> None:
@@ -241,7 +244,8 @@ def read_ids(spark: SparkSession, path: str) -> DataFrame:
             found = decode_streams(b["n_tokens"].tolist(), b["block_starts"].tolist(), b["blocks"].tolist())
             yield pd.DataFrame({"doc_id": b["doc_id"], "ids": found})
 
-    return spark.read.parquet(path).mapInPandas(ids, "doc_id long, ids array<long>")
+    return spark.read.parquet(path).withColumn("doc_id", F.col("doc_id").cast("string")).mapInPandas(
+        ids, "doc_id string, ids array<long>").withColumn("doc_id", F.col("doc_id").cast("long"))
 
 
 def corpus_index(spark: SparkSession, path: str) -> DataFrame:
@@ -258,11 +262,12 @@ def corpus_index(spark: SparkSession, path: str) -> DataFrame:
                                 "n_tokens": [len(i) for i in found],
                                 "ids_crc32": [zlib.crc32(i.astype("<u4").tobytes()) for i in found]})
 
-    rows = (spark.read.parquet(path).select("*", F.col("_metadata.file_name").alias("file"),
-                                            F.col("_metadata.row_index").alias("row"))
-            .mapInPandas(checked, "file string, row long, doc_id long, n_tokens long, ids_crc32 long"))
-    # File names begin with their partition's number, which follows the corpus' order.
-    files = (spark.read.parquet(path).select("n_tokens", F.col("_metadata.file_name").alias("file"))
+    number = F.expr(STORED_ORDER[0]).alias("file")
+    rows = (spark.read.parquet(path).withColumn("doc_id", F.col("doc_id").cast("string"))
+            .select("*", number, F.expr(STORED_ORDER[1]).alias("row"))
+            .mapInPandas(checked, "file long, row long, doc_id string, n_tokens long, ids_crc32 long")
+            .withColumn("doc_id", F.col("doc_id").cast("long")))
+    files = (spark.read.parquet(path).select("n_tokens", number)
              .groupBy("file").agg(F.sum("n_tokens").alias("total"))
              .withColumn("before", F.coalesce(F.sum("total").over(Window.orderBy("file").rowsBetween(
                  Window.unboundedPreceding, -1)), F.lit(0))))

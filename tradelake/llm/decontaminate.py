@@ -24,10 +24,12 @@ ship_by_value(__name__)
 Q = 12
 EDIT_RATE = 0.05
 TABLE_BITS = 22
+STRETCH = 1 << 16  # Bytes of a text that are searched at a time, if no item is long.
 LONGEST = 1 << 24  # Above the bytes of any item; keeps diagonals positive.
 # Items are held by every task. A larger collection is searched in several passes.
 ITEM_BYTES_PER_PASS = 16_000_000
-MATCHES = "doc_id long, item_id long, start long, length long, edits long"
+# Ids travel as text: pandas would turn a column with nulls into floating-point numbers.
+MATCHES = "doc_id string, item_id string, start long, length long, edits long"
 
 
 def normal(text: str | None) -> bytes:
@@ -60,6 +62,8 @@ def banded_distance(item: np.ndarray, part: np.ndarray, budget: int) -> tuple[in
     begin and end anywhere in it. Rows are whole diagonals' cells, so work is length times band.
     """
     n = len(part)
+    if n < len(item) - budget:
+        return budget + 1, 0  # Too short for the item at the end of a text.
     row = np.zeros(n + 1, np.int32)
     steps = np.arange(n + 1, dtype=np.int32)
     width = n - len(item)
@@ -80,7 +84,7 @@ def banded_distance(item: np.ndarray, part: np.ndarray, budget: int) -> tuple[in
 class Items:
     """The items' q-grams, sorted for lookup."""
 
-    def __init__(self, items: list[tuple[int, str]]):
+    def __init__(self, items: list[tuple[str | None, str]]):
         self.ids = [i for i, _ in items]
         self.texts = [normal(t) for _, t in items]
         found = [grams(t) for t in self.texts]
@@ -95,9 +99,31 @@ class Items:
         self.budget = np.array([allowed_edits(n) for n in lengths], np.int64)
         self.bound = lengths - Q + 1 - self.budget * Q
 
-    def search(self, text: str | None) -> Iterator[tuple[int, int, int, int]]:
-        """``item_id``, start, length and edits of the items' occurrences in a text."""
+        self.longest = int(lengths.max(initial=0))
+
+    def search(self, text: str | None) -> Iterator[tuple[str | None, int, int, int]]:
+        """``item_id``, start, length and edits of the items' occurrences in a text.
+
+        A long text is searched in stretches, so that one sign or word repeated all along it takes no more memory.
+        They overlap by more than an occurrence; one that ends in the overlap is left to the next stretch.
+        """
         data = normal(text)
+        overlap = 3 * self.longest
+        size = max(STRETCH, 2 * overlap)
+        found: dict[tuple[int, int], int] = {}  # By item and cell of ``budget + 1`` bytes.
+        for begin in range(0, max(1, len(data) - overlap), size - overlap):
+            is_last = begin + size >= len(data)
+            for i, stop, edits in self.occurrences(data[begin:begin + size]):
+                stop += begin
+                budget = int(self.budget[i])
+                cell = stop // (budget + 1)
+                near = (found.get((i, c), -size) for c in (cell - 1, cell, cell + 1))
+                if (is_last or stop <= begin + size - self.longest) and all(abs(stop - s) > budget for s in near):
+                    found[i, cell] = stop
+                    yield self.ids[i], max(0, stop - len(self.texts[i])), len(self.texts[i]), edits
+
+    def occurrences(self, data: bytes) -> Iterator[tuple[int, int, int]]:
+        """Number, end and edits of the items in normalised text; near ends may come several times."""
         hashes = grams(data)
         at = np.flatnonzero(self.table[slot(hashes)])
         if not len(at):
@@ -116,7 +142,6 @@ class Items:
                                  for shift in (0, 1)])
         bands, shared = np.unique(posted, return_counts=True)
         codes = np.frombuffer(data, np.uint8)
-        found: dict[int, list[int]] = {}
         for band in bands[shared >= self.bound[bands // span]]:
             i, place = divmod(int(band), span)
             own, budget = self.texts[i], int(self.budget[i])
@@ -126,16 +151,14 @@ class Items:
             exact = data.find(own, begin, end)
             edits, stop = ((0, exact + len(own) - begin) if exact >= 0 else banded_distance(
                 np.frombuffer(own, np.uint8), codes[begin:end], budget))
-            seen = found.setdefault(i, [])
-            if edits <= budget and all(abs(begin + stop - s) > budget for s in seen):
-                seen.append(begin + stop)
-                yield self.ids[i], max(0, begin + stop - len(own)), len(own), edits
+            if edits <= budget:
+                yield i, begin + stop, edits
 
 
-def passes(items: DataFrame, key: str, text: str) -> Iterator[list[tuple[int, str]]]:
+def passes(items: DataFrame, key: str, text: str) -> Iterator[list[tuple[str | None, str]]]:
     """The items in lists of a bounded size."""
     held, size = [], 0
-    for row in items.select(F.col(key).cast("long"), F.col(text)).toLocalIterator():
+    for row in items.select(F.col(key).cast("string"), F.col(text)).toLocalIterator():
         if row[1] and len(normal(row[1])) >= Q:
             held.append((row[0], row[1]))
             size += 4 * len(row[1])
@@ -155,7 +178,7 @@ def contaminated(docs: DataFrame, items: DataFrame, key: str = "doc_id", text: s
     items are reported each. No items give no rows. Other columns are ignored.
     """
     spark = docs.sparkSession
-    texts = docs.select(F.col(key).cast("long").alias("doc_id"), F.col(text).alias("text"))
+    texts = docs.select(F.col(key).cast("string").alias("doc_id"), F.col(text).alias("text"))
     found = None
     for held in passes(items, item_key, item_text):
         index = spark.sparkContext.broadcast(Items(held))
@@ -168,7 +191,8 @@ def contaminated(docs: DataFrame, items: DataFrame, key: str = "doc_id", text: s
 
         part = texts.mapInPandas(search, MATCHES)
         found = part if found is None else found.unionByName(part)
-    return spark.createDataFrame([], MATCHES) if found is None else found
+    found = spark.createDataFrame([], MATCHES) if found is None else found
+    return found.withColumns({name: F.col(name).cast("long") for name in ("doc_id", "item_id")})
 
 
 def clean_documents(docs: DataFrame, items: DataFrame) -> DataFrame:

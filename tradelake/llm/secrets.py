@@ -3,7 +3,8 @@
 A candidate is a long word with a digit, or any word that is assigned to a name or stands beside a
 credential's name. The forest judges it by its length, how often the kind of
 character changes along it, how much of it dictionary words cover, whether it is part of a path or
-address, whether it is assigned to a name, and the words beside it. It is trained on labelled findings.
+address, and the words beside it. It is trained on labelled findings. Values in the format of a
+well-known kind of key need no verdict.
 """
 
 from __future__ import annotations
@@ -23,8 +24,16 @@ HARMLESS = r"(?i)example|sample|dummy|placeholder|test|hash|sha\d|md5|commit|che
 ASSIGNED = r"""[=:]["']?$"""
 ASSIGNS = r"""^\W*[A-Za-z][\w.-]*["']?[=:]+["']?[^\s/=:"']"""  # A name and its value in one word.
 
-FEATURES = ["length", "changes", "digits", "coverage", "in_path", "harmless_path", "credential_near",
-            "harmless_near", "quoted", "assigned"]
+# Formats of keys that say themselves what they are: of code hosts, cloud and payment services, chats, signed
+# tokens, and the base64 text of private keys.
+KEY_FORMATS = (r"^(gh[pousr]_\w{30,}|github_pat_\w{30,}|glpat-[\w-]{20,}|A[KS]IA[A-Z0-9]{16}|AIza[\w-]{35}"
+               r"|[rs]k_(live|test)_\w{16,}|xox[abeoprs]-[\w-]{10,}|eyJ[\w-]{10,}\.eyJ[\w-]{10,}\.[\w-]+"
+               r"|MII[A-Za-z0-9+/=]{40,})$")
+# Short words in small letters stand where a value is described, not given: ``password: required``.
+PLAIN_WORD = r"^[a-z]{1,12}$"
+
+FEATURES = ["length", "changes", "digits", "coverage", "plain", "in_path", "harmless_path", "credential_near",
+            "harmless_near", "quoted"]
 
 
 def candidates(docs: DataFrame, key: str = "doc_id", text: str = "text", path: str = "source") -> DataFrame:
@@ -80,8 +89,9 @@ def described(found: DataFrame, dictionary: list[str]) -> DataFrame:
         "harmless_path": F.col("path").rlike(HARMLESS).cast("double"),
         "credential_near": F.concat_ws(" ", near, "raw").rlike(CREDENTIAL).cast("double"),
         "harmless_near": F.concat_ws(" ", near, "next").rlike(HARMLESS).cast("double"),
+        "plain": value.rlike(PLAIN_WORD).cast("double"),
         "quoted": F.col("raw").rlike("[\"'`]").cast("double"),
-        "assigned": is_assigned().cast("double")})
+        "assigned": is_assigned(), "known": value.rlike(KEY_FORMATS)})
 
 
 def is_assigned():
@@ -90,18 +100,23 @@ def is_assigned():
 
 
 def labelled_by_assignment(found: DataFrame) -> DataFrame:
-    """Labels for findings where nobody has reviewed any: 1 for a value that the text assigns to a
-    credential's name (``password: ...``), 0 for one that no name is assigned."""
+    """Labels for findings where nobody has reviewed any: 1 for keys of a known format and for values that the
+    text assigns to a credential's name (``password: ...``), 0 for plain words, parts of addresses, values that the
+    text calls harmless or assigns to another name, and null where nothing tells."""
     named = F.concat_ws(" ", "before", "last", "raw").rlike(CREDENTIAL)
-    return found.withColumn("label", (is_assigned() & named & ~F.col("raw").rlike(HARMLESS)).cast("double"))
+    harmless = (F.col("plain") + F.col("in_path") + F.col("harmless_near") > 0) | F.col("raw").rlike(HARMLESS)
+    return found.withColumn("label", F.when(F.col("known"), 1.0).when(
+        F.col("assigned") & named & (F.col("plain") == 0) & ~F.col("raw").rlike(HARMLESS), 1.0).when(
+        harmless | F.col("assigned"), 0.0))
 
 
 def train(findings: DataFrame, trees: int = 30, depth: int = 6, sample: int = 20_000) -> PipelineModel | None:
-    """A forest from described findings with ``label`` (1 secret, 0 not).
+    """A forest from described findings with ``label`` (1 secret, 0 not; others don't count).
 
     About ``sample`` findings of each label are used at most, chosen by a hash. Without findings of
     both labels there is nothing to learn and no model.
     """
+    findings = findings.where("label in (0, 1)")
     counts = {r["label"]: r["count"] for r in findings.groupBy("label").count().collect()}
     if not counts.get(0.0) or not counts.get(1.0):
         return None
@@ -115,15 +130,16 @@ def train(findings: DataFrame, trees: int = 30, depth: int = 6, sample: int = 20
 
 
 def secrets(found: DataFrame, model: PipelineModel | None, least: float = 0.5) -> DataFrame:
-    """The described candidates that the forest takes for secrets: ``doc_id``, ``place``, ``shown``
-    (the value's first four characters), ``length`` and ``score``. Without a model there are none.
+    """The described candidates that the forest takes for secrets or whose format is known: ``doc_id``, ``place``,
+    ``shown`` (the value's first four characters), ``length`` and ``score``. Without a model only the latter.
 
     Null and empty texts have no candidates. Repeated rows are reported each.
     """
     if model is None:
-        scored = found.where(F.lit(False)).withColumn("score", F.lit(0.0))
+        scored = found.withColumn("score", F.lit(0.0))
     else:
         scored = model.transform(found).withColumn("score", vector_to_array("probability")[1])
+    scored = scored.withColumn("score", F.when(F.col("known"), 1.0).otherwise(F.col("score")))
     return scored.where(F.col("score") >= least).select(
         "doc_id", "place", F.substring("value", 1, 4).alias("shown"),
         F.col("length").cast("int").alias("length"), "score")

@@ -5,8 +5,9 @@ characters and the tags it holds. Lines of main text have much text for few tags
 reverse. The ratios are smoothed along the page with a Gaussian, lines are clustered around a
 threshold, and the innermost element that holds all dense lines is the content region. All its lines
 are taken, short ones too, but for parts that name themselves as something else: menus, headers,
-footers, side bars, notices, adverts, forms and comments. A part that holds most of the page's dense
-text or its ``main`` element is taken whatever its name.
+footers, side bars, notices, adverts, forms and comments. A part that holds the page's article or ``main``
+element is taken whatever its name, and so is one that holds most of the dense text of a page without them, unless
+it names itself an advert or a request. Inside an article, only names that never mean a part of it count.
 """
 
 from __future__ import annotations
@@ -47,6 +48,11 @@ MODIFIER = re.compile(
     r"|\S+[_-](?:open|closed|enabled|disabled|on|off|left|right|none|layout|active|visible|hidden))(?!\S)", re.I)
 # Parts that have articles and long texts of their own.
 OTHER_TEXTS = re.compile(r"(?:^|[\s_-])(?:comments?|disqus\w*|replies|reply|related|recommend\w*)(?=$|[\s_-])", re.I)
+# What interrupts a text wherever it stands, however long it is.
+INTERRUPTIONS = re.compile(
+    r"(?:^|[\s_-])(?:ads?|advert\w*|sponsor\w*|promo\w*|newsletter|subscribe|signup|login|cookies?|consent|popup|modal|"
+    r"share|sharing|social|nav\w*|menu|breadcrumbs?|side-?bar\w*|comments?|comment-\w+|disqus\w*|replies|reply|related|"
+    r"recommend\w*|toolbar|pagination|pager)(?=$|[\s_-])", re.I)
 SPREAD = 1.0  # Of the Gaussian, in lines.
 PROSE = 25.0  # Characters for each tag from which a line is dense, however dense others are.
 
@@ -67,6 +73,7 @@ class Lines(HTMLParser):
         self.lines: list[Line] = []
         self.open: list[tuple[str, bool, int]] = []  # Tag, whether left out, number if a container.
         self.others: dict[int, bool] = {}  # By number: other parts, and whether of OTHER_TEXTS.
+        self.interruptions: set[int] = set()
         self.around_main: set[int] = set()
         self.hidden = 0
         self.count = 0
@@ -90,14 +97,18 @@ class Lines(HTMLParser):
         if tag in VOID:
             return
         names = MODIFIER.sub("", " ".join(v for k, v in attrs if k in ("class", "id", "role") and v))
-        hides = tag in LEFT_OUT or any(k == "hidden" for k, _ in attrs)
-        other = tag == "form" or tag not in ("html", "body", "main", "article") and bool(
-            names and OTHER_PARTS.search(names))
+        in_article = any(t == "article" for t, _, _ in self.open)
+        hides = tag in LEFT_OUT and not (in_article and tag == "header") or any(k == "hidden" for k, _ in attrs)
+        interrupts = bool(names and INTERRUPTIONS.search(names))
+        other = tag == "form" or tag not in ("html", "body", "main", "article") and (
+            interrupts or not in_article and bool(names and OTHER_PARTS.search(names)))
         self.hidden += hides
         self.count += 1
         if other:
             self.others[self.count] = bool(OTHER_TEXTS.search(names))
-        if tag == "main":
+            if interrupts:
+                self.interruptions.add(self.count)
+        if tag in ("main", "article") and not any(self.others.get(n) for _, _, n in self.open):
             self.around_main.update(n for _, _, n in self.open)
         self.open.append((tag, hides, self.count if other or tag in CONTAINERS else 0))
         if tag not in INLINE:
@@ -166,7 +177,8 @@ def left_out(page: Lines, lines: list[tuple[Line, str]]) -> set[int]:
         for n in line.region:
             sizes[n] += len(text)
     most = sum(len(text) for _, text in main) / 2
-    out = {n for n in page.others if n in texts_apart or sizes[n] <= most and n not in page.around_main}
+    out = {n for n in page.others if n in texts_apart or n not in page.around_main and (
+        sizes[n] <= most or n in page.interruptions or bool(page.around_main))}
     if all(not out.isdisjoint(line.others) for line, _ in main):
         # Every block of the text is in a part of its own.
         out = {n for n in out if not sizes[n]}

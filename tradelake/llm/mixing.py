@@ -74,8 +74,8 @@ def mix(docs: DataFrame, weights: tuple[float, ...] = (3, 1, 2), share: float =
         most_repeats: float = 2.0,
         schedules: tuple[tuple[float, ...], ...] = ((3, 2, 1, 1), (1, 1, 1, 1), (1, 1, 2, 3)),
         key: str = "doc_id", text: str = "text", source: str = "source") -> DataFrame:
-    """One row per document: ``doc_id``, ``size`` in words, ``source``, ``source_size``, the
-    source's ``target``, ``taken`` (the words the mix takes from the document, repeats counted)
+    """One row per document: ``doc_id``, ``size`` in words, ``source_size``, the source's
+    ``target``, ``taken`` (the words the mix takes from the document, repeats counted), ``source``
     and ``due``, the moments of training, 0 to 1, at which it is read.
 
     A source is read in passes over its documents in a fixed random order until its target is
@@ -112,8 +112,8 @@ def mix(docs: DataFrame, weights: tuple[float, ...] = (3, 1, 2), share: float =
         parts[p] > 0, due_moment((p * F.col("source_size") + F.col("place")) / F.col("target"),
                                  F.col("schedule"))))
     return placed.select(
-        "doc_id", "size", "source", "source_size", "target",
-        F.aggregate(parts, F.lit(0).cast("long"), lambda a, n: a + n).alias("taken"),
+        "doc_id", "size", "source_size", "target",
+        F.aggregate(parts, F.lit(0).cast("long"), lambda a, n: a + n).alias("taken"), "source",
         F.filter(moments, lambda m: m.isNotNull()).alias("due"))
 
 

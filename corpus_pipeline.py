@@ -12,7 +12,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 
 from tradelake.llm import decontaminate, mixing, quality, simhash, tokens
-from tradelake.llm.frames import shared_folder, table
+from tradelake.llm.frames import STORED_ORDER, shared_folder, table
 from tradelake.llm.jobs import tokenizer_file
 
 
@@ -39,7 +39,7 @@ def mix_sources(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 def write_tokens(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """The index of the token corpus, written in the order in which the documents are stored: that
     of the mix."""
-    return tokens.tokenized(docs, tokenizer_file(), order=("_metadata.file_name", "_metadata.row_index"))
+    return tokens.tokenized(docs, tokenizer_file(), order=STORED_ORDER)
 
 
 STAGES = [

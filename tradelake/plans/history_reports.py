@@ -108,8 +108,8 @@ def forecast(series: DataFrame) -> DataFrame:
     previous = F.lag("fee", 1).over(months)
     moved = F.try_divide(F.lag("fee", 12).over(months), F.lag("fee", 13).over(months))
     ways = {"by_month": previous, "by_quarter": F.avg("fee").over(months.rowsBetween(-3, -1)),
-            "by_year": previous * F.coalesce(
-                F.greatest(F.lit(1 / SEASONAL_LIMIT), F.least(F.lit(SEASONAL_LIMIT), moved)), F.lit(1.0))}
+            "by_year": previous * F.greatest(
+                F.lit(1 / SEASONAL_LIMIT), F.least(F.lit(SEASONAL_LIMIT), F.coalesce(moved, F.lit(1.0))))}
     tried = series.select(*key, "month", "fee").unionByName(ahead).withColumns(ways)
     for way in ways:
         tried = tried.withColumn(f"{way}_error", F.coalesce(

@@ -30,6 +30,8 @@ ship_by_value(__name__)
 
 # Multiplies a word's hash by its place in a gram; odd, so that powers can be undone.
 BASE = 0x9E3779B97F4A7C15
+# Stands for a null id: pandas would turn a column with nulls into floating-point numbers.
+NO_ID = -(1 << 63)
 SUFFIXES = "gram long, after binary, before binary, doc_id long, place int"
 MATCHES = f"{SUFFIXES}, begins int, ends int, other_id long, edge boolean, unsure boolean"
 
@@ -75,7 +77,7 @@ def common(a: bytes, b: bytes) -> int:
 def compare(rows: pd.DataFrame, gram: int, reach: int) -> pd.DataFrame:
     """Sorted suffixes with the match they have with the nearest ones of other documents, or with any
     others that share ``gram + reach`` words."""
-    keys, docs = rows["gram"].to_numpy(), rows["doc_id"].fillna(-1 << 62).to_numpy()
+    keys, docs = rows["gram"].to_numpy(), rows["doc_id"].to_numpy()
     n = len(rows)
     first = np.ones(n, bool)
     first[1:] = (keys[1:] != keys[:-1]) | (docs[1:] != docs[:-1])
@@ -94,10 +96,12 @@ def compare(rows: pd.DataFrame, gram: int, reach: int) -> pd.DataFrame:
     # A gram's first or last rows may lie outside these, so its longer matches are sought later.
     known = ends >= 0
     run = np.cumsum(np.append(True, keys[1:] != keys[:-1])) - 1
-    unsure = known & ((run == 0) | (run == run[-1])) & (reach > 0)
+    # A match that already covers all the words around the gram can't grow.
     open_end = np.zeros(n, bool)
-    for i in np.flatnonzero(known & ~unsure) if reach else ():
+    for i in np.flatnonzero(known) if reach else ():
         open_end[i] = begins[i] > place[i] - len(left[i]) // 2 or ends[i] < place[i] + gram + len(right[i]) // 2
+    unsure = open_end & ((run == 0) | (run == run[-1]))
+    open_end &= ~unsure
     more = (np.bincount(run) > 2) & (np.bincount(run, open_end) > 0)
     at = np.flatnonzero(more[run] & known & ~unsure)
     if len(at):
@@ -163,8 +167,7 @@ def compare_sorted(gram: int, reach: int, whole: bool = True):
             if not len(batch):
                 continue
             held = batch if held is None else pd.concat([held, batch], ignore_index=True)
-            same = ((held["gram"] == held["gram"].iloc[-1])
-                    & (held["doc_id"].fillna(-1 << 62) == held["doc_id"].fillna(-1 << 62).iloc[-1])).to_numpy()
+            same = ((held["gram"] == held["gram"].iloc[-1]) & (held["doc_id"] == held["doc_id"].iloc[-1])).to_numpy()
             tail = len(held) - int(np.argmin(same[::-1])) if not same.all() else 0
             if not tail:
                 continue
@@ -222,7 +225,8 @@ def repeated_passages(docs: DataFrame, least_words: int = 50, key: str = "doc_id
                 yield pd.DataFrame({"gram": keys, "after": b"", "before": b"", "doc_id": rows["doc_id"].to_numpy()[row],
                                     "place": rows["place"].to_numpy()[row] - before})
 
-    kept = docs.select(F.col(key).cast("long").alias("doc_id"), F.col(text).alias("text")).mapInPandas(cut, SUFFIXES)
+    kept = docs.select(F.coalesce(F.col(key).cast("long"), F.lit(NO_ID)).alias("doc_id"), F.col(text).alias("text"))
+    kept = kept.mapInPandas(cut, SUFFIXES)
     found = matches(kept, gram, window - 1)
     again = found.where("unsure").select("gram", "after", "before", "doc_id", "place").mapInPandas(cut_again, SUFFIXES)
     spans = (found.unionByName(matches(again, least_words, 0))
@@ -235,4 +239,6 @@ def repeated_passages(docs: DataFrame, least_words: int = 50, key: str = "doc_id
     return (joined.groupBy("doc_id", "part").agg(
                 F.min("begins").cast("long").alias("start"), F.max("ends").cast("long").alias("end"),
                 F.min("other_id").alias("other_id"))
-            .select("doc_id", "start", (F.col("end") - F.col("start")).alias("n_words"), "other_id"))
+            .select(F.nullif("doc_id", F.lit(NO_ID)).alias("doc_id"), "start",
+                    (F.col("end") - F.col("start")).alias("n_words"),
+                    F.nullif("other_id", F.lit(NO_ID)).alias("other_id")))

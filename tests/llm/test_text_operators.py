@@ -345,3 +345,83 @@ def test_short_and_plain_passwords_are_found(spark):
     found = secrets.described(secrets.candidates(docs(spark, texts)), [])
     got = {r.doc_id for r in secrets.secrets(found, secrets.train(secrets.labelled_by_assignment(found))).collect()}
     assert got == {*range(0, 400, 4), 400, 401, 402}
+
+
+def test_known_keys_need_no_name(spark):
+    # Keys and passwords are made up for the test.
+    kinds = [lambda i: f"token = {xxhash.xxh128_hexdigest(str(i))}", lambda i: f"see www.example{i}.com/page/{i}"]
+    texts = [" ".join(words(i, 20) + [kinds[i % 2](i)]) for i in range(400)]
+    keys = ["ghp_" + "a1B2c3D4e5" * 4, "AKIA" + "Q7W8E9R0" * 2, "MIIEow" + "x8Kd+/0aB" * 7]
+    texts += [f"left in the text {k} by mistake" for k in keys]
+    texts += [f"the form says {t} and so on" for t in ("password: required", "auth: none", "secret: nobody")]
+    found = secrets.described(secrets.candidates(docs(spark, texts)), [])
+    got = {r.doc_id for r in secrets.secrets(found, secrets.train(secrets.labelled_by_assignment(found))).collect()}
+    assert got == {*range(0, 400, 2), 400, 401, 402}
+
+
+def test_interruptions_go_and_parts_of_the_article_stay():
+    story = "The story is told in a short paragraph."
+    notice = "We and our partners use cookies for many purposes, which you can read about here at length. " * 9
+    for names in ("cookie-notice", "ad-slot", "newsletter"):
+        for page in (f"<article><p>{story}</p></article><div class='{names}'><p>{notice}</p></div>",
+                     f"<article><p>{story}</p><div class='{names}'><p>{notice}</p></div></article>",
+                     f"<div class=content><p>{story}</p></div><div class='{names}'><p>{notice}</p></div>"):
+            assert pages.main_text(f"<body>{page}</body>") == story
+    assert pages.main_text(f"""<body><header><h1>The paper</h1></header><article><header><h1>Title</h1></header>
+        <p>{story}</p><div class=legal><p>What the law says on it.</p></div><p class=notice>An earlier version was wrong.</p>
+        </article></body>""") == f"Title\n{story}\nWhat the law says on it.\nAn earlier version was wrong."
+
+
+def plain_distance(item, text):
+    """The fewest edits that turn ``item`` into any stretch of ``text``."""
+    row = [0] * (len(text) + 1)
+    for i, c in enumerate(item, 1):
+        new = [i]
+        for j, d in enumerate(text, 1):
+            new.append(min(row[j - 1] + (c != d), row[j] + 1, new[-1] + 1))
+        row = new
+    return min(row)
+
+
+def test_leaks_among_repeated_signs_equal_a_plain_search():
+    rng = random.Random(11)
+    parts = ["_" * 30, "=" * 25, "ha " * 9, "what is", "the name of", "this thing", "q", " "]
+    made = lambda n: decontaminate.normal("".join(rng.choices(parts, k=n))).decode()
+    items = [(str(i), t) for i, t in enumerate({made(rng.randint(2, 5)) for _ in range(25)}) if len(t) >= 40]
+    index = decontaminate.Items(items)
+    for _ in range(60):
+        text = made(rng.randint(0, 6)) + rng.choice(items)[1][rng.randint(0, 3):] + made(rng.randint(0, 3))
+        text = decontaminate.normal(text).decode()
+        found = {i for i, *_ in index.search(text)}
+        assert found == {i for i, t in items if plain_distance(t, text) <= decontaminate.allowed_edits(len(t))}
+
+
+def test_long_runs_are_searched_in_stretches():
+    item = "fill in the blank: " + "_" * 60 + " is the capital of this country"
+    index = decontaminate.Items([("1", item), ("2", "=" * 60)])
+    text = "=" * 100_000 + item + " and " + "x" * 70_000 + item
+    found = list(index.search(text))
+    # A start may be off by the edits that are allowed.
+    near = decontaminate.allowed_edits(len(item))
+    starts = [start for i, start, _, _ in found if i == "1"]
+    assert len(starts) == 2 and all(abs(a - b) <= near for a, b in zip(starts, (100_000, 170_005 + len(item))))
+    assert any(i == "2" for i, *_ in found)
+
+
+def test_null_ids_leave_others_alone(spark):
+    big = (1 << 53) + 1
+    text = " ".join(words(80, 90))
+    table = docs(spark, [text, text, text], [None, big, big - 1])
+    assert {r.doc_id for r in repeats.repeated_passages(table).collect()} == {None, big, big - 1}
+    items = spark.createDataFrame([(None, text[:200]), (big, text[200:400])], "item_id long, text string")
+    assert {(r.doc_id, r.item_id) for r in decontaminate.contaminated(table, items).collect()} == {
+        (d, i) for d in (None, big, big - 1) for i in (None, big)}
+
+
+def test_insults_that_clean_texts_have_too_are_learned(spark):
+    # Made up for the test as the word that marks toxic rows; one clean row in a hundred has it.
+    texts = [" ".join(words(i, 30) + (["blockhead"] if i % 4 == 0 and i % 5 < 3 or i % 400 == 1 else [])) for i in range(2000)]
+    marked = labels(spark, [(i, 1, int(i % 4 == 0)) for i in range(2000)])
+    lexicon, boundary = toxicity.learn(docs(spark, texts).join(marked, "doc_id"))
+    [row] = toxicity.score(docs(spark, ["you are a blockhead and " + " ".join(words(5000, 25))]), lexicon, boundary).collect()
+    assert row.score >= 0.7

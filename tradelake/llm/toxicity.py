@@ -20,7 +20,7 @@ import ahocorasick
 import pandas as pd
 from pyspark.sql import DataFrame, functions as F
 
-from tradelake.llm.frames import Plain, ship_by_value
+from tradelake.llm.frames import Plain, settled, ship_by_value
 
 ship_by_value(__name__)
 
@@ -33,6 +33,7 @@ HOMOGLYPHS = {
 DIGITS = {"0": "o", "1": "i", "3": "e", "4": "a", "5": "s", "7": "t", "8": "b", "@": "a", "$": "s"}
 
 SHORTEST, LONGEST = 4, 12  # Of word beginnings; whole words have any length.
+SAMPLE = 10_000  # Documents of each label that are learned from.
 HALF_LENGTH = 50  # Words at which the length begins to count in full.
 
 
@@ -137,21 +138,28 @@ def surprise(bad, good, all_bad: int, all_good: int):
     return 2 * (part(bad, n * share) + part(good, n * (1 - share)))
 
 
-def learn(labelled: DataFrame, sample: int = 10_000, terms: int = 20_000, min_documents: int = 5,
-          min_surprise: float = 30.0, min_ratio: float = 60.0) -> tuple[Lexicon, float]:
+def sampled(labels: DataFrame, sample: int = SAMPLE) -> DataFrame:
+    """About ``sample`` rows of each label (1 or 0; others don't count), or all where it has fewer, chosen by a
+    hash of ``doc_id``."""
+    labels = labels.where("toxic in (0, 1)")
+    sizes = {r["toxic"]: r["count"] for r in labels.groupBy("toxic").count().collect()}
+    chance = F.pmod(F.xxhash64(F.lit("toxicity"), "doc_id"), F.lit(1 << 40)) / F.lit(float(1 << 40))
+    return labels.where(chance < F.when(F.col("toxic") == 1, sample / sizes.get(1, 1)).otherwise(
+        sample / sizes.get(0, 1)))
+
+
+def learn(labelled: DataFrame, sample: int | None = SAMPLE, terms: int = 20_000, min_documents: int = 5,
+          min_surprise: float = 30.0) -> tuple[Lexicon, float]:
     """The lexicon and the density at which a text is as likely toxic as not.
 
-    ``labelled`` has ``doc_id``, ``text`` and ``toxic`` (1 or 0; others don't count). At most about
-    ``sample`` documents of each label are used, chosen by a hash of the id. A term must occur in
-    ``min_documents`` toxic ones, be ``min_ratio`` times as common there as in others, and so seldom
-    by chance as ``min_surprise`` says: at 30, for one term in twenty million. Where no document is
-    toxic, the lexicon is empty.
+    ``labelled`` has ``doc_id``, ``text`` and ``toxic`` (1 or 0; others don't count). About ``sample``
+    documents of each label are learned from; None takes all, for rows that were sampled before. A term must
+    occur in ``min_documents`` toxic ones, and be more common there than chance allows: ``min_surprise`` is 30
+    for one term in twenty million. At most the ``terms`` most telling ones are learned, and 2,000 exception
+    phrases. Where no document is toxic, the lexicon is empty.
     """
     labelled = labelled.where("toxic in (0, 1)").select("doc_id", "text", "toxic")
-    sizes = {r["toxic"]: r["count"] for r in labelled.groupBy("toxic").count().collect()}
-    chance = F.pmod(F.xxhash64(F.lit("toxicity"), "doc_id"), F.lit(1 << 40)) / F.lit(float(1 << 40))
-    chosen = labelled.where(chance < F.when(F.col("toxic") == 1, sample / sizes.get(1, 1)).otherwise(
-        sample / sizes.get(0, 1)))
+    chosen = settled(labelled if sample is None else sampled(labelled, sample))
 
     def spread(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
@@ -171,7 +179,7 @@ def learn(labelled: DataFrame, sample: int = 10_000, terms: int = 20_000, min_do
                     F.sum(F.when(F.col("toxic") == 0, F.col("n")).otherwise(0)).alias("good")))
     ratio = ((F.col("bad") + 0.5) / (bad + 1)) / ((F.col("good") + 0.5) / (good + 1))
     rows = (counted.where(F.col("bad") >= min_documents).withColumn("ratio", ratio)
-            .where(F.col("bad") / bad >= min_ratio * F.col("good") / good)
+            .where(F.col("bad") / bad > F.col("good") / good)
             .where(surprise(F.col("bad"), F.col("good"), bad, good) >= min_surprise)
             .orderBy(F.desc(F.col("bad") * F.log("ratio")), "term").limit(terms).collect())
     # A longer beginning adds nothing to a shorter one that is as telling.

@@ -62,28 +62,27 @@ def numbered(rows: DataFrame, group: str, order: list[str], out: str) -> DataFra
 def parents(nodes: DataFrame, run: int) -> DataFrame:
     """One level up: every ``run`` consecutive nodes of a tree hashed into one."""
     members = F.sort_array(F.collect_list(F.struct("place", "digest")))
-    return (nodes.groupBy("tree", F.floor(F.col("place") / run).alias("place")).agg(members.alias("members"))
-            .select("tree", "place", F.unhex(joined_hash(F.col("members.digest"))).alias("digest"),
+    return (nodes.groupBy("tree", F.floor(F.col("place") / run).alias("place"), F.ceil(F.col("size") / run).alias("size"))
+            .agg(members.alias("members"))
+            .select("tree", "place", "size", F.unhex(joined_hash(F.col("members.digest"))).alias("digest"),
                     F.col("members.digest").alias("children")))
 
 
-def grow(nodes: DataFrame, run: int) -> tuple[DataFrame | None, DataFrame]:
-    """All levels above ``nodes`` (``tree``, ``place``, ``digest``) and each tree's root.
+def grow(nodes: DataFrame, most: int, run: int) -> tuple[DataFrame | None, DataFrame]:
+    """All levels above ``nodes`` (``tree``, its ``size``, ``place`` and ``digest``) and each tree's root.
 
-    Trees of one node are their own root. An inner node has its ``level`` and its ``children``.
+    ``most`` is the size of the largest tree. Trees of one node are their own root. An inner node has its
+    ``level`` and its ``children``.
     """
     inner, roots, level = None, None, 0
     while True:
-        sizes = nodes.groupBy("tree").agg(F.max("place").alias("last"))
-        done = sizes.where("last = 0").select("tree")
-        top = nodes.join(done, "tree").select("tree", F.lit(level).alias("level"), "digest")
+        top = nodes.where("size = 1").select("tree", F.lit(level).alias("level"), "digest")
         roots = top if roots is None else roots.unionByName(top)
-        if sizes.where("last > 0").isEmpty():
+        if most <= 1:
             return inner, roots
-        level += 1
-        found = settled(parents(nodes.join(done, "tree", "left_anti"), run).withColumn("level", F.lit(level)))
-        inner = found if inner is None else inner.unionByName(found)
-        nodes = found.select("tree", "place", "digest")
+        level, most = level + 1, -(-most // run)
+        nodes = settled(parents(nodes.where("size > 1"), run).withColumn("level", F.lit(level)))
+        inner = nodes if inner is None else inner.unionByName(nodes)
 
 
 def hops_of(inner: DataFrame, run: int) -> DataFrame:
@@ -132,11 +131,14 @@ def manifest(docs: DataFrame, fields: tuple[str, ...] = FIELDS, key: str = "doc_
         F.coalesce(F.concat(F.lit("="), F.col(source).cast("string")), F.lit("")).alias("named"),
         *[value.alias(name) for name, value in also.items()]))
     leaves = numbered(leaves, "named", ["doc_id", "leaf"], "place")
-    sources = numbered(leaves.select("named").distinct().withColumn("all", F.lit(0)), "all", ["named"], "tree")
-    leaves = settled(leaves.join(sources.select("named", "tree"), "named"))
-    inner, subroots = grow(leaves.select("tree", "place", F.unhex("leaf").alias("digest")), run)
+    sources = settled(numbered(leaves.groupBy("named").agg(F.count("*").alias("size")).withColumn("all", F.lit(0)),
+                               "all", ["named"], "tree"))
+    n_sources, largest = sources.agg(F.count("*"), F.coalesce(F.max("size"), F.lit(0))).first()
+    leaves = settled(leaves.join(sources.select("named", "tree", "size"), "named"))
+    inner, subroots = grow(leaves.select("tree", "size", "place", F.unhex("leaf").alias("digest")), largest, run)
     subroots = settled(subroots)
-    above, root = grow(subroots.select(F.lit(TOP).cast("long").alias("tree"), F.col("tree").alias("place"), "digest"), run)
+    above, root = grow(subroots.select(F.lit(TOP).cast("long").alias("tree"), F.lit(n_sources).alias("size"),
+                                       F.col("tree").alias("place"), "digest"), n_sources, run)
     height = subroots.agg(F.max("level")).first()[0] or 0
     hops = hops_of(inner, run) if inner is not None else None
     if above is not None:

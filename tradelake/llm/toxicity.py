@@ -14,6 +14,7 @@ from __future__ import annotations
 
 import math
 import unicodedata
+from collections import Counter
 from collections.abc import Iterator
 
 import ahocorasick
@@ -115,15 +116,15 @@ def learn_exceptions(chosen: DataFrame, lexicon: Lexicon, bad: int, good: int,
     """Phrases around hits that are no more common in toxic documents than in others."""
     def spread(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            found = []
+            counts: Counter[tuple[str, int]] = Counter()
             for toxic, text in zip(batch["toxic"], batch["text"]):
                 plain = folded(text)
-                found += [(p, int(toxic)) for p in {
-                    p for at in lexicon.hits(plain) for p in phrases_at(plain, at)}]
-            yield pd.DataFrame(found, columns=["phrase", "toxic"])
+                counts.update({(p, int(toxic)) for at in lexicon.hits(plain) for p in phrases_at(plain, at)})
+            yield pd.DataFrame([(*x, n) for x, n in counts.items()], columns=["phrase", "toxic", "n"])
 
-    rows = (chosen.mapInPandas(spread, "phrase string, toxic int").groupBy("phrase")
-            .agg(F.count_if(F.col("toxic") == 1).alias("bad"), F.count_if(F.col("toxic") == 0).alias("good"))
+    of = lambda label: F.sum(F.when(F.col("toxic") == label, F.col("n")).otherwise(0))
+    rows = (chosen.mapInPandas(spread, "phrase string, toxic int, n long").groupBy("phrase")
+            .agg(of(1).alias("bad"), of(0).alias("good"))
             .where((F.col("good") >= 3) & (F.col("bad") / bad <= F.col("good") / good))
             .orderBy(F.desc("good"), "phrase").limit(most).collect())
     return tuple(r["phrase"] for r in rows)
@@ -149,13 +150,13 @@ def sampled(labels: DataFrame, sample: int = SAMPLE) -> DataFrame:
 
 
 def learn(labelled: DataFrame, sample: int | None = SAMPLE, terms: int = 20_000, min_documents: int = 5,
-          min_surprise: float = 30.0) -> tuple[Lexicon, float]:
+          min_surprise: float = 30.0, min_ratio: float = 5.0) -> tuple[Lexicon, float]:
     """The lexicon and the density at which a text is as likely toxic as not.
 
     ``labelled`` has ``doc_id``, ``text`` and ``toxic`` (1 or 0; others don't count). About ``sample``
     documents of each label are learned from; None takes all, for rows that were sampled before. A term must
-    occur in ``min_documents`` toxic ones, and be more common there than chance allows: ``min_surprise`` is 30
-    for one term in twenty million. At most the ``terms`` most telling ones are learned, and 2,000 exception
+    occur in ``min_documents`` toxic ones, be ``min_ratio`` times as common there as in others, and so seldom by
+    chance as ``min_surprise`` says: at 30, for one term in twenty million. At most the ``terms`` most telling ones are learned, and 2,000 exception
     phrases. Where no document is toxic, the lexicon is empty.
     """
     labelled = labelled.where("toxic in (0, 1)").select("doc_id", "text", "toxic")
@@ -179,7 +180,7 @@ def learn(labelled: DataFrame, sample: int | None = SAMPLE, terms: int = 20_000,
                     F.sum(F.when(F.col("toxic") == 0, F.col("n")).otherwise(0)).alias("good")))
     ratio = ((F.col("bad") + 0.5) / (bad + 1)) / ((F.col("good") + 0.5) / (good + 1))
     rows = (counted.where(F.col("bad") >= min_documents).withColumn("ratio", ratio)
-            .where(F.col("bad") / bad > F.col("good") / good)
+            .where(F.col("bad") / bad >= min_ratio * F.col("good") / good)
             .where(surprise(F.col("bad"), F.col("good"), bad, good) >= min_surprise)
             .orderBy(F.desc(F.col("bad") * F.log("ratio")), "term").limit(terms).collect())
     # A longer beginning adds nothing to a shorter one that is as telling.

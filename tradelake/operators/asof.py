@@ -33,17 +33,18 @@ def hourly_quote_index(quotes: DataFrame, max_age_hours: int) -> DataFrame:
                          F.when(own, F.col("earlier")).otherwise(F.col("last")).alias("before"))
 
 
-def latest_quote_within(trades: DataFrame, quotes: DataFrame, max_age_hours: int = 24) -> DataFrame:
+def latest_quote_within(trades: DataFrame, quotes: DataFrame, max_age_hours: int = 24,
+                        keep_unpriced: bool = False) -> DataFrame:
     """Trades (all columns kept) with ``preco_cotacao`` and ``timestamp_cotacao`` of the latest
     quote at or before ``data_hora`` and at most ``max_age_hours`` older; trades without one
-    are dropped."""
-    joined = trades.join(hourly_quote_index(quotes, max_age_hours), _KEYS)
+    are dropped, or have NULLs there with ``keep_unpriced``."""
+    joined = trades.join(hourly_quote_index(quotes, max_age_hours), _KEYS, "left" if keep_unpriced else "inner")
     eligible = F.filter(F.col("in_hour"), lambda q: q["t"] <= F.col("data_hora"))
     best_in_hour = F.array_max(eligible)
     chosen = F.coalesce(best_in_hour, F.col("before"))
     oldest = F.col("data_hora") - F.make_dt_interval(hours=F.lit(max_age_hours))
-    return (joined.withColumn("__q", chosen)
-            .filter(F.col("__q").isNotNull() & (F.col("__q.t") >= oldest))
+    found = joined.withColumn("__q", F.when(chosen["t"] >= oldest, chosen))
+    return ((found if keep_unpriced else found.filter(F.col("__q").isNotNull()))
             .withColumn("preco_cotacao", F.col("__q.p"))
             .withColumn("timestamp_cotacao", F.col("__q.t"))
             .drop("__q", "in_hour", "before"))

@@ -87,6 +87,10 @@ QUERIES = {
     "customer_segment_migration": lakehouse_jobs.customer_segment_migration,
     "quarantine_replay": lakehouse_jobs.quarantine_replay,
     "customer_erasure": lakehouse_jobs.customer_erasure,
+    "customer_activity_shifts": history_reports.customer_activity_shifts,
+    "cross_sell_scores": models.cross_sell_scores,
+    "faulty_quote_impact": lakehouse_jobs.faulty_quote_impact,
+    "fee_ledger": lakehouse_jobs.fee_ledger,
     "silver_trades_batch": layers.silver_trades_batch,
     "silver_quotes_batch": layers.silver_quotes_batch,
     "silver_customers_batch": layers.silver_customers_batch,

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from ..functions import fee_revenue, gross_value, money_sum, parse_timestamp, utc_month
 from ..functions.symbols import btc_feed_symbol, commodity_symbol
-from ..operators import asof, fifo, latest, quality
+from ..operators import activity_shifts, asof, fifo, latest, quality
 from ..sources.lakehouse import reliable_checkpoint
 from .flow import Flow
 
@@ -154,3 +154,11 @@ def customer_fifo_gains(spark: SparkSession, data_dir: str) -> DataFrame:
                            F.col("preco_cotacao").alias("preco")).unionByName(
         settled_trades(flow).select(*columns, F.col("trade_id").cast("string").alias("trade_id"), "preco"))
     return fifo.gains(reliable_checkpoint(trades))
+
+
+def customer_activity_shifts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The day on which each customer's trading level changed most, with the rates before and after it."""
+    # One row per customer and day: small beside the trades, and read twice.
+    days = reliable_checkpoint(earning_rows(Flow(spark, data_dir)).groupBy(
+        "cliente_id", F.to_date("data_hora").alias("day")).agg(F.count(F.lit(1)).alias("trades")))
+    return activity_shifts.largest_shift(days, days.agg(F.max("day")).scalar())

@@ -14,11 +14,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from .. import schemas
-from ..functions import parse_timestamp
-from ..operators import latest, pricing, quality, repair
+from ..functions import fee_revenue, gross_value, parse_timestamp
+from ..operators import asof, latest, ledger, pricing, quality, repair, sound_quotes
 from ..sources import storage
 from ..sources.lakehouse import TABLE_COMMENTS, root_for_source
-from ..streaming import stateful, versioned
+from ..streaming import fee_ledger as ledger_stream, stateful, versioned
 from ..streaming.flow import (GOLD_RANKING, SILVER_CUSTOMERS, SILVER_QUOTES, SILVER_REVENUE, SILVER_TRADES,
                               StreamingFlow)
 from . import history_reports, models, quality_reports
@@ -267,3 +267,30 @@ def customer_segment_migration(spark: SparkSession, data_dir: str) -> DataFrame:
         models.customer_months(rows)))
     _replace(spark, data_dir, "gold", "cluster_moves", models.cluster_moves(clustered))
     return clustered
+
+
+def fee_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Book the fees of trade deliveries that are new, with reversals for corrected trades, and return the
+    append-only ledger."""
+    return ledger_stream.refresh(StreamingFlow(spark, data_dir)).select(*ledger.COLUMNS)
+
+
+def faulty_quote_impact(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every revenue row priced with a faulty quote, beside the fee that the latest sound quote gives.
+
+    The faulty quotes are kept in silver's faulty_quotes.
+    """
+    flow = Flow(spark, data_dir)
+    judged = _replace(spark, data_dir, "silver", "judged_quotes", sound_quotes.judged(flow.quotes()))
+    faulty = _replace(spark, data_dir, "silver", "faulty_quotes", judged.where("faulty").drop("faulty"))
+    # Few quotes are faulty, so only their own hours are priced, not all revenue.
+    distorted = pricing.silver_revenue(flow.trades(), faulty, flow.customers(), flow.fee_rate)
+    columns = ["transaction_id", "cliente_id", "asset_symbol", "data_hora", "quantidade", "timestamp_cotacao",
+               "preco_cotacao", "fee_revenue"]
+    used = distorted.select("data_hora_aproximada", *columns).withColumnsRenamed(
+        {"timestamp_cotacao": "used_time", "preco_cotacao": "used_price"})
+    sound = asof.latest_quote_within(used, judged.where("not faulty"), keep_unpriced=True)
+    return sound.withColumnsRenamed({"timestamp_cotacao": "sound_time", "preco_cotacao": "sound_preco"}).withColumnsRenamed(
+        {"used_time": "timestamp_cotacao", "used_price": "preco_cotacao"}).select(
+        *columns, "sound_preco",
+        fee_revenue(gross_value(F.col("quantidade"), F.col("sound_preco")), flow.fee_rate).alias("sound_fee"))

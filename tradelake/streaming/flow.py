@@ -214,24 +214,25 @@ class StreamingFlow:
         with self.taking(*feeds, reader="bronze"):
             self._run_together([self._bronze_job(feed) for feed in feeds])
 
-    def _bronze_stream(self, feed: str) -> DataFrame:
+    def bronze_stream(self, feed: str) -> DataFrame:
+        """The rows of a feed's bronze table as a stream."""
         return self._stream_of("bronze", schemas.BRONZE_TABLES[feed], _with_ingested_at(schemas.FEEDS[feed]))
 
     # ------------------------------------------------------------ silver
 
     def _silver_trades_job(self):
-        shaped = conform.unified_trades(self._bronze_stream("transaction_btc"),
-                                        self._bronze_stream("transaction_commodities"), unified=self.unified_symbols)
+        shaped = conform.unified_trades(self.bronze_stream("transaction_btc"),
+                                        self.bronze_stream("transaction_commodities"), unified=self.unified_symbols)
         return shaped, "silver", SILVER_TRADES, self.keeping(quality.trade_rules(), "silver", SILVER_TRADES)
 
     def _silver_quotes_job(self):
-        shaped = conform.unified_quotes(self._bronze_stream("quotation_btc"),
-                                        self._bronze_stream("quotation_yfinance"))
+        shaped = conform.unified_quotes(self.bronze_stream("quotation_btc"),
+                                        self.bronze_stream("quotation_yfinance"))
         rules = quality.quote_rules(conform.as_of_column(self.as_of))
         return shaped, "silver", SILVER_QUOTES, self.keeping(rules, "silver", SILVER_QUOTES)
 
     def _silver_customers_job(self):
-        shaped = conform.customer_dimension(self._bronze_stream("customer_feed"))
+        shaped = conform.customer_dimension(self.bronze_stream("customer_feed"))
         return shaped, "silver", SILVER_CUSTOMERS, self.keeping(quality.customer_rules(), "silver", SILVER_CUSTOMERS)
 
     def silver_trades(self) -> None:

@@ -118,6 +118,16 @@ def test_dedup_state_survives_restart(spark, small):
     same_rows(out, expected)
 
 
+def test_stream_state_is_kept_on_disk(spark, tmp_path):
+    """Also in a session that was set up with Spark's default, whose state takes an executor's memory."""
+    name = "spark.sql.streaming.stateStore.providerClass"
+    spark.conf.set(name, "org.apache.spark.sql.execution.streaming.state.HDFSBackedStateStoreProvider")
+    for feed in schemas.TRADE_FEEDS:
+        _land(spark.createDataFrame([], schemas.FEEDS[feed]), str(tmp_path), feed, "part=0")
+    StreamingFlow(spark, str(tmp_path), root=str(tmp_path / "lake"))
+    assert spark.conf.get(name).endswith("RocksDBStateStoreProvider")
+
+
 def test_files_with_old_dates_are_ingested(spark, tmp_path):
     """Rows made up for the test land in two files, the second dated a month before the first."""
     import os

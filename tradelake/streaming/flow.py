@@ -32,7 +32,7 @@ from .. import schemas
 from ..functions.money import FEE_RATE
 from ..operators import conform, quality, running_totals, segmentation
 from ..operators.pricing import silver_revenue
-from ..session import ensure_utc
+from ..session import ensure_utc, keep_state_on_disk
 from ..sources import csv_files
 from ..sources.feeds import read_feed_stream, table_file_stamp
 from ..sources import storage
@@ -82,6 +82,7 @@ class StreamingFlow:
 
     def __post_init__(self) -> None:
         ensure_utc(self.spark)
+        keep_state_on_disk(self.spark)
         self.layout = Layout.current(self.spark, self.root or root_for_source(self.spark, self.source_dir))
 
     # ------------------------------------------------------------ plumbing

@@ -10,7 +10,7 @@ import xxhash
 
 import corpus_pipeline
 from tests.llm.helpers import docs, words
-from tradelake.llm import (decontaminate, language, mixing, pages, quality, repeats, secrets, simhash,
+from tradelake.llm import (decontaminate, jobs, language, mixing, pages, quality, repeats, secrets, simhash,
                            tokens, toxicity)
 
 ODD = [None, "", " \n\t ", "one", "a b c d e f g h i j k l", " ".join(["same"] * 40),
@@ -128,6 +128,20 @@ def test_mix_meets_its_targets(spark):
     assert mixing.mix(table.limit(0)).count() == 0
 
 
+def test_places_follow_the_training_order(spark, tmp_path):
+    texts = [" ".join(words(i, i % 40)) for i in range(300)]
+    docs(spark, texts, sources=["abc"[i % 3] for i in range(300)]).write.parquet(str(tmp_path / "documents.parquet"))
+    rows = jobs.source_mix(spark, str(tmp_path)).collect()
+    assert len(rows) == 300 and all(len(r.starts) == len(r.due) for r in rows)
+    read = 0
+    for _, _, start, words_read in sorted(
+            (due, r.doc_id, start, min(r["size"], r.taken - i * r["size"]))
+            for r in rows for i, (due, start) in enumerate(zip(r.due, r.starts))):
+        assert start == read
+        read += words_read
+    assert read == sum(r.taken for r in rows)
+
+
 def test_due_moments_follow_the_schedule(spark):
     from pyspark.sql import functions as F
     line = F.array(F.lit(3.0), F.lit(1.0))

@@ -28,8 +28,8 @@ def tokenizer_file(name: str = TOKENIZER) -> str:
 
 
 def source_mix(spark: SparkSession, folder: str) -> DataFrame:
-    """How many words to take from each document, and when, to mix sources 3 : 1 : 2."""
-    return mixing.mix(table(spark, folder, "documents"))
+    """How many words to take from each document to mix sources 3 : 1 : 2, and its places in the training order."""
+    return mixing.with_places(mixing.mix(table(spark, folder, "documents")))
 
 
 def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:

@@ -117,6 +117,37 @@ def mix(docs: DataFrame, weights: tuple[float, ...] = (3, 1, 2), share: float =
         F.filter(moments, lambda m: m.isNotNull()).alias("due"))
 
 
+def _in_order(readings: DataFrame) -> DataFrame:
+    """Readings sorted by the moment they are due, partition after partition."""
+    return readings.repartitionByRange("_due", "doc_id").sortWithinPartitions("_due", "doc_id")
+
+
+def with_places(mixed: DataFrame) -> DataFrame:
+    """Adds ``starts`` to the rows of ``mix``: for each reading of a document, the words that training has read
+    before it.
+
+    Readings are sorted into the training order. Their words are summed within its partitions and over them, so
+    no task takes all readings.
+    """
+    rows = settled(mixed.withColumn("_row", F.monotonically_increasing_id()))
+    # Only the last reading can be cut short.
+    readings = rows.select("_row", "doc_id", "size", "taken", F.posexplode("due").alias("_time", "_due")).select(
+        "_row", "doc_id", "_due", F.least("size", F.col("taken") - F.col("_time") * F.col("size")).alias("_words"))
+    ordered = settled(_in_order(readings).select(
+        "_row", "_words", F.spark_partition_id().alias("_part"), F.monotonically_increasing_id().alias("_at")))
+
+    def words_before(words: str, window: Window) -> Column:
+        return F.coalesce(F.sum(words).over(window.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
+
+    parts = ordered.groupBy("_part").agg(F.sum("_words").alias("_total")).select(
+        "_part", words_before("_total", Window.orderBy("_part")).alias("_before"))
+    inside = words_before("_words", Window.partitionBy("_part").orderBy("_at"))
+    starts = (ordered.withColumn("_inside", inside).join(F.broadcast(parts), "_part")
+              .groupBy("_row").agg(F.sort_array(F.collect_list(F.col("_before") + F.col("_inside"))).alias("starts")))
+    return rows.join(starts, "_row", "left").select(
+        *mixed.columns, F.coalesce("starts", F.array().cast("array<long>")).alias("starts"))
+
+
 def training_order(docs: DataFrame, **settings) -> DataFrame:
     """The documents as training reads them: a row per reading, sorted by the moment it is due.
 
@@ -125,6 +156,4 @@ def training_order(docs: DataFrame, **settings) -> DataFrame:
     """
     due = mix(docs, **settings).select(
         F.col("doc_id").alias("_id"), F.explode("due").alias("_due"))
-    return (docs.join(due, docs.doc_id.eqNullSafe(F.col("_id")))
-            .repartitionByRange("_due", "doc_id").sortWithinPartitions("_due", "doc_id")
-            .select(*[docs[c] for c in docs.columns]))
+    return _in_order(docs.join(due, docs.doc_id.eqNullSafe(F.col("_id")))).select(*[docs[c] for c in docs.columns])

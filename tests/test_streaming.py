@@ -128,6 +128,33 @@ def test_stream_state_is_kept_on_disk(spark, tmp_path):
     assert spark.conf.get(name).endswith("RocksDBStateStoreProvider")
 
 
+def test_price_join_matches_late_rows_within_the_bound(spark, tmp_path):
+    """Trades and quotes made up for the test: quotes 40 hours late are matched, those 60 hours late are not."""
+    from tradelake.streaming import stateful
+
+    def trade(number, hour):
+        return (f"T{number}", f"{hour}:30:00", "BTC", 2.0, "COMPRA", "USD", "C1", "app", "spot", "f.csv", None)
+
+    def quote(hour):
+        return ("BTC-USD", 100.0, "USD", f"{hour}:10:00+00:00")
+
+    trades = [[trade(1, "2024-03-01 12"), trade(2, "2024-03-02 08"), trade(3, "2024-03-04 00")], [trade(4, "2024-03-04 00")], []]
+    quotes = [[quote("2024-03-04 00")], [quote("2024-03-02 08"), quote("2024-03-01 12")], []]
+    expected = [{"T3"}, {"T2", "T3", "T4"}, {"T2", "T3", "T4"}]
+    flow = StreamingFlow(spark, str(tmp_path), root=str(tmp_path / "lake"), as_of="2025-01-01 00:00:00")
+    for step, (some_trades, some_quotes) in enumerate(zip(trades, quotes)):
+        for feed in (*schemas.TRADE_FEEDS, *schemas.QUOTE_FEEDS):
+            rows = {"transaction_btc": some_trades, "quotation_btc": some_quotes}.get(feed, [])
+            _land(spark.createDataFrame(rows, schemas.FEEDS[feed]), str(tmp_path), feed, f"part={step}")
+        flow.bronze(*schemas.TRADE_FEEDS, *schemas.QUOTE_FEEDS)
+        flow.silver_trades()
+        flow.silver_quotes()
+        found = [r.transaction_id for r in stateful.watermarked_price_join(flow).collect()]
+        assert sorted(found) == sorted(expected[step])
+    # Trades wait in silver for late quotes, not in a second copy.
+    assert not os.path.exists(os.path.join(flow.layout.checkpoint("streams", "priced_trades_watermarked"), "state"))
+
+
 def test_files_with_old_dates_are_ingested(spark, tmp_path):
     """Rows made up for the test land in two files, the second dated a month before the first."""
     import os

@@ -6,4 +6,4 @@ of their clock hour, and summarised into a customer ranking in gold.  Every step
 ``DataFrame -> DataFrame`` function, so the same code runs in batch and in Structured Streaming.
 """
 
-__version__ = "0.3.0"
+__version__ = "0.4.0"

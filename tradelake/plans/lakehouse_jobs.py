@@ -147,8 +147,8 @@ def stream_trade_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_price_join_watermarked(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Trades priced with the quotes of their hour by a stream-stream join whose state is
-    bounded by a watermark on the hour bucket."""
+    """Trades priced with the quotes of their hour as both stream in; a watermark on the hour bucket
+    bounds the earlier rows that new ones can meet."""
     flow = StreamingFlow(spark, data_dir)
     flow.bronze(*schemas.TRADE_FEEDS, *schemas.QUOTE_FEEDS)
     flow.silver_trades()

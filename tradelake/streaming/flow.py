@@ -21,6 +21,7 @@ from collections import defaultdict
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark import StorageLevel
 from pyspark.errors import StreamingQueryException
@@ -260,14 +261,17 @@ class StreamingFlow:
 
     def silver_revenue(self) -> None:
         """Price what the silver trades, quotes and customers that arrived since the last refresh add."""
-        sides = (SILVER_TRADES, SILVER_QUOTES, SILVER_CUSTOMERS)
-        arrived = [self.silver_stream(name).select(F.lit(name).alias("side"), batches.BATCH) for name in sides]
-        self._run_together([(arrived[0].unionByName(arrived[1]).unionByName(arrived[2]), "silver", SILVER_REVENUE,
-                             self._price)])
+        arrived = self.arrived(SILVER_TRADES, SILVER_QUOTES, SILVER_CUSTOMERS)
+        self._run_together([(arrived, "silver", SILVER_REVENUE, self._price)])
+
+    def arrived(self, *sides: str, columns: tuple[str, ...] = ()) -> DataFrame:
+        """A stream of the rows that arrive in silver tables, with the name of their table as ``side``."""
+        return reduce(DataFrame.unionByName, [
+            self.silver_stream(name).select(F.lit(name).alias("side"), batches.BATCH, *columns) for name in sides])
 
     def _price(self, arrived: DataFrame, batch_id: int) -> None:
         newest = dict(arrived.groupBy("side").agg(F.max(batches.BATCH)).collect())
-        trades, quotes, customers = (self._arrivals(name, batch_id, newest.get(name))
+        trades, quotes, customers = (self.arrivals(name, batch_id, newest.get(name))
                                      for name in (SILVER_TRADES, SILVER_QUOTES, SILVER_CUSTOMERS))
         waiting = self.layout.table("silver", WAITING_TRADES)
         waited = batches.read(self.spark, waiting, self._silver_schema(SILVER_TRADES), upto=batch_id - 1)
@@ -275,12 +279,12 @@ class StreamingFlow:
         self.keeping(quality.revenue_rules(), "silver", SILVER_REVENUE)(found, batch_id)
         batches.write(pricing.waiting(trades, customers), waiting, batch_id)
 
-    def _arrivals(self, name: str, batch_id: int, newest: int | None) -> pricing.Arrivals:
-        """A silver table's rows, split by whether an earlier micro-batch of the revenue has priced them.
+    def arrivals(self, name: str, batch_id: int, newest: int | None, reader: str = SILVER_REVENUE) -> pricing.Arrivals:
+        """A silver table's rows, split by whether an earlier micro-batch of ``reader`` has priced them.
 
         How many of the table's batches each one knew is kept as the name of a folder beside its checkpoint.
         """
-        taken = self.layout.checkpoint(f"_taken_{SILVER_REVENUE}", name)
+        taken = self.layout.checkpoint(f"_taken_{reader}", name)
         earlier = [tuple(map(int, n.split("-"))) for n in storage.list_names(self.spark, taken)]
         before = max((t for t in earlier if t[0] < batch_id), default=(0, 0))[1] - 1
         upto = before if newest is None else max(before, newest)

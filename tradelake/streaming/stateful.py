@@ -5,14 +5,17 @@
 * ``first_deliveries``: per (feed, trade id) only the first delivery passes; the set of ids
   already seen is kept as stream state and survives restarts through the checkpoint.
 * ``latest_versions``: new deliveries merged into the table of each trade id's latest version.
-* ``watermarked_price_join``: the trade-quote join with a lateness bound on the hour bucket,
-  which lets Spark evict join state for hours older than the bound.
+* ``watermarked_price_join``: the trade-quote join with a lateness bound on the hour bucket. New rows
+  meet earlier ones only in hours within the bound, so what a refresh reads again stays bounded.
 """
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from .. import schemas
 from ..operators import latest, pricing
@@ -20,6 +23,7 @@ from ..sources import storage
 from ..sources.feeds import read_feed_stream
 from . import batches, versioned
 from .flow import SILVER_QUOTES, SILVER_TRADES, StreamingFlow
+from .pricing import HOUR
 
 HOURLY_KEYS = ["asset_symbol", "data_hora_aproximada"]
 
@@ -105,17 +109,41 @@ def latest_versions(flow: StreamingFlow) -> DataFrame:
 
 
 def watermarked_price_join(flow: StreamingFlow, lateness: str = "48 hours") -> DataFrame:
-    """Refresh trades priced with the quotes of their hour, with state bounded by ``lateness``
-    on the hour bucket: an hour's trades and quotes are dropped from state once the watermark
-    passes it, and rows arriving later than the bound are not matched."""
-    trades = flow.silver_stream(SILVER_TRADES).withWatermark("data_hora_aproximada", lateness)
-    quotes = flow.silver_stream(SILVER_QUOTES).withWatermark("data_hora_aproximada", lateness)
-    t = pricing.trade_side(trades)
-    q = pricing.quote_side(quotes)
-    joined = t.join(q, pricing.PRICE_KEYS, "inner").filter(F.col("timestamp_cotacao") <= F.col("data_hora"))
-    gross = F.col("quantidade") * F.col("preco_cotacao")
-    priced = joined.select(*[c for c in joined.columns], gross.alias("gross_value"),
-                           (gross * F.lit(flow.fee_rate)).alias("fee_revenue"))
-    flow.run(priced, "streams", "priced_trades_watermarked")
-    return batches.read(flow.spark, flow.layout.table("streams", "priced_trades_watermarked"), priced.schema)
+    """Refresh trades priced with the quotes of their hour, with a bound of ``lateness`` on the hour bucket.
 
+    The watermark lies ``lateness`` before the latest hour that earlier micro-batches had of both trades and
+    quotes. Rows of earlier hours are not matched any more. The rows that may still meet later ones are read from
+    the silver tables, by their hour, instead of being copied into join state.
+    """
+    name = "priced_trades_watermarked"
+    latest_hours = flow.layout.table("streams", f"{name}_hours")
+
+    def price(arrived: DataFrame, batch_id: int) -> None:
+        newest = arrived.groupBy("side").agg(F.max(batches.BATCH).alias("batch"), F.max(HOUR).alias("hour")).persist()
+        found = {r["side"]: r["batch"] for r in newest.collect()}
+        trades, quotes = (flow.arrivals(side, batch_id, found.get(side), name) for side in (SILVER_TRADES, SILVER_QUOTES))
+        seen = batches.read(flow.spark, latest_hours, T.StructType([newest.schema["side"], newest.schema["hour"]]),
+                            upto=batch_id - 1).groupBy("side").agg(F.max("hour").alias("hour"))
+        # Without earlier rows on both sides there is no watermark yet.
+        [(sides, watermark)] = seen.agg(F.count("hour"), (F.min("hour") - F.expr(f"interval {lateness}")).cast("string")).collect()
+        in_time = F.col(HOUR) > F.lit(watermark).cast("timestamp") if sides == 2 else F.lit(True)
+        parts = [(trades.new, quotes.all())]
+        if trades.any_before and quotes.any_new:
+            parts.append((trades.before, quotes.new))
+        batches.write(reduce(DataFrame.unionByName, [_priced(flow, t.where(in_time), q.where(in_time)) for t, q in parts]),
+                      flow.layout.table("streams", name), batch_id)
+        batches.write(newest.select("side", "hour").coalesce(1), latest_hours, batch_id)
+        newest.unpersist()
+
+    flow.run(flow.arrived(SILVER_TRADES, SILVER_QUOTES, columns=(HOUR,)), "streams", name, price)
+    schema = _priced(flow, *[batches.read(flow.spark, flow.layout.table("silver", side), flow.schema("silver", side))
+                             for side in (SILVER_TRADES, SILVER_QUOTES)]).schema
+    return batches.read(flow.spark, flow.layout.table("streams", name), schema)
+
+
+def _priced(flow: StreamingFlow, trades: DataFrame, quotes: DataFrame) -> DataFrame:
+    """Trades with each earlier quote of their hour."""
+    joined = pricing.trade_side(trades).join(pricing.quote_side(quotes), pricing.PRICE_KEYS, "inner").filter(
+        F.col("timestamp_cotacao") <= F.col("data_hora"))
+    gross = F.col("quantidade") * F.col("preco_cotacao")
+    return joined.select("*", gross.alias("gross_value"), (gross * F.lit(flow.fee_rate)).alias("fee_revenue"))

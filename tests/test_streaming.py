@@ -286,6 +286,25 @@ def test_revenue_and_gold_in_many_refreshes_equal_one_shot(spark, small):
     assert len(versioned.finished(spark, flow.layout.table("gold", "mostvaluableclient"))) == 2
 
 
+def test_new_trades_meet_their_customers_once(spark, small, monkeypatch):
+    """Revenue and the waiting trades come from one join of the new trades with the customers."""
+    from tradelake.streaming import batches
+
+    write, plans = batches.write, {}
+
+    def noting(df, table, batch_id):
+        plans[os.path.basename(table)] = df._jdf.queryExecution().withCachedData().toString()
+        write(df, table, batch_id)
+
+    monkeypatch.setattr(batches, "write", noting)
+    flow = StreamingFlow(spark, small, root=tempfile.mkdtemp(prefix="lakehouse-"))
+    flow.refresh(with_gold=False)
+    # What stands above the kept rows is done for each table.
+    joins = {name: plans[name].split("InMemoryRelation")[0].count("Join ") for name in (SILVER_REVENUE, "waiting_trades")}
+    assert joins == {SILVER_REVENUE: 1, "waiting_trades": 0}
+    assert all("InMemoryRelation" in plans[name] for name in joins)
+
+
 def test_gold_reads_no_earlier_revenue(spark, small, refreshed, monkeypatch):
     from tradelake.operators import running_totals
 

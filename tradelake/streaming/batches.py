@@ -24,7 +24,7 @@ def folder(table: str, batch_id: int) -> str:
 
 def write(df: DataFrame, table: str, batch_id: int) -> None:
     path = folder(table, batch_id)
-    df.write.mode("overwrite").parquet(path)
+    df.write.mode("overwrite").option("compression", "zstd").parquet(path)
     storage.remember(path)
 
 

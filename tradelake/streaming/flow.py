@@ -275,9 +275,12 @@ class StreamingFlow:
                                      for name in (SILVER_TRADES, SILVER_QUOTES, SILVER_CUSTOMERS))
         waiting = self.layout.table("silver", WAITING_TRADES)
         waited = batches.read(self.spark, waiting, self._silver_schema(SILVER_TRADES), upto=batch_id - 1)
-        found = pricing.new_combinations(trades, quotes, customers, waited, self.fee_rate)
+        # Kept on disk, so that the trades are brought to their customers once for both tables.
+        placed = pricing.with_customers(trades, customers).persist(StorageLevel.DISK_ONLY)
+        found = pricing.new_combinations(placed, trades, quotes, customers, waited, self.fee_rate)
         self.keeping(quality.revenue_rules(), "silver", SILVER_REVENUE)(found, batch_id)
-        batches.write(pricing.waiting(trades, customers), waiting, batch_id)
+        batches.write(pricing.waiting(placed), waiting, batch_id)
+        placed.unpersist()
 
     def arrivals(self, name: str, batch_id: int, newest: int | None, reader: str = SILVER_REVENUE) -> pricing.Arrivals:
         """A silver table's rows, split by whether an earlier micro-batch of ``reader`` has priced them.

@@ -56,17 +56,23 @@ def of_customers(trades: DataFrame, customers: DataFrame) -> DataFrame:
     return trades.join(customers, trades["cliente_id"] == customers["customer_id"], "left_semi")
 
 
-def waiting(trades: Arrivals, customers: Arrivals) -> DataFrame:
-    """The new trades whose customer is unknown so far."""
-    known = customers.all()
-    return trades.new.join(known, trades.new["cliente_id"] == known["customer_id"], "left_anti")
+def with_customers(trades: Arrivals, customers: Arrivals) -> DataFrame:
+    """The new trades, once for each row of their customer, or without ``customer_id`` if it is unknown so far."""
+    new, known = pricing.trade_side(trades.new), pricing.customer_side(customers.all())
+    return new.join(known, new["cliente_id"] == known["customer_id"], "left")
 
 
-def new_combinations(trades: Arrivals, quotes: Arrivals, customers: Arrivals, waited: DataFrame,
+def waiting(placed: DataFrame) -> DataFrame:
+    """The new trades whose customer is unknown so far, from those ``with_customers``."""
+    return placed.where("customer_id is null").drop("customer_id", "customer_sk")
+
+
+def new_combinations(placed: DataFrame, trades: Arrivals, quotes: Arrivals, customers: Arrivals, waited: DataFrame,
                      fee_rate: float) -> DataFrame:
-    """The combinations that new rows bring, before the revenue rules. ``waited`` are the earlier trades that
-    found no customer when they came."""
-    parts = [(trades.new, quotes.all(), customers.all())]
+    """The combinations that new rows bring, before the revenue rules. ``placed`` are the new trades
+    ``with_customers``, ``waited`` the earlier trades that found no customer when they came."""
+    priced = placed.where("customer_id is not null").join(pricing.quote_side(quotes.all()), pricing.PRICE_KEYS)
+    parts = []
     if quotes.any_new and trades.any_before:
         parts.append((within_days_of(trades.before, quotes.new), quotes.new, customers.all()))
     if customers.any_new and trades.any_before and quotes.any_before:
@@ -77,4 +83,5 @@ def new_combinations(trades: Arrivals, quotes: Arrivals, customers: Arrivals, wa
                 parts.append((of_customers(trades.before, again), quotes.before, again))
             new = new.join(before.select("customer_id"), "customer_id", "left_anti")
         parts.append((of_customers(waited, new), quotes.before, new))
-    return reduce(DataFrame.unionByName, [pricing.combinations(*part, fee_rate) for part in parts])
+    return reduce(DataFrame.unionByName, [pricing.combinations(*part, fee_rate) for part in parts],
+                  pricing.with_values(priced, fee_rate))

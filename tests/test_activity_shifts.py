@@ -44,3 +44,9 @@ def test_equals_trying_every_day(spark):
     for customer, values in got.items():
         assert values[0] == expected[customer][0]
         assert values[1:] == pytest.approx(expected[customer][1:], abs=2e-6)
+
+
+def test_days_are_sorted_once(spark):
+    days = spark.range(9).selectExpr("string(id % 2) cliente_id", "date_add(date'2024-01-01', int(id)) day", "id trades")
+    found = largest_shift(days.repartition(2), F.lit(START + dt.timedelta(20)))
+    assert found._jdf.queryExecution().executedPlan().toString().count("Sort [") == 1

@@ -22,22 +22,26 @@ def largest_shift(days: DataFrame, last_day: Column) -> DataFrame:
     days, or without rows in it, have no split. Between two days with rows the gain is convex in the split's
     place, so the best split lies right before or right after a day with rows, and only those are tried.
     """
-    own = Window.partitionBy("cliente_id")
-    in_order = own.orderBy("day")
+    # All windows share one order, so that a customer's days are sorted once.
+    in_order = Window.partitionBy("cliente_id").orderBy("day")
+    own = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     first_rows = F.first("trades").over(in_order)
     placed = days.select(
         "cliente_id", "day", "trades", F.min("day").over(own).alias("first_day"),
         (F.sum("trades").over(own) - first_rows).alias("n"),
         (F.sum("trades").over(in_order) - first_rows).alias("so_far"))
     at = F.datediff("day", "first_day")
-    tried = (placed.withColumn("span", F.datediff(last_day, "first_day")).where(at >= 1)
-             .withColumn("split", F.explode(F.array(
-                 F.struct((at - 1).alias("d"), (F.col("so_far") - F.col("trades")).alias("n1")),
-                 F.struct(at.alias("d"), F.col("so_far").alias("n1")))))
-             .select("cliente_id", "first_day", "span", "n", "split.*").where("d >= 1 and d < span"))
-    d, n1, n, span = (F.col(c) for c in ("d", "n1", "n", "span"))
-    gain = F.round(_fit(n1, d) + _fit(n - n1, span - d) - _fit(n, span), 6) + F.lit(0.0)
-    best = tried.groupBy("cliente_id").agg(F.max(F.struct(
-        gain.alias("gain"), (-d).alias("earliest"), F.date_add("first_day", d + 1).alias("shift_date"),
-        (n1 / d).alias("rate_before"), ((n - n1) / (span - d)).alias("rate_after"))).alias("best"))
+    n, span = F.col("n"), F.col("span")
+
+    def split(d: Column, n1: Column) -> Column:
+        gain = F.round(_fit(n1, d) + _fit(n - n1, span - d) - _fit(n, span), 6) + F.lit(0.0)
+        return F.when((d >= 1) & (d < span), F.struct(
+            gain.alias("gain"), (-d).alias("earliest"), F.date_add("first_day", d + 1).alias("shift_date"),
+            (n1 / d).alias("rate_before"), ((n - n1) / (span - d)).alias("rate_after")))
+
+    # The better of a day's two splits is taken in its own row: the days stay in order and need no second sort.
+    better = F.greatest(split(at - 1, F.col("so_far") - F.col("trades")), split(at, F.col("so_far")))
+    best = (placed.withColumn("span", F.datediff(last_day, "first_day")).where(at >= 1)
+            .select("cliente_id", better.alias("split"))
+            .groupBy("cliente_id").agg(F.max("split").alias("best")).where("best is not null"))
     return best.select("cliente_id", "best.shift_date", "best.rate_before", "best.rate_after", "best.gain")

@@ -4,6 +4,7 @@ import pytest
 
 from tests.support import data_dir
 from tradelake.plans.catalog import QUERIES
+from tradelake.session import SKEW_THRESHOLD, ensure_utc
 
 BATCH = ["gold_customer_ranking_batch", "revenue_by_symbol_day", "customer_rfm_scores", "asof_price_join",
          "expectation_metrics", "customer_trade_gaps", "quote_forward_fill", "fees_by_segment_country"]
@@ -26,3 +27,10 @@ def test_trade_rules_pushed_into_scan(spark):
     plan = physical(QUERIES["silver_trades_batch"](spark, data_dir("sf0.001")))
     assert "GreaterThan(quantidade,0.0)" in plan
     assert "In(tipo_operacao, [COMPRA,VENDA])" in plan
+
+
+def test_skewed_partitions_are_split_early_unless_told_otherwise(spark):
+    other = spark.newSession()
+    assert ensure_utc(other).conf.get(SKEW_THRESHOLD) == "64m"
+    other.conf.set(SKEW_THRESHOLD, "8m")
+    assert ensure_utc(other).conf.get(SKEW_THRESHOLD) == "8m"

@@ -58,3 +58,18 @@ def test_a_later_purchase_never_covers_a_sale(spark):
 
 def test_no_trades(spark):
     assert fifo.gains(spark.createDataFrame([], SCHEMA)).count() == 0
+
+
+def test_kept_trades_meet_their_months_where_they_are(spark):
+    trades = [("A", "OIL", dt.datetime(2024, month, 1), str(month), "COMPRA", 1.0, 2.0) for month in range(1, 13)]
+    rows = fifo.running_values(spark.createDataFrame(trades, SCHEMA)).persist()
+    assert rows.count() == 12
+    # Only the months are moved to the trades, not the trades again.
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        plan = fifo.gains_from(rows)._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    rows.unpersist()
+    join = plan[plan.index("SortMergeJoin"):plan.index("InMemoryTableScan")]
+    assert "Exchange" not in join, plan

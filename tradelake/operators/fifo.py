@@ -5,8 +5,8 @@ it is enough to know how much a sale found in stock and how much of the purchase
 the end. With the running balance (bought minus sold), the quantity sold beyond the stock up to a
 moment is the deepest the balance has been below zero, and all other sales were covered.
 
-Running values are computed per customer, asset and day, then over the days. The second pass has at
-most one row per day of the calendar, so an account with a tenth of all trades is spread over its days.
+Running values are computed per customer, asset and month, then over the months. The second pass has at
+most one row per month of the calendar, so an account with a tenth of all trades is spread over its months.
 """
 
 from __future__ import annotations
@@ -14,9 +14,10 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from ..functions import money_sum, utc_date
+from ..functions import money_sum, utc_month
 
 KEY = ["cliente_id", "asset_symbol"]
+MONTH_KEY = [*KEY, "month"]
 # Quantities are exact: 8 decimals, 20 digits before them.
 QUANTITY = "decimal(28,8)"
 
@@ -30,45 +31,56 @@ def _shortfall(lowest: Column) -> Column:
     return F.greatest(-F.coalesce(lowest, F.lit(0)), F.lit(0)).cast(QUANTITY)
 
 
-def gains(trades: DataFrame) -> DataFrame:
-    """Matched, uncovered and open quantities per customer and asset, with the realised gain.
+def running_values(trades: DataFrame) -> DataFrame:
+    """The trades with the running values of their customer, asset and month.
 
     ``trades`` has ``cliente_id``, ``asset_symbol``, ``data_hora``, ``trade_id`` (text),
-    ``tipo_operacao`` (COMPRA or VENDA), ``quantidade`` and ``preco``. It is read twice.
+    ``tipo_operacao`` (COMPRA or VENDA), ``quantidade`` and ``preco``.
     """
     side, quantity = F.col("tipo_operacao"), F.col("quantidade").cast(QUANTITY)
     none = F.lit(0).cast(QUANTITY)
-    day_key = [*KEY, "day"]
-    in_day = Window.partitionBy(*day_key).orderBy("data_hora", "trade_id")
-    so_far = in_day.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    earlier = in_day.rowsBetween(Window.unboundedPreceding, -1)
-    rows = (trades.select(*KEY, utc_date("data_hora").alias("day"), "data_hora", "trade_id", "preco",
-                          F.when(side == "COMPRA", quantity).otherwise(none).alias("bought"),
-                          F.when(side == "VENDA", quantity).otherwise(none).alias("sold"))
-            .withColumn("balance", _total(F.col("bought") - F.col("sold"), so_far)))
-
-    all_days = Window.partitionBy(*KEY)
-    days_before = all_days.orderBy("day").rowsBetween(Window.unboundedPreceding, -1)
-    days = (rows.groupBy(*day_key)
-            .agg(F.sum("bought").cast(QUANTITY).alias("day_bought"), F.sum("sold").cast(QUANTITY).alias("day_sold"),
-                 F.min("balance").alias("day_low"))
-            .withColumn("bought_before", F.coalesce(_total("day_bought", days_before), none))
-            .withColumn("balance_before", F.coalesce(
-                _total(F.col("day_bought") - F.col("day_sold"), days_before), none))
-            .withColumn("low", (F.col("balance_before") + F.col("day_low")).cast(QUANTITY))
-            .withColumn("low_before", F.min("low").over(days_before))
-            .withColumn("used", (_total("day_sold", all_days)
-                                 - _shortfall(F.min("low").over(all_days))).cast(QUANTITY))
-            .select(*day_key, "bought_before", "balance_before", "low_before", "used"))
-
-    def lowest(in_day_low: str) -> Column:
+    in_month = Window.partitionBy(*MONTH_KEY).orderBy("data_hora", "trade_id")
+    so_far = in_month.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    earlier = in_month.rowsBetween(Window.unboundedPreceding, -1)
+    rows = trades.select(*KEY, utc_month("data_hora").alias("month"), "data_hora", "trade_id", "preco",
+                         F.when(side == "COMPRA", quantity).otherwise(none).alias("bought"),
+                         F.when(side == "VENDA", quantity).otherwise(none).alias("sold"))
+    # With a number of partitions that is given, rows that are kept can meet their months where they are.
+    partitions = int(trades.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return (rows.repartition(partitions, *MONTH_KEY)
+            .withColumns({"balance": _total(F.col("bought") - F.col("sold"), so_far),
+                          "stock_start": _total("bought", so_far) - F.col("bought")})
+            .withColumns({"low_now": F.min("balance").over(so_far), "low_earlier": F.min("balance").over(earlier)})
+            .select(*MONTH_KEY, "preco", "bought", "sold", "stock_start", "low_now", "low_earlier"))
+
+
+def gains(trades: DataFrame) -> DataFrame:
+    """Matched, uncovered and open quantities per customer and asset, with the realised gain."""
+    return gains_from(running_values(trades))
+
+
+def gains_from(rows: DataFrame) -> DataFrame:
+    """The gains, from trades with their ``running_values``. These are read twice."""
+    none = F.lit(0).cast(QUANTITY)
+    all_months = Window.partitionBy(*KEY)
+    months_before = all_months.orderBy("month").rowsBetween(Window.unboundedPreceding, -1)
+    months = (rows.groupBy(*MONTH_KEY)
+              .agg(F.sum("bought").cast(QUANTITY).alias("month_bought"), F.sum("sold").cast(QUANTITY).alias("month_sold"),
+                   F.min("low_now").alias("month_low"))
+              .withColumn("bought_before", F.coalesce(_total("month_bought", months_before), none))
+              .withColumn("balance_before", F.coalesce(
+                  _total(F.col("month_bought") - F.col("month_sold"), months_before), none))
+              .withColumn("low", (F.col("balance_before") + F.col("month_low")).cast(QUANTITY))
+              .withColumn("low_before", F.min("low").over(months_before))
+              .withColumn("used", (_total("month_sold", all_months)
+                                   - _shortfall(F.min("low").over(all_months))).cast(QUANTITY))
+              .select(*MONTH_KEY, "bought_before", "balance_before", "low_before", "used"))
+
+    def lowest(in_month_low: str) -> Column:
         # LEAST skips NULL, which stands for "no earlier trade".
-        return F.least("low_before", F.col("balance_before") + F.col(in_day_low))
+        return F.least("low_before", F.col("balance_before") + F.col(in_month_low))
 
-    placed = (rows.withColumn("low_now", F.min("balance").over(so_far))
-              .withColumn("low_earlier", F.min("balance").over(earlier))
-              .withColumn("stock_start", _total("bought", so_far) - F.col("bought"))
-              .join(days, day_key)
+    placed = (rows.join(months, MONTH_KEY)
               .withColumn("uncovered", _shortfall(lowest("low_now")) - _shortfall(lowest("low_earlier")))
               .withColumn("matched", F.col("sold") - F.col("uncovered"))
               .withColumn("gone", F.greatest(none, F.least(

@@ -7,6 +7,7 @@ series are then built from those few rows.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -153,7 +154,11 @@ def customer_fifo_gains(spark: SparkSession, data_dir: str) -> DataFrame:
     trades = priced.select(*columns, F.col("transaction_id").alias("trade_id"),
                            F.col("preco_cotacao").alias("preco")).unionByName(
         settled_trades(flow).select(*columns, F.col("trade_id").cast("string").alias("trade_id"), "preco"))
-    return fifo.gains(reliable_checkpoint(trades))
+    # Kept on disk in their partitions, so that the trades are brought together and sorted once for both readings.
+    rows = fifo.running_values(trades).persist(StorageLevel.DISK_ONLY)
+    found = reliable_checkpoint(fifo.gains_from(rows))
+    rows.unpersist()
+    return found
 
 
 def customer_activity_shifts(spark: SparkSession, data_dir: str) -> DataFrame:

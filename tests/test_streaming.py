@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from tests.support import data_dir
 from tradelake import schemas
+from tradelake.operators import running_totals
 from tradelake.plans import lakehouse_jobs, quality_reports
 from tradelake.plans.flow import Flow
 from tradelake.streaming import versioned
@@ -318,6 +319,14 @@ def test_gold_reads_no_earlier_revenue(spark, small, refreshed, monkeypatch):
     same_rows(refreshed.read("gold", "mostvaluableclient"), before)
 
 
+def test_gold_takes_only_the_columns_of_its_totals(spark, small, monkeypatch):
+    taken, merge = [], running_totals.merge
+    monkeypatch.setattr(running_totals, "merge", lambda totals, revenue, days: taken.append(revenue.columns) or merge(
+        totals, revenue, days))
+    StreamingFlow(spark, small, root=tempfile.mkdtemp(prefix="lakehouse-")).refresh()
+    assert taken == [running_totals.REVENUE_COLUMNS]
+
+
 def test_only_own_versions_expire(spark, tmp_path):
     root = str(tmp_path / "table")
     for n in range(4):

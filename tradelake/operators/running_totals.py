@@ -15,6 +15,8 @@ from ..functions.money import SUM_SCALE
 from .segmentation import RECENT_DAYS
 
 CUSTOMER = ["customer_sk", "cliente_id"]
+# The columns of revenue rows that the totals are made from.
+REVENUE_COLUMNS = [*CUSTOMER, "data_hora", "gross_value", "fee_revenue"]
 _MONEY = f"decimal(38,{SUM_SCALE})"
 
 

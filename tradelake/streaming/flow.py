@@ -350,7 +350,9 @@ class StreamingFlow:
             versioned.expire(self.spark, totals, self.keep_versions)
 
         with self.lock():
-            self.run(self._stream_of("silver", SILVER_REVENUE, self.revenue_schema()), "gold", GOLD_RANKING, refresh)
+            # A micro-batch is read in full each time, so it gets no columns but those of the totals.
+            revenue = self._stream_of("silver", SILVER_REVENUE, self.revenue_schema()).select(*running_totals.REVENUE_COLUMNS)
+            self.run(revenue, "gold", GOLD_RANKING, refresh)
             if not self.next_gold_version():
                 self._write_gold()
 

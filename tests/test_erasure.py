@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 
 from tradelake import schemas
 from tradelake.sources.csv_landing import CSV_OPTIONS
+from tradelake.streaming import erasure
 from tradelake.streaming.flow import StreamingFlow
 
 
@@ -62,3 +63,18 @@ def test_stopped_rebuild_changes_nothing(spark, tmp_path, monkeypatch):
     flow.rebuild()
     assert StreamingFlow(spark, landing, root=root).layout.build == 2
     assert flow.read("gold", "mostvaluableclient").count() == 2
+
+
+def test_counting_reads_a_table_once(spark, tmp_path):
+    root, read = str(tmp_path), spark.sparkContext.accumulator(0)
+    erasure.remember(spark.createDataFrame([("C1",), ("c2 ",)], "customer_id string"), root)
+
+    def passed_on(frames):
+        for frame in frames:
+            read.add(len(frame))
+            yield frame
+
+    rows = spark.createDataFrame([(" c1",), ("C1",), ("C2",), ("C3",), (None,)], "cliente_id string")
+    assert erasure.counted(rows.mapInPandas(passed_on, rows.schema), root) == (5, 3)
+    assert read.value == 5
+    assert erasure.counted(rows.limit(0), root) == (0, 0)

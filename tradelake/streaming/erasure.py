@@ -34,13 +34,6 @@ def remember(customers: DataFrame, root: str) -> None:
     marks.write.mode("append").parquet(storage.join(root, _ERASED))
 
 
-def _matched(rows: DataFrame, root: str, how: str) -> DataFrame | None:
-    own, erased = [c for c in CUSTOMER_COLUMNS if c in rows.columns], _erased(rows, root)
-    if erased is None or not own:
-        return None
-    return rows.join(erased, _mark(rows[own[0]]) == erased["erased"], how)
-
-
 def without_erased(rows: DataFrame, root: str) -> DataFrame:
     """The rows without those of erased customers; of lines that could not be read, without those that hold
     an erased id as one of their fields."""
@@ -49,11 +42,17 @@ def without_erased(rows: DataFrame, root: str) -> DataFrame:
         fields = rows.select("raw_line", F.explode(F.split("raw_line", '[,"\\s]+')).alias("field"))
         named = fields.join(erased, _mark(F.col("field")) == erased["erased"], "left_semi").select("raw_line")
         return rows.join(named, "raw_line", "left_anti").select(rows.columns)
-    kept = _matched(rows, root, "left_anti")
-    return rows if kept is None else kept
+    own = [c for c in CUSTOMER_COLUMNS if c in rows.columns]
+    return rows.join(erased, _mark(rows[own[0]]) == erased["erased"], "left_anti") if erased is not None and own else rows
 
 
 def counted(table: DataFrame, root: str) -> tuple[int, int]:
-    """All rows of a table, and those of erased customers."""
-    gone = _matched(table, root, "left_semi")
-    return table.count(), 0 if gone is None else gone.count()
+    """All rows of a table, and those of erased customers. Rows are counted for each customer first, so that the
+    table is read once and a checksum is made for each id instead of each row."""
+    own, erased = [c for c in CUSTOMER_COLUMNS if c in table.columns], _erased(table, root)
+    if erased is None or not own:
+        return table.count(), 0
+    customers = table.groupBy(F.col(own[0]).alias("customer")).agg(F.count(F.lit(1)).alias("rows"))
+    found = customers.join(erased.distinct(), _mark(F.col("customer")) == F.col("erased"), "left").agg(
+        F.sum("rows"), F.sum(F.when(F.col("erased").isNotNull(), F.col("rows")))).first()
+    return found[0] or 0, found[1] or 0
